@@ -45,7 +45,7 @@ def shop_date(text: Column) -> Column:
     """Date part of valid shop wall-clock text, as written."""
     return F.when(
         text.rlike(SHOP_TIME_PATTERN) & F.try_to_timestamp(text, F.lit(SHOP_TIME_FORMAT)).isNotNull(),
-        F.try_to_date(F.substring(text, 1, 10), F.lit("yyyy-MM-dd")),
+        F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"),
     )
 
 
@@ -59,7 +59,7 @@ def shop_hour(text: Column) -> Column:
 
 def calendar_date(text: Column) -> Column:
     """Text 'yyyy-MM-dd' as a date when valid, else null ('0000-00-00' is invalid)."""
-    return F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def parse_day(day: str | dt.date) -> dt.date:
