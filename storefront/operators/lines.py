@@ -117,3 +117,20 @@ def order_line_reconciliation(orders: DataFrame, lines: DataFrame) -> DataFrame:
         .otherwise(F.lit("matched"))
     )
     return j.select("order_id", "order_detail_id", status.alias("status"), "order_arrival", "line_arrival")
+
+
+def timed_reconciliation(orders: DataFrame, lines: DataFrame, seconds: int = MATCH_SECONDS) -> DataFrame:
+    """Lines matched within ``seconds``, lines with no such order, orders with no such line."""
+    pairs = matched_lines(orders, lines, seconds)
+    matched = pairs.select(
+        "order_id", "order_detail_id", F.lit("matched").alias("status"), "order_arrival", "line_arrival"
+    )
+    lonely_lines = line_side(lines).join(pairs.select("order_detail_id"), "order_detail_id", "left_anti").select(
+        "order_id", "order_detail_id", F.lit("line_only").alias("status"),
+        F.lit(None).cast("timestamp").alias("order_arrival"), "line_arrival",
+    )
+    lonely_orders = orders.join(pairs.select("order_id"), "order_id", "left_anti").select(
+        "order_id", F.lit(None).cast("string").alias("order_detail_id"), F.lit("order_only").alias("status"),
+        "order_arrival", F.lit(None).cast("timestamp").alias("line_arrival"),
+    )
+    return matched.unionByName(lonely_lines).unionByName(lonely_orders)

@@ -118,21 +118,30 @@ def stamp(body: Column, ts_millis: Column) -> Column:
     return F.to_json(F.map_concat(kept, F.create_map(F.lit("ts"), ts_value)))
 
 
-def collect_logs(app_logs: DataFrame) -> DataFrame:
-    """Stamped, routed logs: one per receipt whose body is a JSON object.
+def stamp_and_route(decoded: DataFrame) -> DataFrame:
+    """Stamped, routed logs of decoded rows whose body is a JSON object (copies kept).
 
-    Columns: recv_id, topic, dt (UTC day of receipt), ts (receipt epoch ms) and
-    value (the stamped JSON object). Bodies that are not objects go to
-    ``log_rejects`` instead.
+    ``decoded`` must come from ``decode_logs(..., keep_body=True)``.
     """
-    d = decode_logs(app_logs, keep_body=True).where(F.col("is_object"))
-    return d.select(
+    return decoded.where(F.col("is_object")).select(
         "recv_id",
+        "received_at",
         route(F.col("type")).alias("topic"),
         F.col("log_date").alias("dt"),
         "ts",
         stamp(F.col("body"), F.col("ts")).alias("value"),
-    ).dropDuplicates(["recv_id"])
+    )
+
+
+def collect_logs(app_logs: DataFrame) -> DataFrame:
+    """Stamped, routed logs: one per receipt whose body is a JSON object.
+
+    Columns: recv_id, topic, dt (UTC day of receipt), ts (receipt epoch ms) and
+    value (the stamped JSON object). Bodies that are not objects go to
+    ``log_rejects`` instead.
+    """
+    stamped = stamp_and_route(decode_logs(app_logs, keep_body=True))
+    return stamped.select("recv_id", "topic", "dt", "ts", "value").dropDuplicates(["recv_id"])
 
 
 def log_route_counts(app_logs: DataFrame) -> DataFrame:

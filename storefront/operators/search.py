@@ -120,17 +120,59 @@ def hit_summary(matches: DataFrame) -> DataFrame:
 
 WRITE_CHECKS = (
     # reason, failing condition
-    ("missing_id", "_id IS NULL OR trim(_id) = ''"),
+    ("blank_id", "_id IS NOT NULL AND trim(_id) = ''"),
     ("id_too_long", "octet_length(_id) > 512"),
     ("bad_index", "_index IS NULL OR NOT _index RLIKE '^[a-z0-9][a-z0-9_.-]*$'"),
     ("bad_age", "age < 0"),
 )
 
 
-def write_failures(docs: DataFrame) -> Column:
+def write_failure() -> Column:
     """First failing write check of a document, or null when it can be stored."""
     expr = None
     for reason, cond in WRITE_CHECKS:
         c = F.coalesce(F.expr(cond), F.lit(False))
         expr = F.when(c, F.lit(reason)) if expr is None else expr.when(c, F.lit(reason))
     return expr
+
+
+def document_ids(docs: DataFrame) -> DataFrame:
+    """A document without an id gets one derived from its content, so a replay reuses it."""
+    content = F.sha2(F.to_json(F.struct(*[F.col(c) for c in docs.columns if c != "_id"])), 256)
+    return docs.withColumn("_id", F.coalesce(F.col("_id"), content))
+
+
+def bulk_write(docs: DataFrame, collection: str, batch_id: int) -> DataFrame:
+    """Store valid documents keyed by (_index, _id) and return the write report.
+
+    Report rows: per index, 'submitted' and 'written' counts (``_id`` null), then
+    one row per failed document with its reason. Documents repeated under one
+    key are stored once.
+    """
+    from storefront.sources import sinks
+
+    checked = document_ids(docs).withColumn("reason", write_failure()).persist()
+    ok = checked.where(F.col("reason").isNull()).drop("reason").dropDuplicates(["_index", "_id"])
+    sinks.write_partitioned_batch(ok, collection, batch_id, ["_index"])
+    per_index = checked.groupBy("_index").agg(
+        F.count("*").alias("submitted"),
+        F.count_if(F.col("reason").isNull()).alias("written"),
+    )
+    summary = per_index.select(
+        "_index", F.lit(None).cast("string").alias("_id"),
+        F.explode(F.array(
+            F.struct(F.lit("submitted").alias("reason"), F.col("submitted").alias("documents")),
+            F.struct(F.lit("written").alias("reason"), F.col("written").alias("documents")),
+        )).alias("s"),
+    ).select("_index", "_id", "s.reason", "s.documents")
+    failed = checked.where(F.col("reason").isNotNull()).select(
+        "_index", "_id", "reason", F.lit(1).cast("bigint").alias("documents")
+    )
+    return summary.unionByName(failed)
+
+
+def read_collection(spark, collection: str) -> DataFrame:
+    """Stored documents, one per (_index, _id)."""
+    from storefront.sources import sinks
+
+    return sinks.read_upserted(spark, collection, ["_index", "_id"])

@@ -25,24 +25,38 @@ def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: Sequence
     writer.parquet(f"{table}/{BATCH_COLUMN}={int(batch_id)}")
 
 
-def latest_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column] = ()) -> DataFrame:
-    """One row per key: the one with the highest batch id, then the highest ``order`` values."""
-    cols = [c for c in df.columns if c not in keys]
-    rank = [F.col(BATCH_COLUMN), *order]
-    best = F.max(F.struct(*[r.alias(f"_o{i}") for i, r in enumerate(rank)], *[F.col(c) for c in cols]))
+def latest_rows(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column] = (), earliest: bool = False
+) -> DataFrame:
+    """One row per key.
+
+    By default the row of the highest batch wins (cumulative aggregates, newest
+    versions). With ``earliest`` the row with the smallest ``order`` values wins,
+    whatever batch stored it (first messages).
+    """
+    cols = [c for c in df.columns if c not in keys and c != BATCH_COLUMN]
+    rank = [*order, F.col(BATCH_COLUMN)] if earliest else [F.col(BATCH_COLUMN), *order]
+    packed = F.struct(*[r.alias(f"_o{i}") for i, r in enumerate(rank)], *[F.col(c) for c in cols])
+    best = F.min(packed) if earliest else F.max(packed)
     out = df.groupBy(*keys).agg(best.alias("_best"))
-    return out.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in cols if c != BATCH_COLUMN])
+    return out.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in cols])
+
+
+def read_batches(spark: SparkSession, table: str) -> DataFrame:
+    """Every stored row of a keyed table folder, with its batch id."""
+    return spark.read.parquet(table)
 
 
 def read_upserted(
-    spark: SparkSession, table: str, keys: Sequence[str], schema: str | None = None
+    spark: SparkSession,
+    table: str,
+    keys: Sequence[str],
+    order: Sequence[str] = (),
+    earliest: bool = False,
 ) -> DataFrame:
-    """Read a keyed table folder as its current rows."""
-    reader = spark.read
-    if schema:
-        reader = reader.schema(f"{schema}, {BATCH_COLUMN} bigint")
-    df = reader.parquet(table)
-    return latest_rows(df, keys)
+    """Read a keyed table folder as its current rows (see ``latest_rows``)."""
+    df = read_batches(spark, table)
+    return latest_rows(df, keys, [F.col(c) for c in order], earliest)
 
 
 def upsert_batch(df: DataFrame, table: str, keys: Sequence[str], batch_id: int) -> None:
@@ -65,14 +79,32 @@ def replace_partitions(df: DataFrame, table: str, partition_by: Sequence[str]) -
     )
 
 
-def archive_json_lines(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Append rows as JSON lines, one folder per partition value."""
-    df.write.mode("append").partitionBy(*partition_by).json(path)
+def write_partitioned_batch(
+    df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str], fmt: str = "parquet"
+) -> None:
+    """Write one batch under ``<partition>=<value>/batch_id=N`` folders.
+
+    Only the folders of this batch are replaced, so a retried batch rewrites its
+    own files and every other batch stays as it is.
+    """
+    (
+        df.withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by, BATCH_COLUMN)
+        .format(fmt)
+        .save(path)
+    )
+
+
+def archive_json_lines(df: DataFrame, path: str, batch_id: int, day_column: str = "dt") -> None:
+    """Archive rows as JSON lines in one folder per day (``dt=<day>/batch_id=N``)."""
+    write_partitioned_batch(df, path, batch_id, [day_column], fmt="json")
 
 
-def publish(df: DataFrame, path: str, topic_column: str = "topic") -> None:
+def publish(df: DataFrame, path: str, batch_id: int, topic_column: str = "topic") -> None:
     """Send each row to the topic named in its row; offline, one folder per topic."""
-    df.write.mode("append").partitionBy(topic_column).parquet(path)
+    write_partitioned_batch(df, path, batch_id, [topic_column])
 
 
 def publish_to_broker(df: DataFrame, bootstrap_servers: str, topic_column: str = "topic") -> None:
