@@ -29,6 +29,16 @@ def parse_object(text: Column, fields: Iterable[str]) -> Column:
     )
 
 
+def parsed_once(text: Column, fields: Iterable[str]) -> Column:
+    """``parse_object`` as a one-row generator, for use in ``select``.
+
+    Filters on parsed fields are otherwise pushed below the projection and the
+    parse is repeated once per referenced field; a generator keeps the parse
+    in its own plan node, so each message is parsed once.
+    """
+    return F.explode(F.array(parse_object(text, fields)))
+
+
 def is_object(text: Column, parsed: Column) -> Column:
     """True when the text parsed as a JSON object."""
     return text.isNotNull() & parsed.isNotNull() & parsed[CORRUPT].isNull()

@@ -20,39 +20,72 @@ CLICK = "clickItem"
 
 
 def action_rows(actions: DataFrame) -> DataFrame:
-    """The columns the rule reads, one row per receipt (exact copies dropped)."""
-    return actions.select("recv_id", "received_at", "mid", "uid", "evid", "itemid").dropDuplicates(
-        ["recv_id"]
-    )
+    """The columns the rule reads. Copies of a receipt may remain; windows drop them."""
+    return actions.select("recv_id", "received_at", "mid", "uid", "evid", "itemid")
 
 
-def window_activity(actions: DataFrame, length: str = WINDOW_LENGTH, slide: str = WINDOW_SLIDE) -> DataFrame:
-    """Per device and sliding window: coupon accounts and items, ordered actions, clicks, actions.
-
-    ``actions`` are decoded action rows; on a stream, add a watermark on
-    received_at first and drop copies with ``dropDuplicatesWithinWatermark``.
-    """
+def _aggregate_windows(windowed: DataFrame) -> DataFrame:
+    """Window columns from actions already tagged with their window ``w``."""
     coupon = F.col("evid") == F.lit(COUPON)
-    events = F.array_sort(
-        F.collect_list(F.when(F.col("evid").isNotNull(), F.struct("received_at", "evid")))
-    )
-    grouped = actions.groupBy("mid", F.window("received_at", length, slide).alias("w")).agg(
+    grouped = windowed.groupBy("mid", "w").agg(
         F.sort_array(F.collect_set(F.when(coupon, F.col("uid")))).alias("uids"),
         F.sort_array(F.collect_set(F.when(coupon, F.col("itemid")))).alias("item_ids"),
-        events.alias("_events"),
-        F.count_if(F.col("evid") == F.lit(CLICK)).alias("clicks"),
-        F.count("*").alias("actions"),
+        F.collect_set(F.struct("received_at", "evid", "recv_id")).alias("_acts"),
     )
+    acts = F.array_sort(F.col("_acts"))
     return grouped.select(
         "mid",
         F.col("w.start").alias("window_start"),
         F.col("w.end").alias("window_end"),
         "uids",
         "item_ids",
-        F.transform("_events", lambda e: e["evid"]).alias("events"),
-        "clicks",
-        "actions",
+        F.transform(F.filter(acts, lambda a: a["evid"].isNotNull()), lambda a: a["evid"]).alias("events"),
+        F.size(F.filter("_acts", lambda a: a["evid"] == F.lit(CLICK))).cast("bigint").alias("clicks"),
+        F.size("_acts").cast("bigint").alias("actions"),
+    )
+
+
+def _windowed(actions: DataFrame, length: str, slide: str) -> DataFrame:
+    return actions.select(
+        "mid", F.window("received_at", length, slide).alias("w"), "received_at", "recv_id", "uid", "evid", "itemid"
+    )
+
+
+def window_activity(actions: DataFrame, length: str = WINDOW_LENGTH, slide: str = WINDOW_SLIDE) -> DataFrame:
+    """Per device and sliding window: coupon accounts and items, ordered actions, clicks, actions.
+
+    Each window keeps the set of its (time, receipt, action) entries, so copies
+    of one receipt count once without a separate dedup shuffle (or, on a
+    stream, a dedup state store); clicks and action counts are read from that
+    set.
+    """
+    return _aggregate_windows(_windowed(actions, length, slide))
+
+
+def judged_windows(
+    actions: DataFrame,
+    min_accounts: int = MIN_ACCOUNTS,
+    length: str = WINDOW_LENGTH,
+    slide: str = WINDOW_SLIDE,
+) -> DataFrame:
+    """``window_activity`` restricted to windows with at least ``min_accounts`` coupon accounts.
+
+    Those are the only windows the alert rule can fire or suppress. They are
+    found with a keys-only hash aggregation on (device, window, account), and
+    the arrays are built for them alone, instead of collecting sets for every
+    window.
+    """
+    windowed = _windowed(actions, length, slide)
+    candidates = (
+        windowed.where((F.col("evid") == F.lit(COUPON)) & F.col("uid").isNotNull())
+        .select("mid", "w", "uid")
+        .distinct()
+        .groupBy("mid", "w")
+        .count()
+        .where(F.col("count") >= min_accounts)
+        .select("mid", "w")
     )
+    return _aggregate_windows(windowed.join(candidates, ["mid", "w"], "left_semi"))
 
 
 def firing(min_accounts: int = MIN_ACCOUNTS):

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storefront.functions.json import integer_text, is_object, non_empty, parse_object
+from storefront.functions.json import integer_text, is_object, non_empty, parsed_once
 from storefront.functions.time import epoch_millis, utc_date, utc_hour
 from storefront.schemas import LOG_FIELDS
 
@@ -31,9 +31,7 @@ def decode_logs(app_logs: DataFrame, keep_body: bool = False) -> DataFrame:
     ``log_date`` and ``log_hour`` (UTC, from received_at).
     """
     body = F.col("body")
-    parsed = app_logs.select(
-        "recv_id", "received_at", "body", parse_object(body, LOG_FIELDS).alias("_j")
-    )
+    parsed = app_logs.select("recv_id", "received_at", "body", parsed_once(body, LOG_FIELDS).alias("_j"))
     fields = [F.col(f"_j.{f}").alias(f) for f in LOG_FIELDS if f != "ts"]
     out = parsed.select(
         "recv_id",

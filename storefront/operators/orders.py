@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storefront.functions.json import decimal_text, is_object, parse_object
+from storefront.functions.json import decimal_text, is_object, parsed_once
 from storefront.functions.masking import mask_phone
 from storefront.functions.time import parse_day, shop_date, shop_hour, shop_time
 from storefront.schemas import ORDER_FIELDS
@@ -26,7 +26,7 @@ REVENUE_COLUMNS = (
 def decode_feed(feed: DataFrame, fields) -> DataFrame:
     """Parse a feed's message values into text fields; adds ``is_object``."""
     parsed = feed.select(
-        "msg_offset", "arrived_at", "value", parse_object(F.col("value"), fields).alias("_j")
+        "msg_offset", "arrived_at", "value", parsed_once(F.col("value"), fields).alias("_j")
     )
     return parsed.select(
         "msg_offset",

@@ -19,17 +19,23 @@ def device_window_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return window_activity(spark, data_dir)
 
 
+def judged_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Windows with enough coupon accounts to be judged by the alert rule."""
+    decoded = L.decode_logs(app_logs(spark, data_dir))
+    return AL.judged_windows(AL.action_rows(L.actions(decoded)))
+
+
 def coupon_alert_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return AL.coupon_alert_windows(window_activity(spark, data_dir))
+    return AL.coupon_alert_windows(judged_windows(spark, data_dir))
 
 
 def suppressed_alert_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return AL.suppressed_alert_windows(window_activity(spark, data_dir))
+    return AL.suppressed_alert_windows(judged_windows(spark, data_dir))
 
 
 def coupon_alert_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert documents computed in one batch over all logs."""
-    return AL.coupon_alerts(window_activity(spark, data_dir))
+    return AL.coupon_alerts(judged_windows(spark, data_dir))
 
 
 def account_device_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 BATCH_COLUMN = "batch_id"
 
@@ -42,9 +43,24 @@ def latest_rows(
     return out.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in cols])
 
 
-def read_batches(spark: SparkSession, table: str) -> DataFrame:
-    """Every stored row of a keyed table folder, with its batch id."""
-    return spark.read.parquet(table)
+def with_batch_column(schema: StructType | str) -> StructType:
+    """A stored table's schema: the row schema plus the batch id."""
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    if BATCH_COLUMN in schema.fieldNames():
+        return schema
+    return StructType([*schema.fields, StructField(BATCH_COLUMN, LongType())])
+
+
+def read_batches(spark: SparkSession, table: str, schema: StructType | str | None = None) -> DataFrame:
+    """Every stored row of a keyed table folder, with its batch id.
+
+    With ``schema`` (row columns, partition columns included) a table whose
+    batches stored no rows reads as empty instead of failing schema inference.
+    """
+    if schema is None:
+        return spark.read.parquet(table)
+    return spark.read.schema(with_batch_column(schema)).parquet(table)
 
 
 def read_upserted(
@@ -53,9 +69,10 @@ def read_upserted(
     keys: Sequence[str],
     order: Sequence[str] = (),
     earliest: bool = False,
+    schema: StructType | str | None = None,
 ) -> DataFrame:
     """Read a keyed table folder as its current rows (see ``latest_rows``)."""
-    df = read_batches(spark, table)
+    df = read_batches(spark, table, schema)
     return latest_rows(df, keys, [F.col(c) for c in order], earliest)
 
 

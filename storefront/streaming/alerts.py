@@ -2,7 +2,7 @@
 
 Window aggregates run in update mode, so a window's state is stored as soon
 as it changes and a click that arrives later can still cancel an alert. Each
-batch upserts the changed windows, then re-derives the alert documents of the
+batch upserts the changed windows that hold enough coupon accounts, then re-derives the alert documents of the
 (device, minute) keys it touched from the stored windows; a key that stops
 firing is written with ``fired = false`` so readers drop it.
 """
@@ -22,6 +22,10 @@ from storefront.streaming.runner import start
 LATE_DELAY = "1 day"
 WINDOW_KEYS = ("mid", "window_start")
 ALERT_COLUMNS = ("_id", "mid", "uids", "item_ids", "events", "ts")
+ALERT_SCHEMA = (
+    "_id string, mid string, uids array<string>, item_ids array<string>, events array<string>, "
+    "ts bigint, fired boolean"
+)
 
 
 def alert_paths(out_dir: str) -> dict[str, str]:
@@ -33,11 +37,8 @@ def minute_of(end_col) -> F.Column:
 
 
 def window_updates(app_log_stream: DataFrame, late_delay: str = LATE_DELAY) -> DataFrame:
-    actions = L.actions(L.decode_logs(app_log_stream)).select(
-        "recv_id", "received_at", "mid", "uid", "evid", "itemid"
-    )
-    once = actions.withWatermark("received_at", late_delay).dropDuplicatesWithinWatermark(["recv_id"])
-    return AL.window_activity(once)
+    actions = AL.action_rows(L.actions(L.decode_logs(app_log_stream)))
+    return AL.window_activity(actions.withWatermark("received_at", late_delay))
 
 
 def start_coupon_alerts(
@@ -53,13 +54,19 @@ def start_coupon_alerts(
     updates = window_updates(app_log_stream, late_delay)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("window_day", utc_date(F.col("window_end"))).withColumn(
-            "minute", minute_of(F.col("window_end"))
-        ).persist()
+        # Only windows with enough coupon accounts can fire. Accounts and clicks
+        # only grow, so any other window reaches the sink again in the batch
+        # that lifts it over the threshold.
+        batch = (
+            batch.where(F.size("uids") >= min_accounts)
+            .withColumn("window_day", utc_date(F.col("window_end")))
+            .withColumn("minute", minute_of(F.col("window_end")))
+            .persist()
+        )
         sinks.write_partitioned_batch(batch, paths["windows"], batch_id, ["window_day"])
         touched = batch.select("mid", "minute", "window_day").distinct()
         days = F.broadcast(touched.select("window_day").distinct())
-        stored = sinks.read_batches(spark, paths["windows"]).join(days, "window_day", "left_semi")
+        stored = sinks.read_batches(spark, paths["windows"], batch.schema).join(days, "window_day", "left_semi")
         current = sinks.latest_rows(stored, list(WINDOW_KEYS)).join(
             touched.select("mid", "minute"), ["mid", "minute"], "left_semi"
         )
@@ -83,5 +90,5 @@ def start_coupon_alerts(
 
 def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current alert documents, one per _id."""
-    docs = sinks.read_upserted(spark, alert_paths(out_dir)["alerts"], ["_id"])
+    docs = sinks.read_upserted(spark, alert_paths(out_dir)["alerts"], ["_id"], schema=ALERT_SCHEMA)
     return docs.where(F.col("fired")).select(*ALERT_COLUMNS)

@@ -16,6 +16,10 @@ from storefront.sources import sinks
 from storefront.streaming.runner import start
 
 DAU_KEYS = ("log_date", "mid")
+DAU_SCHEMA = (
+    "mid string, uid string, appid string, area string, os string, ch string, vs string, "
+    "ts bigint, log_hour string, recv_id bigint, log_date date"
+)
 LATE_DELAY = "1 day"
 BACKFILL_BATCH = -1  # rebuilt rows rank below any later stream batch
 ARCHIVE_SCHEMA = "recv_id bigint, received_at timestamp, topic string, ts bigint, value string"
@@ -35,23 +39,20 @@ def start_log_collection(
     app_log_stream: DataFrame,
     out_dir: str,
     checkpoint: str,
-    late_delay: str = LATE_DELAY,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Stamp, archive, route and quarantine received logs.
 
-    Copies of one receipt are dropped within ``late_delay`` of its receive time.
-    Every micro-batch writes its own ``batch_id`` folders, so a restart from the
-    checkpoint rewrites an unfinished batch instead of repeating it.
+    Exact copies of a receipt are dropped within each micro-batch; a copy that
+    lands in a later batch is dropped by the readers, which keep one row per
+    recv_id, so no dedup state is needed. Every micro-batch writes its own
+    ``batch_id`` folders, so a restart from the checkpoint rewrites an
+    unfinished batch instead of repeating it.
     """
     paths = collection_paths(out_dir)
-    deduped = app_log_stream.withWatermark("received_at", late_delay).dropDuplicatesWithinWatermark(
-        ["recv_id"]
-    )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        decoded = L.decode_logs(batch, keep_body=True)
+        decoded = L.decode_logs(batch.distinct(), keep_body=True).persist()
         stamped = L.stamp_and_route(decoded)
         sinks.archive_json_lines(
             stamped.select("recv_id", "received_at", "topic", "ts", "value", "dt"),
@@ -63,26 +64,35 @@ def start_log_collection(
         sinks.write_batch(
             rejects.select("recv_id", "received_at", "reason", "body"), paths["quarantine"], batch_id
         )
-        batch.unpersist()
+        decoded.unpersist()
 
-    return start(deduped.writeStream.foreachBatch(sink), checkpoint, trigger)
+    return start(app_log_stream.writeStream.foreachBatch(sink), checkpoint, trigger)
 
 
 def read_collected(spark: SparkSession, out_dir: str) -> DataFrame:
     """Published messages, one per receipt."""
-    topics = sinks.read_upserted(spark, collection_paths(out_dir)["topics"], ["recv_id"])
+    topics = sinks.read_upserted(
+        spark, collection_paths(out_dir)["topics"], ["recv_id"],
+        schema="recv_id bigint, dt date, ts bigint, value string, topic string",
+    )
     return topics.select("recv_id", "topic", "dt", "ts", "value")
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    q = sinks.read_upserted(spark, collection_paths(out_dir)["quarantine"], ["recv_id"])
+    q = sinks.read_upserted(
+        spark, collection_paths(out_dir)["quarantine"], ["recv_id"],
+        schema="recv_id bigint, received_at timestamp, reason string, body string",
+    )
     return q.select("recv_id", "received_at", "reason", "body")
 
 
 def read_archive(spark: SparkSession, archive: str, first: dt.date, last: dt.date) -> DataFrame:
-    """Archived logs of UTC days ``first``..``last``, read from their day folders only."""
+    """Archived logs of UTC days ``first``..``last``, read from their day folders only.
+
+    A receipt archived twice (a copy in a later batch) is read once.
+    """
     df = spark.read.schema(f"{ARCHIVE_SCHEMA}, dt date, batch_id bigint").json(archive)
-    return df.where(F.col("dt").between(F.lit(first), F.lit(last)))
+    return df.where(F.col("dt").between(F.lit(first), F.lit(last))).drop("batch_id").distinct()
 
 
 # ---- daily active devices -------------------------------------------------
@@ -130,7 +140,7 @@ def start_daily_active_devices(
 
 
 def read_daily_active_devices(spark: SparkSession, table: str) -> DataFrame:
-    return sinks.read_upserted(spark, table, list(DAU_KEYS)).select(*DAU_COLUMNS)
+    return sinks.read_upserted(spark, table, list(DAU_KEYS), schema=DAU_SCHEMA).select(*DAU_COLUMNS)
 
 
 def start_hourly_dau_live(
@@ -154,7 +164,7 @@ def start_hourly_dau_live(
         write_dau_batch(batch, dau_table, batch_id)
         # The days of one micro-batch: a handful of calendar days.
         days = F.broadcast(batch.select("log_date").distinct())
-        stored = sinks.read_batches(spark, dau_table).join(days, "log_date", "left_semi")
+        stored = sinks.read_batches(spark, dau_table, DAU_SCHEMA).join(days, "log_date", "left_semi")
         current = sinks.latest_rows(stored, list(DAU_KEYS))
         hourly = current.groupBy("log_date", "log_hour").agg(F.count("*").alias("devices"))
         sinks.replace_partitions(hourly, hourly_table, ["log_date"])
@@ -164,7 +174,8 @@ def start_hourly_dau_live(
 
 
 def read_hourly_dau(spark: SparkSession, hourly_table: str) -> DataFrame:
-    return spark.read.parquet(hourly_table).select("log_date", "log_hour", "devices")
+    schema = "log_hour string, devices bigint, log_date date"
+    return spark.read.schema(schema).parquet(hourly_table).select("log_date", "log_hour", "devices")
 
 
 # ---- backfill -------------------------------------------------------------
