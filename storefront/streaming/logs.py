@@ -139,8 +139,36 @@ def start_daily_active_devices(
     return start(updates.writeStream.outputMode("update").foreachBatch(sink), checkpoint, trigger)
 
 
-def read_daily_active_devices(spark: SparkSession, table: str) -> DataFrame:
-    return sinks.read_upserted(spark, table, list(DAU_KEYS), schema=DAU_SCHEMA).select(*DAU_COLUMNS)
+def read_daily_active_devices(spark: SparkSession, table: str, first_day=None, last_day=None) -> DataFrame:
+    """The daily-active table, optionally for UTC days ``first_day``..``last_day`` only.
+
+    The day range prunes the ``log_date`` folders before any file is read.
+    """
+    stored = sinks.read_batches(spark, table, DAU_SCHEMA)
+    if first_day is not None:
+        first = parse_day(first_day)
+        last = parse_day(last_day) if last_day is not None else first
+        stored = stored.where(F.col("log_date").between(F.lit(first), F.lit(last)))
+    return sinks.latest_rows(stored, list(DAU_KEYS)).select(*DAU_COLUMNS)
+
+
+NEW_DEVICE_SCHEMA = (
+    "mid string, first_date date, ts bigint, recv_id bigint, uid string, os string, ch string, "
+    "vs string, area string"
+)
+
+
+def upsert_new_devices(devices: DataFrame, collection: str, batch_id: int) -> None:
+    """Store first launches in the new-device collection keyed by mid."""
+    sinks.write_batch(devices, collection, batch_id)
+
+
+def read_new_devices(spark: SparkSession, collection: str) -> DataFrame:
+    """One document per device: the earliest first launch any batch stored."""
+    stored = sinks.read_upserted(
+        spark, collection, ["mid"], order=["ts", "recv_id"], earliest=True, schema=NEW_DEVICE_SCHEMA
+    )
+    return stored.select("mid", "first_date", "ts", "recv_id", "uid", "os", "ch", "vs", "area")
 
 
 def start_hourly_dau_live(

@@ -98,3 +98,36 @@ def test_alert_and_revenue_streams_equal_batch(spark, small, scratch):
     finish(SO.start_hourly_revenue(stream_table(spark, src, "order_feed", 1), rev, os.path.join(scratch, "c2")))
     orders = O.accepted_orders(spark.read.parquet(f"{small}/order_feed.parquet"))
     assert spark_rows(SO.read_hourly_revenue(spark, rev)) == spark_rows(O.hourly_revenue(orders))
+
+
+def test_sale_rows_stored_before_profiles_are_repaired(spark, small, scratch):
+    from storefront.operators import lines as LN
+    from storefront.operators import sales as S
+    from storefront.operators import users as U
+    from storefront.streaming import sales as SS
+
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    for name in ("order_feed", "line_feed"):
+        for tmp, final in split_table(spark, small, name, src, 2):
+            shutil.copy(tmp, final)
+    versions = U.user_versions(spark.read.parquet(f"{small}/user_feed.parquet"))
+    no_profiles = U.latest_profiles(versions).limit(0)
+    out = os.path.join(scratch, "sales")
+    for q in SS.start_sale_detail(
+        stream_table(spark, src, "order_feed", 1), stream_table(spark, src, "line_feed", 1),
+        lambda: no_profiles, "2024-03-15", out, os.path.join(scratch, "ck"),
+    ):
+        finish(q)
+    stored = SS.read_sale_detail(spark, out)
+    assert stored.where("user_gender IS NOT NULL").count() == 0
+    heads = LN.order_heads(spark.read.parquet(f"{small}/order_feed.parquet"))
+    lines = LN.order_lines(spark.read.parquet(f"{small}/line_feed.parquet"), need_order=True)
+    want = S.sale_detail(heads, lines, U.latest_profiles(versions), "2024-03-15")
+    changed = want.alias("w").join(stored.alias("s"), "order_detail_id").where(
+        ~F.col("w.user_gender").eqNullSafe(F.col("s.user_gender"))
+        | ~F.col("w.user_level").eqNullSafe(F.col("s.user_level"))
+        | ~F.col("w.user_age").eqNullSafe(F.col("s.user_age"))
+    ).select("order_detail_id", "w.user_gender", "w.user_age", "w.user_level")
+    SS.apply_repair(spark, out, changed, 1_000_000)
+    assert spark_rows(SS.read_sale_detail(spark, out)) == spark_rows(want)
