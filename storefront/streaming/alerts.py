@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from storefront.functions.time import utc_date
 from storefront.operators import alerts as AL
 from storefront.operators import logs as L
 from storefront.sources import sinks
@@ -59,30 +58,32 @@ def start_coupon_alerts(
         # that lifts it over the threshold.
         batch = (
             batch.where(F.size("uids") >= min_accounts)
-            .withColumn("window_day", utc_date(F.col("window_end")))
+            .withColumn("window_hour", F.floor(F.unix_seconds("window_end") / F.lit(3600)))
             .withColumn("minute", minute_of(F.col("window_end")))
             .persist()
         )
-        sinks.write_partitioned_batch(batch, paths["windows"], batch_id, ["window_day"])
-        touched = batch.select("mid", "minute", "window_day").distinct()
-        days = F.broadcast(touched.select("window_day").distinct())
-        stored = sinks.read_batches(spark, paths["windows"], batch.schema).join(days, "window_day", "left_semi")
-        current = sinks.latest_rows(stored, list(WINDOW_KEYS)).join(
-            touched.select("mid", "minute"), ["mid", "minute"], "left_semi"
-        )
-        fired = AL.coupon_alerts(current, min_accounts).withColumn("fired", F.lit(True))
-        keys = touched.select(
-            F.concat_ws("_", F.col("mid"), F.col("minute").cast("string")).alias("_id"), "mid"
-        )
-        cleared = keys.join(fired.select("_id"), "_id", "left_anti").select(
-            "_id", "mid",
-            F.lit(None).cast("array<string>").alias("uids"),
-            F.lit(None).cast("array<string>").alias("item_ids"),
-            F.lit(None).cast("array<string>").alias("events"),
-            F.lit(None).cast("bigint").alias("ts"),
-            F.lit(False).alias("fired"),
-        )
-        sinks.write_batch(fired.unionByName(cleared), paths["alerts"], batch_id)
+        sinks.write_partitioned_batch(batch, paths["windows"], batch_id, ["window_hour"])
+        lo, hi = batch.agg(F.min("window_hour"), F.max("window_hour")).first()
+        if lo is not None:
+            # Literal hour bounds prune the stored windows to the hours this batch touched.
+            stored = sinks.read_batches(spark, paths["windows"], batch.schema).where(
+                F.col("window_hour").between(F.lit(lo), F.lit(hi))
+            )
+            touched = batch.select("mid", "minute").distinct()
+            current = sinks.latest_rows(stored, list(WINDOW_KEYS)).join(touched, ["mid", "minute"], "left_semi")
+            fired = AL.coupon_alerts(current, min_accounts).withColumn("fired", F.lit(True))
+            keys = touched.select(
+                F.concat_ws("_", F.col("mid"), F.col("minute").cast("string")).alias("_id"), "mid"
+            )
+            cleared = keys.join(fired.select("_id"), "_id", "left_anti").select(
+                "_id", "mid",
+                F.lit(None).cast("array<string>").alias("uids"),
+                F.lit(None).cast("array<string>").alias("item_ids"),
+                F.lit(None).cast("array<string>").alias("events"),
+                F.lit(None).cast("bigint").alias("ts"),
+                F.lit(False).alias("fired"),
+            )
+            sinks.write_batch(fired.unionByName(cleared), paths["alerts"], batch_id)
         batch.unpersist()
 
     return start(updates.writeStream.outputMode("update").foreachBatch(sink), checkpoint, trigger)

@@ -190,9 +190,17 @@ def start_hourly_dau_live(
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         write_dau_batch(batch, dau_table, batch_id)
-        # The days of one micro-batch: a handful of calendar days.
+        first, last = batch.agg(F.min("log_date"), F.max("log_date")).first()
+        if first is None:
+            batch.unpersist()
+            return
+        # Literal day bounds prune the stored table to the days this batch touched.
         days = F.broadcast(batch.select("log_date").distinct())
-        stored = sinks.read_batches(spark, dau_table, DAU_SCHEMA).join(days, "log_date", "left_semi")
+        stored = (
+            sinks.read_batches(spark, dau_table, DAU_SCHEMA)
+            .where(F.col("log_date").between(F.lit(first), F.lit(last)))
+            .join(days, "log_date", "left_semi")
+        )
         current = sinks.latest_rows(stored, list(DAU_KEYS))
         hourly = current.groupBy("log_date", "log_hour").agg(F.count("*").alias("devices"))
         sinks.replace_partitions(hourly, hourly_table, ["log_date"])

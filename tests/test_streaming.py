@@ -35,6 +35,18 @@ def split_table(spark, src_dir, name, dest, parts):
     return paths
 
 
+def land(pairs):
+    """Move split files into the landing folder in order, with increasing modification times.
+
+    The file source reads files oldest first, so equal times could replay them
+    out of order and push the watermark past rows of a later-read file.
+    """
+    base = 1_700_000_000
+    for i, (tmp, final) in enumerate(pairs):
+        shutil.copy(tmp, final)
+        os.utime(final, (base + i, base + i))
+
+
 @pytest.fixture(scope="module")
 def small(spark):
     return data_dir("sf0.001")
@@ -44,14 +56,13 @@ def test_dau_stream_equals_batch_across_batches_and_restart(spark, small, scratc
     src = os.path.join(scratch, "in")
     os.makedirs(src)
     parts = split_table(spark, small, "app_logs", src, 3)
-    for tmp, final in parts[:2]:
-        shutil.copy(tmp, final)
+    land(parts[:2])
     table, ckpt = os.path.join(scratch, "dau"), os.path.join(scratch, "ckpt")
     q = finish(SL.start_daily_active_devices(stream_table(spark, src, "app_logs", max_files_per_trigger=1), table, ckpt))
     report = batch_report(q, "dau_input")
     assert len(report) >= 2 and sum(r["observed"].get("launch_rows", 0) for r in report) > 0
     # More input lands; the restarted job picks up where it stopped.
-    shutil.copy(*parts[2])
+    land(parts)
     finish(SL.start_daily_active_devices(stream_table(spark, src, "app_logs", max_files_per_trigger=1), table, ckpt))
     got = spark_rows(SL.read_daily_active_devices(spark, table))
     want = spark_rows(A.first_launches(L.launches(L.decode_logs(spark.read.parquet(f"{small}/app_logs.parquet")))))
@@ -86,8 +97,7 @@ def test_replayed_batch_changes_nothing(spark, scratch):
 def test_alert_and_revenue_streams_equal_batch(spark, small, scratch):
     src = os.path.join(scratch, "in")
     os.makedirs(src)
-    for tmp, final in split_table(spark, small, "app_logs", src, 3) + split_table(spark, small, "order_feed", src, 2):
-        shutil.copy(tmp, final)
+    land(split_table(spark, small, "app_logs", src, 3) + split_table(spark, small, "order_feed", src, 2))
     out = os.path.join(scratch, "alerts")
     finish(SA.start_coupon_alerts(spark, stream_table(spark, src, "app_logs", 1), out, os.path.join(scratch, "c1")))
     batch_logs = spark.read.parquet(f"{small}/app_logs.parquet")
@@ -108,9 +118,7 @@ def test_sale_rows_stored_before_profiles_are_repaired(spark, small, scratch):
 
     src = os.path.join(scratch, "in")
     os.makedirs(src)
-    for name in ("order_feed", "line_feed"):
-        for tmp, final in split_table(spark, small, name, src, 2):
-            shutil.copy(tmp, final)
+    land(split_table(spark, small, "order_feed", src, 2) + split_table(spark, small, "line_feed", src, 2))
     versions = U.user_versions(spark.read.parquet(f"{small}/user_feed.parquet"))
     no_profiles = U.latest_profiles(versions).limit(0)
     out = os.path.join(scratch, "sales")
