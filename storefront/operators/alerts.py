@@ -62,30 +62,48 @@ def window_activity(actions: DataFrame, length: str = WINDOW_LENGTH, slide: str
     return _aggregate_windows(_windowed(actions, length, slide))
 
 
-def judged_windows(
-    actions: DataFrame,
-    min_accounts: int = MIN_ACCOUNTS,
-    length: str = WINDOW_LENGTH,
-    slide: str = WINDOW_SLIDE,
-) -> DataFrame:
+def judged_windows(actions: DataFrame, min_accounts: int = MIN_ACCOUNTS, pane_seconds: int = 3, panes: int = 10) -> DataFrame:
     """``window_activity`` restricted to windows with at least ``min_accounts`` coupon accounts.
 
-    Those are the only windows the alert rule can fire or suppress. They are
-    found with a keys-only hash aggregation on (device, window, account), and
-    the arrays are built for them alone, instead of collecting sets for every
-    window.
+    Those are the only windows the alert rule can fire or suppress. Time is cut
+    into panes of ``pane_seconds`` (the slide); the window starting at pane s
+    covers panes s..s+panes-1, so an action in pane p lies in the windows
+    starting at p-panes+1..p, the same grid as ``window(t, 30 s, 3 s)``.
+    Candidate windows come from distinct (device, pane, account) coupon rows;
+    only the actions in panes a candidate covers are expanded to their
+    windows, so the full tenfold expansion is never shuffled.
     """
-    windowed = _windowed(actions, length, slide)
+    pane_us = pane_seconds * 1_000_000
+    acts = actions.withColumn("pane", F.floor(F.unix_micros("received_at") / F.lit(pane_us)))
+
+    def starts(p):
+        return F.explode(F.sequence(p - F.lit(panes - 1), p))
+
+    coupon_panes = (
+        acts.where((F.col("evid") == F.lit(COUPON)) & F.col("uid").isNotNull())
+        .select("mid", "pane", "uid")
+        .distinct()
+    )
     candidates = (
-        windowed.where((F.col("evid") == F.lit(COUPON)) & F.col("uid").isNotNull())
-        .select("mid", "w", "uid")
+        coupon_panes.select("mid", starts(F.col("pane")).alias("start"), "uid")
         .distinct()
-        .groupBy("mid", "w")
+        .groupBy("mid", "start")
         .count()
         .where(F.col("count") >= min_accounts)
-        .select("mid", "w")
+        .select("mid", "start")
+    )
+    covered = candidates.select("mid", F.explode(F.sequence(F.col("start"), F.col("start") + F.lit(panes - 1))).alias("pane")).distinct()
+    relevant = acts.join(covered, ["mid", "pane"], "left_semi")
+    windowed = relevant.select("*", starts(F.col("pane")).alias("start")).join(candidates, ["mid", "start"], "left_semi")
+    start_ts = F.timestamp_micros(F.col("start") * F.lit(pane_us))
+    tagged = windowed.withColumn(
+        "w",
+        F.struct(
+            start_ts.alias("start"),
+            F.timestamp_micros((F.col("start") + F.lit(panes)) * F.lit(pane_us)).alias("end"),
+        ),
     )
-    return _aggregate_windows(windowed.join(candidates, ["mid", "w"], "left_semi"))
+    return _aggregate_windows(tagged)
 
 
 def firing(min_accounts: int = MIN_ACCOUNTS):
