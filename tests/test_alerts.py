@@ -64,3 +64,20 @@ def test_clusters_match_union_find(spark):
         for u in members:
             want[u] = (min(members), len(members), len(devices))
     assert got == want
+
+
+def test_judged_windows_equal_filtered_full_activity(spark):
+    # Made-up bursts: a few devices, accounts and actions around pane boundaries, with copies.
+    rnd = random.Random(11)
+    rows = []
+    for i in range(400):
+        mid = f"m{rnd.randrange(4)}"
+        sec = rnd.choice([0, 2.999, 3, 29.999, 30, 33]) + rnd.randrange(0, 120)
+        evid = rnd.choice(["coupon", "coupon", "coupon", "clickItem", "addCart", None])
+        rows.append((i, sec, body(type="event", mid=mid, uid=str(rnd.randrange(8)), evid=evid, itemid=rnd.randrange(5))))
+    rows += rows[:20]
+    acts = actions(spark, rows)
+    full = AL.window_activity(acts).where("size(uids) >= 3")
+    got = sorted(tuple(r) for r in AL.judged_windows(acts).collect())
+    want = sorted(tuple(r) for r in full.collect())
+    assert got == want and len(want) > 0
