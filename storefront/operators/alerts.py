@@ -163,24 +163,22 @@ def account_device_clusters(spark: SparkSession, logs: DataFrame, checkpoint_eve
     of the component. Each round's labels are checkpointed to the shared
     checkpoint folder, which keeps the plan short and survives lost executors.
     """
-    edges = logs.where(F.col("uid").isNotNull()).select("uid", "mid").distinct()
-    edges = edges.checkpoint()
-    labels = edges.select("uid").distinct().withColumn("label", F.col("uid")).checkpoint()
+    edges = logs.where(F.col("uid").isNotNull()).select("uid", "mid").distinct().checkpoint()
+    labels = edges.select("uid").distinct().withColumn("label", F.col("uid"))
     rounds = 0
     while True:
         rounds += 1
-        device_label = edges.join(labels, "uid").groupBy("mid").agg(F.min("label").alias("label"))
-        new = edges.join(device_label, "mid").groupBy("uid").agg(F.min("label").alias("label"))
+        tagged = edges.join(labels, "uid")
+        device_label = tagged.groupBy("mid").agg(F.min("label").alias("device_label"))
+        # Each account row carries its previous label, so convergence is read
+        # from the new labels alone, without another join.
+        new = tagged.join(device_label, "mid").groupBy("uid").agg(
+            F.min("device_label").alias("label"), F.min("label").alias("previous")
+        )
         if rounds % checkpoint_every == 0:
             new = new.checkpoint()
-        changed = (
-            new.alias("n")
-            .join(labels.alias("o"), "uid")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = new
+        changed = new.where(F.col("label") < F.col("previous")).limit(1).count()
+        labels = new.select("uid", "label")
         if changed == 0:
             break
     sizes = labels.groupBy("label").agg(F.count("*").alias("cluster_size"))
