@@ -171,9 +171,7 @@ def unseen_launches(launches: DataFrame, cutoff) -> DataFrame:
     c = F.lit(cutoff)
     seen = launches.where(F.col("received_at") < c).select("log_date", "mid").distinct()
     fresh = launches.where(F.col("received_at") >= c).select("recv_id", "log_date", "mid", "ts")
-    return fresh.join(seen, ["log_date", "mid"], "left_anti").dropDuplicates(["recv_id"]).select(
-        "recv_id", "log_date", "mid", "ts"
-    )
+    return fresh.join(seen, ["log_date", "mid"], "left_anti").select("recv_id", "log_date", "mid", "ts").distinct()
 
 
 def daily_trends(logs: DataFrame, day) -> DataFrame:

@@ -1,9 +1,10 @@
 """App-log decoding, stamping, routing and ingestion monitoring.
 
 Every operator takes the raw ``app_logs`` table (recv_id, received_at, body).
-Rows that share a recv_id are copies of one receipt; operators that emit one
-row per receipt drop them after projecting the few columns they need, so the
-shuffle carries narrow rows rather than whole bodies.
+Rows that share a recv_id are exact copies of one receipt, and every derived
+column is a function of the row, so operators that emit one row per receipt
+drop copies with a keys-only ``distinct`` (a hash aggregation with map-side
+combine) after projecting the few columns they need.
 """
 
 from __future__ import annotations
@@ -74,14 +75,14 @@ def startup_log_table(app_logs: DataFrame) -> DataFrame:
     """Typed launch records, one per receipt with an object body and type exactly 'startup'."""
     d = decode_logs(app_logs).where(is_launch())
     cols = ["recv_id", *STARTUP_COLUMNS, "ts", "client_ts", "log_date", "log_hour"]
-    return d.select(*cols).dropDuplicates(["recv_id"])
+    return d.select(*cols).distinct()
 
 
 def event_log_table(app_logs: DataFrame) -> DataFrame:
     """Typed action records, one per receipt with an object body and any other type."""
     d = decode_logs(app_logs).where(is_action())
     cols = ["recv_id", *EVENT_COLUMNS, "ts", "client_ts", "log_date", "log_hour"]
-    return d.select(*cols).dropDuplicates(["recv_id"])
+    return d.select(*cols).distinct()
 
 
 def reject_reason() -> Column:
@@ -97,7 +98,7 @@ def log_rejects(app_logs: DataFrame) -> DataFrame:
     return (
         d.where(F.col("reason").isNotNull())
         .select("recv_id", "received_at", "reason", "body")
-        .dropDuplicates(["recv_id"])
+        .distinct()
     )
 
 
@@ -139,7 +140,7 @@ def collect_logs(app_logs: DataFrame) -> DataFrame:
     ``log_rejects`` instead.
     """
     stamped = stamp_and_route(decode_logs(app_logs, keep_body=True))
-    return stamped.select("recv_id", "topic", "dt", "ts", "value").dropDuplicates(["recv_id"])
+    return stamped.select("recv_id", "topic", "dt", "ts", "value").distinct()
 
 
 def log_route_counts(app_logs: DataFrame) -> DataFrame:
@@ -150,7 +151,7 @@ def log_route_counts(app_logs: DataFrame) -> DataFrame:
         F.col("log_date").alias("day"),
         F.when(~F.col("is_object"), F.lit(QUARANTINE)).otherwise(route(F.col("type"))).alias("route"),
         F.when(F.col("is_object") & non_empty(F.col("mid")), F.col("mid")).alias("mid"),
-    ).dropDuplicates(["recv_id"])
+    ).distinct()
     return routed.groupBy("day", "route").agg(
         F.count("*").alias("logs"), F.count_distinct("mid").alias("devices")
     )
