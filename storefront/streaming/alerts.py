@@ -18,7 +18,7 @@ from storefront.operators import logs as L
 from storefront.sources import sinks
 from storefront.streaming.runner import start
 
-LATE_DELAY = "1 day"
+LATE_DELAY = "7 hours"  # late rows land up to 6 hours behind; window state grows with this
 WINDOW_KEYS = ("mid", "window_start")
 ALERT_COLUMNS = ("_id", "mid", "uids", "item_ids", "events", "ts")
 ALERT_SCHEMA = (
