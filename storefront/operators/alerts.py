@@ -9,7 +9,7 @@ and minute survives: the firing window with the latest end.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WINDOW_LENGTH = "30 seconds"
@@ -24,14 +24,12 @@ def action_rows(actions: DataFrame) -> DataFrame:
     return actions.select("recv_id", "received_at", "mid", "uid", "evid", "itemid")
 
 
-def _aggregate_windows(windowed: DataFrame) -> DataFrame:
-    """Window columns from actions already tagged with their window ``w``."""
-    coupon = F.col("evid") == F.lit(COUPON)
-    grouped = windowed.groupBy("mid", "w").agg(
-        F.sort_array(F.collect_set(F.when(coupon, F.col("uid")))).alias("uids"),
-        F.sort_array(F.collect_set(F.when(coupon, F.col("itemid")))).alias("item_ids"),
-        F.collect_set(F.struct("received_at", "evid", "recv_id")).alias("_acts"),
-    )
+PANE_SECONDS = 3  # the slide: windows start every 3 seconds
+PANES = 10  # a 30-second window spans ten panes
+
+
+def _window_columns(grouped: DataFrame) -> DataFrame:
+    """Output columns from per-window ``uids``, ``item_ids`` and the action set ``_acts``."""
     acts = F.array_sort(F.col("_acts"))
     return grouped.select(
         "mid",
@@ -45,65 +43,107 @@ def _aggregate_windows(windowed: DataFrame) -> DataFrame:
     )
 
 
+def _aggregate_windows(windowed: DataFrame) -> DataFrame:
+    """Window columns from actions already tagged with their window ``w``."""
+    coupon = F.col("evid") == F.lit(COUPON)
+    grouped = windowed.groupBy("mid", "w").agg(
+        F.sort_array(F.collect_set(F.when(coupon, F.col("uid")))).alias("uids"),
+        F.sort_array(F.collect_set(F.when(coupon, F.col("itemid")))).alias("item_ids"),
+        F.collect_set(F.struct("received_at", "evid", "recv_id")).alias("_acts"),
+    )
+    return _window_columns(grouped)
+
+
 def _windowed(actions: DataFrame, length: str, slide: str) -> DataFrame:
     return actions.select(
         "mid", F.window("received_at", length, slide).alias("w"), "received_at", "recv_id", "uid", "evid", "itemid"
     )
 
 
-def window_activity(actions: DataFrame, length: str = WINDOW_LENGTH, slide: str = WINDOW_SLIDE) -> DataFrame:
+def _pane(received_at) -> Column:
+    return F.floor(F.unix_micros(received_at) / F.lit(PANE_SECONDS * 1_000_000))
+
+
+def _pane_window(start: Column) -> Column:
+    """The window struct (start, end) of the window that starts at pane ``start``."""
+    us = PANE_SECONDS * 1_000_000
+    return F.struct(
+        F.timestamp_micros(start * F.lit(us)).alias("start"),
+        F.timestamp_micros((start + F.lit(PANES)) * F.lit(us)).alias("end"),
+    )
+
+
+def _window_starts(pane: Column) -> Column:
+    """The starts (as pane numbers) of the windows that hold pane ``pane``."""
+    return F.explode(F.sequence(pane - F.lit(PANES - 1), pane))
+
+
+def window_activity(actions: DataFrame) -> DataFrame:
     """Per device and sliding window: coupon accounts and items, ordered actions, clicks, actions.
 
-    Each window keeps the set of its (time, receipt, action) entries, so copies
-    of one receipt count once without a separate dedup shuffle (or, on a
-    stream, a dedup state store); clicks and action counts are read from that
-    set.
+    Windows are 30 seconds long and start every 3 seconds at epoch-aligned
+    instants. Actions are first combined per device and 3-second pane (each
+    action lies in exactly one pane), then each pane is merged into the ten
+    windows that cover it, so the tenfold fan-out applies to pane summaries,
+    not to raw actions. Each window keeps the set of its (time, receipt,
+    action) entries, so copies of one receipt count once; clicks and action
+    counts are read from that set.
     """
-    return _aggregate_windows(_windowed(actions, length, slide))
+    coupon = F.col("evid") == F.lit(COUPON)
+    panes = actions.groupBy("mid", _pane(F.col("received_at")).alias("pane")).agg(
+        F.collect_set(F.when(coupon, F.col("uid"))).alias("u"),
+        F.collect_set(F.when(coupon, F.col("itemid"))).alias("i"),
+        F.collect_set(F.struct("received_at", "evid", "recv_id")).alias("a"),
+    )
+    spread = panes.select("mid", _window_starts(F.col("pane")).alias("start"), "u", "i", "a")
+    grouped = spread.groupBy("mid", "start").agg(
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("u")))).alias("uids"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("i")))).alias("item_ids"),
+        F.array_distinct(F.flatten(F.collect_list("a"))).alias("_acts"),
+    )
+    return _window_columns(grouped.withColumn("w", _pane_window(F.col("start"))))
 
 
-def judged_windows(actions: DataFrame, min_accounts: int = MIN_ACCOUNTS, pane_seconds: int = 3, panes: int = 10) -> DataFrame:
-    """``window_activity`` restricted to windows with at least ``min_accounts`` coupon accounts.
+def stream_window_activity(actions: DataFrame, length: str = WINDOW_LENGTH, slide: str = WINDOW_SLIDE) -> DataFrame:
+    """``window_activity`` as one streaming aggregation on ``window(received_at, 30 s, 3 s)``.
 
-    Those are the only windows the alert rule can fire or suppress. Time is cut
-    into panes of ``pane_seconds`` (the slide); the window starting at pane s
-    covers panes s..s+panes-1, so an action in pane p lies in the windows
-    starting at p-panes+1..p, the same grid as ``window(t, 30 s, 3 s)``.
-    Candidate windows come from distinct (device, pane, account) coupon rows;
-    only the actions in panes a candidate covers are expanded to their
-    windows, so the full tenfold expansion is never shuffled.
+    Streams cannot chain the pane and window aggregations in update mode, so
+    each action is placed in its ten windows directly; watermark the input first.
     """
-    pane_us = pane_seconds * 1_000_000
-    acts = actions.withColumn("pane", F.floor(F.unix_micros("received_at") / F.lit(pane_us)))
+    return _aggregate_windows(_windowed(actions, length, slide))
+
 
-    def starts(p):
-        return F.explode(F.sequence(p - F.lit(panes - 1), p))
+def judged_windows(actions: DataFrame, min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
+    """``window_activity`` restricted to windows with at least ``min_accounts`` coupon accounts.
 
+    Those are the only windows the alert rule can fire or suppress. The window
+    starting at pane s covers panes s..s+9, so an action in pane p lies in the
+    windows starting at p-9..p. Candidate windows come from distinct (device,
+    pane, account) coupon rows; only the actions in panes a candidate covers
+    are expanded to their windows, so the full tenfold expansion is never built.
+    """
+    acts = actions.withColumn("pane", _pane(F.col("received_at")))
     coupon_panes = (
         acts.where((F.col("evid") == F.lit(COUPON)) & F.col("uid").isNotNull())
         .select("mid", "pane", "uid")
         .distinct()
     )
     candidates = (
-        coupon_panes.select("mid", starts(F.col("pane")).alias("start"), "uid")
+        coupon_panes.select("mid", _window_starts(F.col("pane")).alias("start"), "uid")
         .distinct()
         .groupBy("mid", "start")
         .count()
         .where(F.col("count") >= min_accounts)
         .select("mid", "start")
     )
-    covered = candidates.select("mid", F.explode(F.sequence(F.col("start"), F.col("start") + F.lit(panes - 1))).alias("pane")).distinct()
+    covered = candidates.select(
+        "mid", F.explode(F.sequence(F.col("start"), F.col("start") + F.lit(PANES - 1))).alias("pane")
+    ).distinct()
     relevant = acts.join(covered, ["mid", "pane"], "left_semi")
-    windowed = relevant.select("*", starts(F.col("pane")).alias("start")).join(candidates, ["mid", "start"], "left_semi")
-    start_ts = F.timestamp_micros(F.col("start") * F.lit(pane_us))
-    tagged = windowed.withColumn(
-        "w",
-        F.struct(
-            start_ts.alias("start"),
-            F.timestamp_micros((F.col("start") + F.lit(panes)) * F.lit(pane_us)).alias("end"),
-        ),
+    windowed = relevant.select("*", _window_starts(F.col("pane")).alias("start")).join(
+        candidates, ["mid", "start"], "left_semi"
     )
-    return _aggregate_windows(tagged)
+    return _aggregate_windows(windowed.withColumn("w", _pane_window(F.col("start"))))
 
 
 def firing(min_accounts: int = MIN_ACCOUNTS):

@@ -37,7 +37,7 @@ def minute_of(end_col) -> F.Column:
 
 def window_updates(app_log_stream: DataFrame, late_delay: str = LATE_DELAY) -> DataFrame:
     actions = AL.action_rows(L.actions(L.decode_logs(app_log_stream)))
-    return AL.window_activity(actions.withWatermark("received_at", late_delay))
+    return AL.stream_window_activity(actions.withWatermark("received_at", late_delay))
 
 
 def start_coupon_alerts(
