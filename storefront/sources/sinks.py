@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 BATCH_COLUMN = "batch_id"
+MAX_RECORDS_PER_FILE = 5_000_000  # splits the file of a very large partition value
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
@@ -106,7 +107,10 @@ def write_partitioned_batch(
     """
     (
         df.withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("bigint"))
+        # One writer per partition value, so a batch adds one file per folder.
+        .repartition(*[F.col(c) for c in partition_by])
         .write.mode("overwrite")
+        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by, BATCH_COLUMN)
         .format(fmt)

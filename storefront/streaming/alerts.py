@@ -1,10 +1,12 @@
 """The coupon-alert job on the app-log stream.
 
-Window aggregates run in update mode, so a window's state is stored as soon
-as it changes and a click that arrives later can still cancel an alert. Each
-batch upserts the changed windows that hold enough coupon accounts, then re-derives the alert documents of the
-(device, minute) keys it touched from the stored windows; a key that stops
-firing is written with ``fired = false`` so readers drop it.
+The stream keeps per-(device, 3-second pane) summaries in update mode, a
+tenth of the state that per-window aggregates would need, and a click that
+arrives later still reaches its pane. Each batch upserts the changed panes,
+then rebuilds, for every (device, minute) it touched, the twenty windows
+ending in that minute from the stored panes, judges them and writes the
+minute's alert document; a minute that stops firing is written with
+``fired = false`` so readers drop it.
 """
 
 from __future__ import annotations
@@ -18,26 +20,28 @@ from storefront.operators import logs as L
 from storefront.sources import sinks
 from storefront.streaming.runner import start
 
-LATE_DELAY = "7 hours"  # late rows land up to 6 hours behind; window state grows with this
-WINDOW_KEYS = ("mid", "window_start")
+LATE_DELAY = "7 hours"  # late rows land up to 6 hours behind; pane state grows with this
+PANE_KEYS = ("mid", "pane")
 ALERT_COLUMNS = ("_id", "mid", "uids", "item_ids", "events", "ts")
 ALERT_SCHEMA = (
     "_id string, mid string, uids array<string>, item_ids array<string>, events array<string>, "
     "ts bigint, fired boolean"
 )
+PANE_SCHEMA = (
+    "mid string, pane bigint, u array<string>, i array<string>, "
+    "a array<struct<received_at:timestamp,evid:string,recv_id:bigint>>, pane_day bigint"
+)
+PANES_PER_DAY = 86400 // AL.PANE_SECONDS
 
 
 def alert_paths(out_dir: str) -> dict[str, str]:
-    return {"windows": f"{out_dir}/windows", "alerts": f"{out_dir}/alerts"}
-
+    return {"panes": f"{out_dir}/panes", "alerts": f"{out_dir}/alerts"}
 
-def minute_of(end_col) -> F.Column:
-    return F.floor(F.unix_millis(end_col) / F.lit(60_000))
 
-
-def window_updates(app_log_stream: DataFrame, late_delay: str = LATE_DELAY) -> DataFrame:
-    actions = AL.action_rows(L.actions(L.decode_logs(app_log_stream)))
-    return AL.stream_window_activity(actions.withWatermark("received_at", late_delay))
+def pane_updates(app_log_stream: DataFrame, late_delay: str = LATE_DELAY) -> DataFrame:
+    """Streaming pane summaries; panes are tumbling event-time windows, so the watermark evicts them."""
+    actions = AL.action_rows(L.actions(L.decode_logs(app_log_stream))).withWatermark("received_at", late_delay)
+    return AL.pane_summaries(actions, event_time_panes=True)
 
 
 def start_coupon_alerts(
@@ -50,31 +54,35 @@ def start_coupon_alerts(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     paths = alert_paths(out_dir)
-    updates = window_updates(app_log_stream, late_delay)
+    updates = pane_updates(app_log_stream, late_delay)
+    per_minute = 60 // AL.PANE_SECONDS
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        # Only windows with enough coupon accounts can fire. Accounts and clicks
-        # only grow, so any other window reaches the sink again in the batch
-        # that lifts it over the threshold.
-        batch = (
-            batch.where(F.size("uids") >= min_accounts)
-            .withColumn("window_hour", F.floor(F.unix_seconds("window_end") / F.lit(3600)))
-            .withColumn("minute", minute_of(F.col("window_end")))
-            .persist()
-        )
-        sinks.write_partitioned_batch(batch, paths["windows"], batch_id, ["window_hour"])
-        lo, hi = batch.agg(F.min("window_hour"), F.max("window_hour")).first()
+        batch = batch.withColumn("pane_day", F.floor(F.col("pane") / F.lit(PANES_PER_DAY))).persist()
+        sinks.write_partitioned_batch(batch, paths["panes"], batch_id, ["pane_day"])
+        lo, hi = batch.agg(F.min("pane"), F.max("pane")).first()
         if lo is not None:
-            # Literal hour bounds prune the stored windows to the hours this batch touched.
-            stored = sinks.read_batches(spark, paths["windows"], batch.schema).where(
-                F.col("window_hour").between(F.lit(lo), F.lit(hi))
-            )
-            touched = batch.select("mid", "minute").distinct()
-            current = sinks.latest_rows(stored, list(WINDOW_KEYS)).join(touched, ["mid", "minute"], "left_semi")
-            fired = AL.coupon_alerts(current, min_accounts).withColumn("fired", F.lit(True))
-            keys = touched.select(
-                F.concat_ws("_", F.col("mid"), F.col("minute").cast("string")).alias("_id"), "mid"
+            # Minutes whose windows contain a changed pane, and the panes those windows need.
+            # A window starting at pane s ends at pane s + 10, so pane p reaches the
+            # window ends p + 1 .. p + 10.
+            touched = batch.select(
+                "mid", F.explode(F.sequence(F.col("pane") + F.lit(1), F.col("pane") + F.lit(AL.PANES))).alias("end_pane")
+            ).select("mid", F.floor(F.col("end_pane") / F.lit(per_minute)).alias("minute")).distinct()
+            first_pane = (lo // per_minute) * per_minute - AL.PANES
+            last_pane = ((hi + AL.PANES) // per_minute + 1) * per_minute
+            # Literal bounds prune the stored panes to the days this batch touched
+            # and let Parquet statistics skip row groups outside the pane range.
+            stored = (
+                sinks.read_batches(spark, paths["panes"], PANE_SCHEMA)
+                .where(F.col("pane_day").between(F.lit(first_pane // PANES_PER_DAY), F.lit(last_pane // PANES_PER_DAY)))
+                .where(F.col("pane").between(F.lit(first_pane), F.lit(last_pane)))
+                .join(touched.select("mid").distinct(), "mid", "left_semi")
             )
+            # Both reused twice below; kept for the batch.
+            current = sinks.latest_rows(stored, list(PANE_KEYS)).persist()
+            windows = AL.judged_from_panes(current, AL.minute_window_starts(touched), min_accounts)
+            fired = AL.coupon_alerts(windows, min_accounts).withColumn("fired", F.lit(True)).persist()
+            keys = touched.select(F.concat_ws("_", F.col("mid"), F.col("minute").cast("string")).alias("_id"), "mid")
             cleared = keys.join(fired.select("_id"), "_id", "left_anti").select(
                 "_id", "mid",
                 F.lit(None).cast("array<string>").alias("uids"),
@@ -84,6 +92,8 @@ def start_coupon_alerts(
                 F.lit(False).alias("fired"),
             )
             sinks.write_batch(fired.unionByName(cleared), paths["alerts"], batch_id)
+            fired.unpersist()
+            current.unpersist()
         batch.unpersist()
 
     return start(updates.writeStream.outputMode("update").foreachBatch(sink), checkpoint, trigger)

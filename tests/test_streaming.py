@@ -139,3 +139,51 @@ def test_sale_rows_stored_before_profiles_are_repaired(spark, small, scratch):
     ).select("order_detail_id", "w.user_gender", "w.user_age", "w.user_level")
     SS.apply_repair(spark, out, changed, 1_000_000)
     assert spark_rows(SS.read_sale_detail(spark, out)) == spark_rows(want)
+
+
+def test_alert_stream_equals_batch_around_minute_edges(spark, scratch):
+    import random
+
+    from tests.rows import app_logs, body
+
+    # Made-up coupon bursts on three devices around minute boundaries, split into three batches.
+    rnd = random.Random(5)
+    rows = []
+    for i in range(600):
+        minute = rnd.randrange(6)
+        sec = minute * 60 + rnd.choice([rnd.uniform(0, 60), rnd.uniform(48, 60), rnd.uniform(0, 12)])
+        evid = rnd.choice(["coupon"] * 6 + ["clickItem", "addCart"])
+        rows.append((i, sec, body(type="event", mid=f"m{rnd.randrange(3)}", uid=str(rnd.randrange(12)), evid=evid, itemid=rnd.randrange(4))))
+    rows.sort(key=lambda r: r[1])
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    pairs = []
+    for k in range(3):
+        tmp = os.path.join(scratch, f"p{k}")
+        app_logs(spark, rows[k * 200:(k + 1) * 200]).coalesce(1).write.parquet(tmp)
+        f = [p for p in os.listdir(tmp) if p.endswith(".parquet")][0]
+        pairs.append((os.path.join(tmp, f), os.path.join(src, f"app_logs-{k:03d}.parquet")))
+    land(pairs)
+    out = os.path.join(scratch, "alerts")
+    finish(SA.start_coupon_alerts(spark, stream_table(spark, src, "app_logs", 1), out, os.path.join(scratch, "ck")))
+    want = AL.coupon_alerts(AL.window_activity(AL.action_rows(L.actions(L.decode_logs(app_logs(spark, rows))))))
+    got = spark_rows(SA.read_alerts(spark, out))
+    assert got == spark_rows(want) and len(got) > 3
+
+
+def test_alert_stream_closes_window_ending_on_the_minute(spark, scratch):
+    from tests.rows import app_logs, body
+
+    # Three made-up coupon takers in the pane at 30-33 s: the last window holding
+    # them is [30 s, 60 s), whose end falls in the next minute.
+    rows = [(i, 31 + i * 0.7, body(type="event", mid="m", uid=f"u{i}", evid="coupon", itemid=i)) for i in range(3)]
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    tmp = os.path.join(scratch, "p0")
+    app_logs(spark, rows).coalesce(1).write.parquet(tmp)
+    f = [p for p in os.listdir(tmp) if p.endswith(".parquet")][0]
+    land([(os.path.join(tmp, f), os.path.join(src, "app_logs-000.parquet"))])
+    out = os.path.join(scratch, "alerts")
+    finish(SA.start_coupon_alerts(spark, stream_table(spark, src, "app_logs", 1), out, os.path.join(scratch, "ck")))
+    got = sorted(r.ts % 86_400_000 for r in SA.read_alerts(spark, out).collect())
+    assert got == [57_000, 60_000]
