@@ -78,23 +78,17 @@ def _window_starts(pane: Column) -> Column:
     return F.explode(F.sequence(pane - F.lit(PANES - 1), pane))
 
 
-def pane_summaries(actions: DataFrame, event_time_panes: bool = False) -> DataFrame:
+def pane_summaries(actions: DataFrame) -> DataFrame:
     """Per device and 3-second pane: coupon accounts, coupon items and the action set.
 
-    Columns: mid, pane (epoch pane number), u, i, a. With ``event_time_panes``
-    the grouping key is a tumbling ``window`` on received_at, which a
-    watermarked stream needs to drop finished panes from its state.
+    Columns: mid, pane (epoch pane number), u, i, a.
     """
     coupon = F.col("evid") == F.lit(COUPON)
-    aggs = [
+    return actions.groupBy("mid", _pane(F.col("received_at")).alias("pane")).agg(
         F.collect_set(F.when(coupon, F.col("uid"))).alias("u"),
         F.collect_set(F.when(coupon, F.col("itemid"))).alias("i"),
         F.collect_set(F.struct("received_at", "evid", "recv_id")).alias("a"),
-    ]
-    if not event_time_panes:
-        return actions.groupBy("mid", _pane(F.col("received_at")).alias("pane")).agg(*aggs)
-    grouped = actions.groupBy("mid", F.window("received_at", f"{PANE_SECONDS} seconds").alias("p")).agg(*aggs)
-    return grouped.select("mid", _pane(F.col("p.start")).alias("pane"), "u", "i", "a")
+    )
 
 
 def windows_from_panes(panes: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
@@ -128,29 +122,13 @@ def window_activity(actions: DataFrame) -> DataFrame:
     return windows_from_panes(pane_summaries(actions))
 
 
-def judged_from_panes(panes: DataFrame, wanted: DataFrame, min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
-    """Among the ``wanted`` windows (mid, start), those with enough coupon accounts, built from panes.
+def stream_window_activity(actions: DataFrame, length: str = WINDOW_LENGTH, slide: str = WINDOW_SLIDE) -> DataFrame:
+    """``window_activity`` as one streaming aggregation on ``window(received_at, 30 s, 3 s)``.
 
-    Candidates are found from the panes' account sets alone; the action sets
-    are merged only for them.
+    Streams cannot chain the pane and window aggregations in update mode, so
+    each action is placed in its ten windows directly; watermark the input first.
     """
-    accounts = (
-        panes.select("mid", _window_starts(F.col("pane")).alias("start"), F.explode("u").alias("uid"))
-        .join(wanted, ["mid", "start"], "left_semi")
-        .distinct()
-        .groupBy("mid", "start")
-        .count()
-        .where(F.col("count") >= min_accounts)
-        .select("mid", "start")
-    )
-    return windows_from_panes(panes, accounts)
-
-
-def minute_window_starts(keys: DataFrame) -> DataFrame:
-    """For (mid, minute) keys, the starts of the 20 windows whose end falls in that minute."""
-    per_minute = 60 // PANE_SECONDS
-    first = F.col("minute") * F.lit(per_minute) - F.lit(PANES)
-    return keys.select("mid", F.explode(F.sequence(first, first + F.lit(per_minute - 1))).alias("start"))
+    return _aggregate_windows(_windowed(actions, length, slide))
 
 
 def judged_windows(actions: DataFrame, min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
