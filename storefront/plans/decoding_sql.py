@@ -1,6 +1,6 @@
 """SQL fragments (DuckDB dialect) that decode the raw tables the way the operators do.
 
-They back the reference statements of the named queries: each statement is
+They back the cross-check statements of the named queries: each statement is
 an independent restatement of what a query returns, used by the tests.
 """
 
