@@ -139,17 +139,30 @@ def new_accounts_daily(logs: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_devices(launches: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct devices per day (relative std. error ``rsd``)."""
-    return launches.groupBy("log_date").agg(
-        F.approx_count_distinct("mid", rsd).cast("double").alias("approx_devices")
-    )
+# log2 of the sketch's register count: relative standard error about 1.04 / 2^(14/2) = 0.8%.
+SKETCH_LG_K = 14
+
+
+def distinct_estimate(col: str, lg_k: int = SKETCH_LG_K) -> Column:
+    """Mergeable HLL sketch estimate of distinct values.
+
+    Small sets are held as lists of hashed coupons, so counts of a few dozen
+    are exact barring a full-hash collision; large sets switch to registers.
+    Sketches of parts merge (``hll_union_agg``), so daily figures can roll up
+    from stored hourly sketches.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+
+
+def approx_daily_devices(launches: DataFrame) -> DataFrame:
+    """Estimated distinct devices per day, from a mergeable HLL sketch."""
+    return launches.groupBy("log_date").agg(distinct_estimate("mid").alias("approx_devices"))
 
 
-def approx_hourly_active_accounts(logs: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct accounts per UTC day and hour."""
+def approx_hourly_active_accounts(logs: DataFrame) -> DataFrame:
+    """Estimated distinct accounts per UTC day and hour, from a mergeable HLL sketch."""
     return with_account(logs).groupBy("log_date", "log_hour").agg(
-        F.approx_count_distinct("uid", rsd).cast("double").alias("approx_accounts")
+        distinct_estimate("uid").alias("approx_accounts")
     )
 
 
