@@ -233,6 +233,12 @@ def account_device_clusters(spark: SparkSession, logs: DataFrame, checkpoint_eve
         new = tagged.join(device_label, "mid").groupBy("uid").agg(
             F.min("device_label").alias("label"), F.min("label").alias("previous")
         )
+        # Pointer jumping: a label is an account of the same component, so an
+        # account may also take its label's own label, halving long chains.
+        hop = new.select(F.col("uid").alias("label"), F.col("label").alias("hop"))
+        new = new.join(hop, "label", "left").select(
+            "uid", F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label"), "previous"
+        )
         if rounds % checkpoint_every == 0:
             new = new.checkpoint()
         changed = new.where(F.col("label") < F.col("previous")).limit(1).count()
