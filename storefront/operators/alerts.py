@@ -215,9 +215,9 @@ def account_device_clusters(spark: SparkSession, logs: DataFrame, checkpoint_eve
 
     Works on the bipartite account-device edge list, so no account pairs are
     ever built. Labels start as each account's own id; every round a device
-    takes the smallest label of its accounts and an account the smallest label
-    of its devices. Labels only decrease, and the loop ends in the first round
-    that changes none; the final label is the smallest account id (text order)
+    takes the smallest label of its accounts, an account the smallest label of
+    its devices, and then the label of its label (pointer jumping). Labels only
+    decrease, and the loop ends in the first round that changes none; the final label is the smallest account id (text order)
     of the component. Each round's labels are checkpointed to the shared
     checkpoint folder, which keeps the plan short and survives lost executors.
     """
