@@ -8,11 +8,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storefront.llm.byte_bpe import round_trip
 from storefront.llm.html_text import extract_main_text
+from storefront.llm.language_id import fit, identify_languages
 from storefront.llm.packing import pack_documents
+from storefront.llm.ppm import score_texts
 from storefront.llm.token_counts import token_counts
 
 
@@ -24,6 +27,11 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def held_out(folds: int, id_col: str = "doc_id") -> Column:
+    """Whether a row is kept out of training: the same rows at every size. A null id trains."""
+    return F.coalesce(F.crc32(F.col(id_col).cast("string")) % folds == 2, F.lit(False))
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page."""
     return extract_main_text(table(spark, data_dir, "pages"))
@@ -42,3 +50,17 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     return round_trip(table(spark, data_dir, "documents"), tokenizer("byte_bpe_50k.json", tokenizer_dir))
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under word frequencies and under a byte-context trie."""
+    scored = score_texts(table(spark, data_dir, "documents"), ~held_out(7))
+    return scored.select("doc_id", held_out(7).alias("held_out"), *scored.columns[1:])
+
+
+def document_languages(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's language, learnt from three quarters of the labelled ones."""
+    documents = table(spark, data_dir, "documents")
+    model = fit(documents.where(~held_out(4)), tokenizer("piece_bpe_32k.model", tokenizer_dir))
+    found = identify_languages(documents, model)
+    return found.select("doc_id", held_out(4).alias("held_out"), "lang_pred", "score")
