@@ -65,13 +65,13 @@ class ByteBpe:
         plain = {i: bytes(map(codes.__getitem__, t)) for t, i in spec["model"]["vocab"].items() if i not in added}
         self.token_bytes = plain | added
         self.cuts = certain_cuts(pairs_in_tokens([*self.token_bytes.values()]))
-        self.first = FragmentIds(lambda s: tokenizer.encode(s, add_special_tokens=False).ids, limit=50_000)
-        self.after_space = FragmentIds(lambda s: tokenizer.encode(" " + s, add_special_tokens=False).ids)
+        self.first = FragmentIds(tokenizer, limit=20_000)
+        self.after_space = FragmentIds(tokenizer, prefix=" ")
 
     def encode(self, text: str) -> bytes:
         """Ids of the whole text as little-endian unsigned 32-bit integers."""
         first, *others = self.cuts.split(text)
-        return self.first[first] + b"".join(map(self.after_space.__getitem__, others))
+        return self.first[first] + self.after_space.join(others)
 
     def decode(self, ids: bytes) -> str:
         """Text of such ids; bytes that are no valid UTF-8 become replacement characters."""

@@ -135,10 +135,9 @@ def build_trees(
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = byte_bpe(content)
-        tail = bpe.encode(END)
 
-        def encode(role: str, text: str) -> tuple[bytes, bytes, bytes]:
-            return bpe.encode(TURN + escape(role) + TEXT), bpe.encode(escape(text)), tail
+        def encode(role: str, text: str) -> list[bytes]:
+            return [bpe.encode(part) for part in (TURN + escape(role) + TEXT, escape(text), END)]
 
         tree = Tree()
         path: list[tuple[tuple[str, str], int]] = []

@@ -6,11 +6,11 @@ each distinct fragment is encoded once and its ids are joined for every text.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from pathlib import Path
+from struct import pack
 
-import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
@@ -18,25 +18,36 @@ SLICE_ROWS = 500
 
 
 class FragmentIds(dict):
-    """Ids of a fragment as little-endian unsigned 32-bit bytes.
+    """Ids of each fragment after `prefix`, as little-endian unsigned 32-bit bytes.
 
-    Holds at most `limit` fragments of at most 64 characters; it starts again when full,
-    so memory stays bounded and results never depend on what is held.
+    Holds fragments of at most 64 characters: up to `limit` recent ones and as many older
+    ones. Memory stays bounded, and results never depend on what is held.
     """
 
-    def __init__(self, encode: Callable[[str], list[int]], limit: int = 300_000):
+    def __init__(self, tokenizer: Tokenizer, prefix: str = "", limit: int = 250_000):
         super().__init__()
-        self.encode = encode
-        self.limit = limit
+        self.tokenizer, self.prefix, self.limit = tokenizer, prefix, limit
+        self.older: dict[str, bytes] = {}
+
+    def encode(self, fragment: str) -> bytes:
+        ids = self.tokenizer.encode(self.prefix + fragment, add_special_tokens=False).ids
+        return pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, fragment: str) -> bytes:
-        ids = np.array(self.encode(fragment), "<u4").tobytes()
+        ids = self.older.get(fragment)
+        if ids is None:
+            ids = self.encode(fragment)
         if len(fragment) <= 64:
             if len(self) >= self.limit:
+                self.older = dict(self)
                 self.clear()
             self[fragment] = ids
         return ids
 
+    def join(self, fragments: list[str]) -> bytes:
+        """Ids of a text, given as its fragments."""
+        return b"".join(map(self.__getitem__, fragments))
+
 
 def tokenizer_file(path: str) -> bytes:
     """Content of a tokenizer file, read once where the job starts and sent to the tasks."""

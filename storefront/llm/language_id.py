@@ -38,7 +38,7 @@ class LanguageModel:
     longest: int
     index: dict[str, int] = field(default_factory=dict)
     scores: np.ndarray = field(default_factory=lambda: np.zeros((0, 0)))
-    limit: int = 300_000
+    limit: int = 600_000
 
     def forward(self, words: list[str]) -> np.ndarray:
         """Log probability of words of one length, by word and language."""
@@ -139,9 +139,7 @@ def language_model(counts, processor: sentencepiece.SentencePieceProcessor, smoo
     probabilities[1:-1] = (table[normal] + smoothing) / total
     probabilities[0] = smoothing / total.max() if languages else 0
     pieces = {processor.id_to_piece(i): n for n, i in enumerate(normal, 1)}
-    return LanguageModel(
-        languages, np.log(total / total.sum()), pieces, probabilities, max(map(len, pieces)), limit=300_000
-    )
+    return LanguageModel(languages, np.log(total / total.sum()), pieces, probabilities, max(map(len, pieces)))
 
 
 def identify_languages(

@@ -12,12 +12,14 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storefront.llm.byte_bpe import byte_characters
 from storefront.llm.fragments import FragmentIds, load_tokenizer, slices, tokenizer_file
 
 # Separators that Python's split() takes for white space and tokenizers don't.
@@ -73,20 +75,49 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.nd
     return bins, offsets
 
 
-@lru_cache(maxsize=2)
-def _word_ids(content: bytes) -> tuple[FragmentIds, bool]:
-    """Ids by word, and whether the tokenizer treats words apart and drops white space."""
-    tokenizer = load_tokenizer(content)
-    ids = FragmentIds(lambda s: tokenizer.encode(s, add_special_tokens=False).ids)
-    probe = " it's  a\n\tb,c 12　x "
-    return ids, b"".join(map(ids.__getitem__, probe.split())) == ids[probe] and not ids[" \n\t"]
+class WordIds(FragmentIds):
+    """Ids by word for tokenizers that lower-case texts, drop white space and split off punctuation.
+
+    Spellings of a word that differ in case, or in a full stop or comma at the end, share one
+    encoding, and a word of letters goes straight to the tokenizer's merges.
+    """
 
+    def __init__(self, content: bytes):
+        super().__init__(load_tokenizer(content))
+        self.merges = self.tokenizer.model
+        self.characters = {b: c for c, b in byte_characters().items()}
+        # Whether the tokenizer works that way is tried out; if not, texts are encoded whole.
+        whole = super().encode(" It's  a\n\tÉtÉ,ça 12, xylophones　y. ")
+        words = [*map(super().encode, ["it's", "a"]), self.letters("été"), super().encode(","), self.letters("ça")]
+        words += [*map(super().encode, ["12", ","]), self.letters("xylophones"), *map(super().encode, ["y", "."])]
+        self.by_word = whole == b"".join(words) and not super().encode(" \n\t")
+
+    def letters(self, word: str) -> bytes:
+        """Ids of a word of lower-case letters."""
+        found = self.merges.tokenize("".join(map(self.characters.__getitem__, word.encode())))
+        return pack(f"<{len(found)}I", *[token.id for token in found])
+
+    def encode(self, fragment: str) -> bytes:
+        # Up to this letter, lower-casing and normalization go letter by letter.
+        if not self.by_word or "<" in fragment or max(fragment) >= "\u0130":
+            return super().encode(fragment)
+        word, end = fragment.lower(), ""
+        if word[-1:] in (".", ",") and word[-2:-1].isalpha():
+            word, end = word[:-1], word[-1]
+        if word != fragment:
+            return self[word] + self[end] if end else self[word]
+        return self.letters(word) if word.isalpha() else super().encode(word)
+
+    def text(self, text: str) -> bytes:
+        """Ids of a whole text as little-endian unsigned 32-bit integers."""
+        if not self.by_word or any(c in text for c in CONTROLS):
+            return super().encode(text)
+        return self.join(text.split())
 
-def encode_words(text: str, ids: FragmentIds, apart: bool = True) -> bytes:
-    """Ids of a whole text as little-endian unsigned 32-bit integers."""
-    if not apart or any(c in text for c in CONTROLS):
-        return np.array(ids.encode(text), "<u4").tobytes()
-    return b"".join(map(ids.__getitem__, text.split()))
+
+@lru_cache(maxsize=2)
+def word_ids(content: bytes) -> WordIds:
+    return WordIds(content)
 
 
 def token_pieces(
@@ -97,11 +128,11 @@ def token_pieces(
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, apart = _word_ids(content)
+        known = word_ids(content)
         for part in slices(batches):
             rows = []
             for row_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                ids = encode_words(text or "", known, apart) + end
+                ids = known.text(text or "") + end
                 for piece, at in enumerate(range(0, len(ids), 4 * size)):
                     own = ids[at : at + 4 * size]
                     rows.append((row_id, piece, at // 4, len(own) // 4, zlib.crc32(own)))
@@ -138,7 +169,7 @@ def pack_documents(
     most = total["rows"] + (total["bytes"] or 0) // capacity.tokens
     groups = max(1, math.ceil(most / PIECES_PER_GROUP))
 
-    def pack(table: pa.Table) -> pa.Table:
+    def pack_group(table: pa.Table) -> pa.Table:
         lengths = table.column("length").to_numpy()
         # The order of rows from a shuffle isn't fixed; the content's order is.
         order = np.lexsort([table.column("ids_crc32").to_numpy(), table.column("piece").to_numpy(), lengths])
@@ -153,5 +184,5 @@ def pack_documents(
 
     pieces = token_pieces(texts, tokenizer_path, capacity.tokens, end_id, id_col, text_col)
     group = F.pmod(F.xxhash64("id", "piece", "ids_crc32"), F.lit(groups)).alias("group")
-    packed = pieces.select("*", group).groupBy("group").applyInArrow(pack, PACKED_SCHEMA)
+    packed = pieces.select("*", group).groupBy("group").applyInArrow(pack_group, PACKED_SCHEMA)
     return packed.withColumnRenamed("id", id_col)

@@ -191,8 +191,24 @@ def tally_texts(texts: DataFrame, order: int = CONTEXT_ORDER, text_col: str = "t
     return counted.groupBy("word", "context").agg(F.sum("n").alias("n"))
 
 
+def most_frequent(rows: DataFrame, count: str, limit: int) -> DataFrame:
+    """The rows with the highest counts, at most `limit` of them, equal counts together.
+
+    A histogram over ranges of counts finds the lowest range that fits, so nothing is sorted.
+    """
+    scale = F.floor(F.log2(count) * 16)
+    found = rows.groupBy(scale.alias("range")).count().orderBy(F.desc("range")).collect()
+    lowest, held = 1 << 20, 0
+    for row in found:
+        held += row["count"]
+        if held > limit:
+            break
+        lowest = row["range"]
+    return rows.where(scale >= lowest)
+
+
 def fit_trie(tallies: DataFrame, order: int = CONTEXT_ORDER, max_nodes: int = MAX_NODES) -> ContextTrie:
-    """The trie of the `max_nodes` most frequent contexts of up to `order` bytes.
+    """The trie of at most `max_nodes` most frequent contexts of up to `order` bytes.
 
     A rarer context is left out as a node, but its counts are part of every shorter one. Only
     these nodes reach the driver, with at most 256 symbols each.
@@ -211,7 +227,7 @@ def fit_trie(tallies: DataFrame, order: int = CONTEXT_ORDER, max_nodes: int = MA
         .agg(F.sum("n").alias("n"))
     )
     nodes = grams.groupBy("order", "node").agg(F.sum("n").alias("total"))
-    kept = nodes.orderBy(F.desc("total"), "order", "node").limit(max_nodes).select("order", "node")
+    kept = most_frequent(nodes, "total", max_nodes).select("order", "node")
     rows = grams.join(kept, ["order", "node"]).select("order", "node", "symbol", "n").toArrow()
     columns = [rows.column(c).to_numpy().astype(np.int64) for c in ("order", "node", "symbol", "n")]
     return build_trie(*columns, order)
@@ -242,7 +258,7 @@ def score_texts(
     totals = counts.agg(F.sum("count").alias("tokens"), F.count(F.lit(1)).alias("distinct")).first()
     tokens = totals["tokens"] or 0
     scale = float(np.log10(tokens + totals["distinct"] + 1))
-    head = counts.orderBy(F.desc("count"), "word").limit(frequent_words).toArrow()
+    head = most_frequent(counts, "count", frequent_words).toArrow()
     frequent = dict(zip(head.column("word").to_pylist(), np.log10(head.column("count").to_numpy() + 1.0) - scale))
     ends = counts.where(F.col("word") == F.lit(END)).first()
     frequent[END] = float(np.log10((ends["count"] if ends else 0) + 1) - scale)

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from storefront.llm.byte_bpe import round_trip
 from storefront.llm.html_text import extract_main_text
 from storefront.llm.language_id import fit, identify_languages
+from storefront.llm.line_frequency import judge_documents
 from storefront.llm.packing import pack_documents
+from storefront.llm.permutation_index import nearest_vectors
 from storefront.llm.ppm import score_texts
 from storefront.llm.token_counts import token_counts
 
@@ -64,3 +66,13 @@ def document_languages(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     model = fit(documents.where(~held_out(4)), tokenizer("piece_bpe_32k.model", tokenizer_dir))
     found = identify_languages(documents, model)
     return found.select("doc_id", held_out(4).alias("held_out"), "lang_pred", "score")
+
+
+def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every vector whose id is divisible by 20."""
+    return nearest_vectors(table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word and line figures of every document and whether it passes the quality rules."""
+    return judge_documents(table(spark, data_dir, "documents"))
