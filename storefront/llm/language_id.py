@@ -161,3 +161,15 @@ def identify_languages(
 
     rows = texts.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     return rows.mapInArrow(predict, "id long, lang_pred string, score double").withColumnRenamed("id", id_col)
+
+
+def with_known_language(texts: DataFrame, model: LanguageModel, min_score: float = 0.5, text_col: str = "text") -> DataFrame:
+    """The rows, with all their columns, whose language the model tells with at least `min_score`."""
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            found = shared.value.predict(part.column(part.schema.get_field_index(text_col)).to_pylist())
+            yield part.filter(pa.array([lang != UNKNOWN and score >= min_score for lang, score in found]))
+
+    return texts.mapInArrow(keep, texts.schema)

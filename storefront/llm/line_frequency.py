@@ -69,9 +69,39 @@ def judge_documents(
     `min_own_share` of its words outside common lines. A null text has no words, and a null host is a
     host of its own. Other columns are ignored.
     """
+    judged = _judge(documents, max_documents, max_line_words, min_own_share, id_col, text_col, host_col)
+    copy = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")
+    return judged.select("*", copy).drop("key", "copies", "copy").withColumnRenamed("id", id_col)
+
+
+def good_documents(
+    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source", **limits: float
+) -> DataFrame:
+    """The documents that `judge_documents` keeps, with all their columns and whole texts."""
+    limits = {"max_documents": 50, "max_line_words": 30, "min_own_share": 0.5} | limits
+    kept = _judge(documents, **limits, id_col=id_col, text_col=text_col, host_col=host_col).where("kept").select("key")
+    key = _row_key(id_col, text_col, host_col)
+    return documents.withColumn("_key", key).join(kept.withColumnRenamed("key", "_key"), "_key", "left_semi").drop("_key")
+
+
+def _row_key(id_col: str, text_col: str, host_col: str) -> Column:
+    """Equal for repeated rows alone, so that rows with one id but different texts stay apart."""
+    return F.xxhash64(F.col(id_col), F.col(host_col), F.coalesce(F.col(text_col), F.lit("")))
+
+
+def _judge(
+    documents: DataFrame,
+    max_documents: float,
+    max_line_words: float,
+    min_own_share: float,
+    id_col: str,
+    text_col: str,
+    host_col: str,
+) -> DataFrame:
+    """Figures and verdict once per distinct row, with its key and number of copies."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = documents.select(
-        F.xxhash64(F.col(id_col), F.col(host_col), text).alias("key"),
+        _row_key(id_col, text_col, host_col).alias("key"),
         F.col(id_col).cast("long").alias("id"),
         F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"),
         text.alias("text"),
@@ -102,16 +132,18 @@ def judge_documents(
         (F.size(own_lines) - F.size(F.array_distinct(own_lines))).cast("long").alias("n_dup_lines"),
         "n_repeat_words",
     )
-    copies = figures.groupBy(*figures.columns).agg(F.count(F.lit(1)).alias("copies"))
+    # Aggregated figures keep later filters from being pushed down, where they'd compute the windows anew.
+    highest = [F.max(c).alias(c) for c in figures.columns[1:]]
+    copies = figures.groupBy("key").agg(*highest, F.count(F.lit(1)).alias("copies"))
     judged = copies.join(removed, "key", "left").withColumn(
         "own_words", F.col("n_words") - F.coalesce(F.col("common_words") / F.col("copies"), F.lit(0)).cast("long")
     )
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return judged.select(
-        F.col("id").alias(id_col),
-        *figures.columns[2:],
+        "key",
+        *figures.columns[1:],
         "own_words",
         failed.alias("base_failed"),
         (~failed & (F.col("own_words") >= min_own_share * F.col("n_words"))).alias("kept"),
-        F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"),
-    ).drop("copy")
+        "copies",
+    )

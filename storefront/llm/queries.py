@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from storefront.llm.byte_bpe import round_trip
 from storefront.llm.html_text import extract_main_text
+from storefront.llm.jaccard_join import join_similar
 from storefront.llm.language_id import fit, identify_languages
 from storefront.llm.line_frequency import judge_documents
 from storefront.llm.packing import pack_documents
@@ -76,3 +77,8 @@ def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word and line figures of every document and whether it passes the quality rules."""
     return judge_documents(table(spark, data_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose five-word shingles agree to 75% or more."""
+    return join_similar(table(spark, data_dir, "documents"))
