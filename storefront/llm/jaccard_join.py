@@ -58,6 +58,7 @@ def shared_shingles(texts: DataFrame, width: int, buckets: int) -> DataFrame:
         for part in slices(batches, 2000):
             sets = {s.sum(dtype=np.uint64): s[: np.searchsorted(s, HALF)] for s in shingle_sets(part.column(2).to_pylist(), width)}
             marks = np.array([*sets], np.uint64)
+            chunk = _signed(marks.sum(keepdims=True, dtype=np.uint64))
             values = np.concatenate([*sets.values(), np.zeros(0, np.uint64)])
             owners = np.repeat(np.arange(len(marks)), [len(s) for s in sets.values()])
             order = np.argsort(values // np.uint64(step), kind="stable")
@@ -67,8 +68,8 @@ def shared_shingles(texts: DataFrame, width: int, buckets: int) -> DataFrame:
                 if len(own):
                     here, counts = np.unique(owners[own], return_counts=True)
                     packed = (marks[here], counts.astype(np.uint32), (values[own] & np.uint64(0xFFFFFFFF)).astype(np.uint32))
-                    columns = [pa.array([bucket]), *[pa.array([a.tobytes()], pa.binary()) for a in packed]]
-                    yield pa.RecordBatch.from_arrays(columns, names=["bucket", "marks", "counts", "shingles"])
+                    columns = [pa.array([bucket]), chunk, *[pa.array([a.tobytes()], pa.binary()) for a in packed]]
+                    yield pa.RecordBatch.from_arrays(columns, names=["bucket", "chunk", "marks", "counts", "shingles"])
 
     def meet(table: pa.Table) -> pa.Table:
         def joined(name: str, kind: type) -> np.ndarray:
@@ -85,11 +86,23 @@ def shared_shingles(texts: DataFrame, width: int, buckets: int) -> DataFrame:
         shared[order[1:][equal]] = 1
         shared[order[:-1][equal]] = 1
         total = np.add.reduceat(shared, np.concatenate([[0], np.cumsum(counts[:-1], dtype=np.int64)]))
-        return pa.table([_signed(marks[total > 0]), pa.array(total[total > 0])], names=["mark", "shared"])
-
-    dealt = texts.mapInArrow(deal, "bucket long, marks binary, counts binary, shingles binary")
-    met = dealt.groupBy("bucket").applyInArrow(meet, "mark long, shared long")
-    return met.groupBy("mark").agg(F.sum("shared").alias("shared"))
+        # One row goes back to each chunk of documents, however many sets it has.
+        chunks = np.repeat(np.arange(table.num_rows), [len(m) // 8 for m in table.column("marks").to_pylist()])[first]
+        starts = np.searchsorted(chunks, np.arange(table.num_rows + 1))
+        parts = [slice(a, b) for a, b in zip(starts, starts[1:])]
+        packed = [pa.array([a[part].tobytes() for part in parts], pa.binary()) for a in (marks, total.astype(np.uint32))]
+        return pa.table([table.column("chunk"), *packed], names=["chunk", "marks", "shared"])
+
+    def total(table: pa.Table) -> pa.Table:
+        marks = np.frombuffer(b"".join(table.column("marks").to_pylist()), np.uint64)
+        shared = np.frombuffer(b"".join(table.column("shared").to_pylist()), np.uint32)
+        own, place = np.unique(marks, return_inverse=True)
+        return pa.table([_signed(own), pa.array(np.bincount(place, shared, len(own)).astype(np.int64))], names=["mark", "shared"])
+
+    dealt = texts.mapInArrow(deal, "bucket long, chunk long, marks binary, counts binary, shingles binary")
+    met = dealt.groupBy("bucket").applyInArrow(meet, "chunk long, marks binary, shared binary")
+    counted = met.groupBy("chunk").applyInArrow(total, "mark long, shared long")
+    return counted.groupBy("mark").agg(F.sum("shared").alias("shared"))
 
 
 def full_sets(texts: DataFrame, width: int) -> DataFrame:
