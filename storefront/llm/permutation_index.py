@@ -77,7 +77,8 @@ def nearest_vectors(
 
     `is_query` is a condition on vec_id. Returns query_id, rank (from 1, ties to the smaller
     vec_id), vec_id and score; all other vectors where there are no more than `k`. Null and zero
-    vectors and those with null or non-finite parts take no part; repeated ids are separate rows.
+    vectors and those with null or non-finite parts take no part; rows with one id are separate
+    candidates and share one result as queries.
     All vectors must have one length. Other columns are ignored.
 
     `pivots` vectors are picked by a hash of their id and `depth` of them describe a vector. In
@@ -86,8 +87,8 @@ def nearest_vectors(
     """
     vectors = usable_vectors(rows, id_col, vector_col)
     found = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).select("vector").collect()
-    centres = np.array([row["vector"] for row in found])
-    centres = centres.reshape(len(found), -1) / np.linalg.norm(centres.reshape(len(found), -1), axis=1, keepdims=True)
+    centres = np.array([row["vector"] for row in found]).reshape(len(found), len(found[0]["vector"]) if found else 0)
+    centres /= np.linalg.norm(centres, axis=1, keepdims=True)
     total = vectors.agg(F.count(F.lit(1)).alias("all"), F.count_if(is_query).alias("queries")).first()
     parts = max(1, math.ceil(total["all"] / VECTORS_PER_BLOCK))
     sides = max(1, math.ceil(total["queries"] / QUERIES_PER_BLOCK))
