@@ -79,7 +79,7 @@ class ByteBpe:
         return b"".join(map(self.token_bytes.__getitem__, tokens)).decode("utf-8", "replace")
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def byte_bpe(content: bytes) -> ByteBpe:
     return ByteBpe(content)
 

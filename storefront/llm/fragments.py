@@ -24,7 +24,7 @@ class FragmentIds(dict):
     ones. Memory stays bounded, and results never depend on what is held.
     """
 
-    def __init__(self, tokenizer: Tokenizer, prefix: str = "", limit: int = 250_000):
+    def __init__(self, tokenizer: Tokenizer, prefix: str = "", limit: int = 180_000):
         super().__init__()
         self.tokenizer, self.prefix, self.limit = tokenizer, prefix, limit
         self.older: dict[str, bytes] = {}
@@ -54,7 +54,7 @@ def tokenizer_file(path: str) -> bytes:
     return Path(path).read_bytes()
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def load_tokenizer(content: bytes) -> Tokenizer:
     """The tokenizer of a .json file without truncation or padding."""
     tokenizer = Tokenizer.from_buffer(content)

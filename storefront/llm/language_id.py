@@ -27,7 +27,11 @@ BLOCK = 32
 _LETTER = re.compile(r"[^\W\d_]")
 
 
-@dataclass
+# The one model whose word scores this process holds.
+_holding: list[LanguageModel] = []
+
+
+@dataclass(eq=False)
 class LanguageModel:
     """Piece probabilities by language; row 0 is the probability of any single other character."""
 
@@ -38,7 +42,10 @@ class LanguageModel:
     longest: int
     index: dict[str, int] = field(default_factory=dict)
     scores: np.ndarray = field(default_factory=lambda: np.zeros((0, 0)))
-    limit: int = 600_000
+    limit: int = 400_000
+
+    def forget(self) -> None:
+        self.index, self.scores = {}, np.zeros((0, len(self.languages)))
 
     def forward(self, words: list[str]) -> np.ndarray:
         """Log probability of words of one length, by word and language."""
@@ -55,9 +62,14 @@ class LanguageModel:
 
     def learn_words(self, words: set[str]) -> None:
         """Scores words that aren't held yet; starts again when too many are."""
+        if self not in _holding:
+            for other in _holding:
+                other.forget()
+            _holding[:] = [self]
         new = [w for w in words if w not in self.index]
         if not self.index or len(self.index) + len(new) > self.limit:
-            self.index, self.scores, new = {}, np.zeros((0, len(self.languages))), [*words]
+            self.forget()
+            new = [*words]
         blocks: dict[int, list[tuple[int, str]]] = {}
         for number, word in enumerate(new):
             marked = SPACE + word

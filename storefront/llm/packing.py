@@ -115,7 +115,7 @@ class WordIds(FragmentIds):
         return self.join(text.split())
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def word_ids(content: bytes) -> WordIds:
     return WordIds(content)
 

@@ -72,7 +72,7 @@ def splits_at_spaces(processor: sentencepiece.SentencePieceProcessor) -> bool:
     )
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _counter(model: bytes) -> tuple[WordCounts, bool]:
     processor = sentencepiece.SentencePieceProcessor(model_proto=model)
     return WordCounts(processor), splits_at_spaces(processor)
