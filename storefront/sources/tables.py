@@ -39,12 +39,15 @@ def stream_table(
 ) -> DataFrame:
     """Stream the files of one table.
 
-    ``data_dir`` may hold the table as one file (``<name>.parquet``) or as a
-    folder ``<name>/`` of part files that keep arriving.
+    ``data_dir`` may hold the table as files (``<name>*.parquet``) or as a folder
+    ``<name>.parquet`` of part files that keep arriving.
     """
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    if path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).isDirectory(path):
+        return reader.parquet(table_path(data_dir, name))
     return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(data_dir)
 
 

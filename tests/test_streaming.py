@@ -187,3 +187,22 @@ def test_alert_stream_closes_window_ending_on_the_minute(spark, scratch):
     finish(SA.start_coupon_alerts(spark, stream_table(spark, src, "app_logs", 1), out, os.path.join(scratch, "ck")))
     got = sorted(r.ts % 86_400_000 for r in SA.read_alerts(spark, out).collect())
     assert got == [57_000, 60_000]
+
+
+def test_tables_stored_as_folders_stream_like_files(spark, sf001, scratch):
+    from storefront.sources.tables import read_table, stream_table
+
+    read_table(spark, sf001, "order_feed").repartition(3).write.parquet(f"{scratch}/order_feed.parquet")
+    counts = []
+    for folder in (sf001, scratch):
+        rows = []
+        query = (
+            stream_table(spark, folder, "order_feed")
+            .writeStream.trigger(availableNow=True)
+            .option("checkpointLocation", f"{scratch}/checkpoint-{len(counts)}")
+            .foreachBatch(lambda batch, _: rows.append(batch.count()))
+            .start()
+        )
+        query.awaitTermination()
+        counts.append(sum(rows))
+    assert counts[0] == counts[1] > 0
