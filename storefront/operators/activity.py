@@ -74,8 +74,7 @@ def hours_frame(spark: SparkSession) -> DataFrame:
 def fill_hours(spark: SparkSession, series: DataFrame, hour_col: str, value_cols: list[str]) -> DataFrame:
     """Expand a sparse hourly series to 24 rows; missing values become 0."""
     hours = hours_frame(spark).withColumnRenamed("log_hour", hour_col)
-    # The hour frame has exactly 24 rows, so broadcasting it is always safe.
-    joined = F.broadcast(hours).join(series, hour_col, "left")
+    joined = hours.join(series, hour_col, "left")
     return joined.select(hour_col, *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in value_cols])
 
 

@@ -110,11 +110,18 @@ def route(type_col: Column) -> Column:
 
 
 def stamp(body: Column, ts_millis: Column) -> Column:
-    """The JSON object with ``ts`` set to the receive time; every other field is kept as is."""
-    fields = F.from_json(body, "map<string,variant>")
-    kept = F.map_filter(fields, lambda k, v: k != F.lit("ts"))
-    ts_value = F.parse_json(ts_millis.cast("string"))
-    return F.to_json(F.map_concat(kept, F.create_map(F.lit("ts"), ts_value)))
+    """The JSON object with ``ts`` set to the receive time; every other field is kept as is.
+
+    Of a field that the object repeats, the last value counts.
+    """
+    fields = F.map_entries(F.from_json(body, "map<string,variant>"))
+    kept = F.filter(
+        fields,
+        lambda x, i: (x["key"] != F.lit("ts"))
+        & ~F.exists(F.slice(fields, i + 2, F.size(fields)), lambda y: y["key"] == x["key"]),
+    )
+    ts_entry = F.struct(F.lit("ts").alias("key"), F.parse_json(ts_millis.cast("string")).alias("value"))
+    return F.to_json(F.map_from_entries(F.concat(kept, F.array(ts_entry))))
 
 
 def stamp_and_route(decoded: DataFrame) -> DataFrame:

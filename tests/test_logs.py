@@ -67,3 +67,14 @@ def test_route_counts_sum_to_receipts(spark):
     ])
     rows = {r.route: (r.logs, r.devices) for r in L.log_route_counts(logs).collect()}
     assert rows == {"startup": (1, 1), "event": (2, 2), "quarantine": (1, 0)}
+
+
+def test_stamp_keeps_the_last_value_of_a_repeated_field(spark):
+    from pyspark.sql import functions as F
+
+    from storefront.operators.logs import stamp
+
+    # Made-up log body that repeats two fields.
+    rows = spark.createDataFrame([('{"mid":"a","ts":1,"os":"x","mid":"b","ts":2}', 7)], "body string, at long")
+    value = rows.select(stamp(F.col("body"), F.col("at")).alias("v")).first()["v"]
+    assert json.loads(value) == {"mid": "b", "os": "x", "ts": 7}
