@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storefront.llm.fragments import slices
+from storefront.llm.key_joins import join_keys
 from storefront.llm.shingles import shingle_sets
 from storefront.operators.graph import connected_components
 
@@ -224,7 +225,7 @@ def _group(texts: DataFrame, percent: int, width: int) -> DataFrame:
     shared = shared_shingles(texts, width, buckets)
     lone = F.col("low") - F.coalesce("shared", F.lit(0))
     able = by_set.join(shared, "mark", "left").where(100 * lone <= (100 - percent) * F.col("n"))
-    chosen = texts.join(able.select(F.col("choice.key").alias("key")), "key", "left_semi")
+    chosen = join_keys(texts, able.select(F.col("choice.key").alias("key")).checkpoint(), "key")
     sets = full_sets(chosen, width).dropDuplicates(["mark"]).checkpoint()
     groups = similar_sets(sets, percent).withColumnRenamed("node", "mark")
     named = by_set.join(groups, "mark", "left").select(
@@ -268,5 +269,10 @@ def one_of_each(
     """
     key = F.xxhash64(id_col, text_col)
     texts = documents.select(key.alias("key"), F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    kept = _group(texts, percent, width).where("key = chosen").select(F.col("key").alias("_key")).distinct()
-    return documents.withColumn("_key", key).join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
+    chosen = _group(texts, percent, width).where("key = chosen")
+    kept = chosen.groupBy(F.col("key").alias("_key")).agg(F.count(F.lit(1)).alias("_copies")).checkpoint()
+    found = join_keys(documents.withColumn("_key", key), kept, "_key", "inner")
+    result = found.where("_copies = 1")
+    if not kept.where("_copies > 1").isEmpty():
+        result = result.unionByName(found.where("_copies > 1").dropDuplicates(["_key"]))
+    return result.drop("_key", "_copies")

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storefront.llm.key_joins import join_keys
+
 WHITE = " \t\n\x0b\f\r"
 SPACES = "[ \\x09-\\x0D]+"
 
@@ -79,9 +81,9 @@ def good_documents(
 ) -> DataFrame:
     """The documents that `judge_documents` keeps, with all their columns and whole texts."""
     limits = {"max_documents": 50, "max_line_words": 30, "min_own_share": 0.5} | limits
-    kept = _judge(documents, **limits, id_col=id_col, text_col=text_col, host_col=host_col).where("kept").select("key")
-    key = _row_key(id_col, text_col, host_col)
-    return documents.withColumn("_key", key).join(kept.withColumnRenamed("key", "_key"), "_key", "left_semi").drop("_key")
+    kept = _judge(documents, **limits, id_col=id_col, text_col=text_col, host_col=host_col).where("kept")
+    rows = documents.withColumn("_key", _row_key(id_col, text_col, host_col))
+    return join_keys(rows, kept.select(F.col("key").alias("_key")).checkpoint(), "_key").drop("_key")
 
 
 def _row_key(id_col: str, text_col: str, host_col: str) -> Column:
