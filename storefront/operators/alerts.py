@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-WINDOW_LENGTH = "30 seconds"
-WINDOW_SLIDE = "3 seconds"
 MIN_ACCOUNTS = 3
 COUPON = "coupon"
 CLICK = "clickItem"
@@ -54,12 +52,6 @@ def _aggregate_windows(windowed: DataFrame) -> DataFrame:
     return _window_columns(grouped)
 
 
-def _windowed(actions: DataFrame, length: str, slide: str) -> DataFrame:
-    return actions.select(
-        "mid", F.window("received_at", length, slide).alias("w"), "received_at", "recv_id", "uid", "evid", "itemid"
-    )
-
-
 def _pane(received_at) -> Column:
     return F.floor(F.unix_micros(received_at) / F.lit(PANE_SECONDS * 1_000_000))
 
@@ -73,6 +65,21 @@ def _pane_window(start: Column) -> Column:
     )
 
 
+def window_ends(received_at: Column) -> tuple[Column, Column]:
+    """The first and the last end of the windows that hold an action."""
+    pane = _pane(received_at)
+    return _pane_window(pane - F.lit(PANES - 1))["end"], _pane_window(pane)["end"]
+
+
+def minute_of(window_end: Column) -> Column:
+    """The epoch minute an alert is filed under."""
+    return F.floor(F.unix_millis(window_end) / F.lit(60_000))
+
+
+def alert_id(mid: Column, minute: Column) -> Column:
+    return F.concat_ws("_", mid, minute.cast("string"))
+
+
 def _window_starts(pane: Column) -> Column:
     """The starts (as pane numbers) of the windows that hold pane ``pane``."""
     return F.explode(F.sequence(pane - F.lit(PANES - 1), pane))
@@ -122,15 +129,6 @@ def window_activity(actions: DataFrame) -> DataFrame:
     return windows_from_panes(pane_summaries(actions))
 
 
-def stream_window_activity(actions: DataFrame, length: str = WINDOW_LENGTH, slide: str = WINDOW_SLIDE) -> DataFrame:
-    """``window_activity`` as one streaming aggregation on ``window(received_at, 30 s, 3 s)``.
-
-    Streams cannot chain the pane and window aggregations in update mode, so
-    each action is placed in its ten windows directly; watermark the input first.
-    """
-    return _aggregate_windows(_windowed(actions, length, slide))
-
-
 def judged_windows(actions: DataFrame, min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
     """``window_activity`` restricted to windows with at least ``min_accounts`` coupon accounts.
 
@@ -190,13 +188,12 @@ def throttle_alerts(windows: DataFrame) -> DataFrame:
     ``_id`` is ``<mid>_<minute>`` with minute = end epoch ms div 60000; ``ts`` is
     the window end in epoch ms.
     """
-    end_ms = F.unix_millis("window_end")
-    keyed = windows.withColumn("minute", F.floor(end_ms / F.lit(60_000)))
+    keyed = windows.withColumn("minute", minute_of(F.col("window_end")))
     best = keyed.groupBy("mid", "minute").agg(
         F.max(F.struct("window_end", "uids", "item_ids", "events")).alias("_a")
     )
     return best.select(
-        F.concat_ws("_", F.col("mid"), F.col("minute").cast("string")).alias("_id"),
+        alert_id(F.col("mid"), F.col("minute")).alias("_id"),
         "mid",
         F.col("_a.uids").alias("uids"),
         F.col("_a.item_ids").alias("item_ids"),

@@ -17,6 +17,7 @@ from storefront.schemas import LINE_FIELDS, ORDER_FIELDS
 
 MATCH_SECONDS = 300
 ORDER_PAYLOAD = ("user_id", "province_id", "order_status", "create_time")
+LINE_PAYLOAD = ("order_id", "sku_id", "sku_name", "order_price", "sku_num")
 
 
 def gap_ms(later: Column, earlier: Column) -> Column:
@@ -29,13 +30,18 @@ def within(line_arrival: Column, order_arrival: Column, seconds: int = MATCH_SEC
     return F.abs(F.unix_micros(line_arrival) - F.unix_micros(order_arrival)) <= F.lit(seconds * 1_000_000)
 
 
+def order_messages(order_feed: DataFrame, payload=ORDER_PAYLOAD) -> DataFrame:
+    """Every order message for matching: object values with an id, re-sent copies included."""
+    d = decode_feed(order_feed, ORDER_FIELDS).where(F.col("is_object") & F.col("id").isNotNull())
+    return d.select("msg_offset", "arrived_at", "id", *payload)
+
+
 def order_heads(order_feed: DataFrame, payload=ORDER_PAYLOAD) -> DataFrame:
-    """Orders for matching: object values with an id, one per id (earliest message).
+    """Orders for matching, one per id (earliest message).
 
     Columns: order_id, order_arrival, order_offset and the ``payload`` text fields.
     """
-    d = decode_feed(order_feed, ORDER_FIELDS).where(F.col("is_object") & F.col("id").isNotNull())
-    e = earliest_per_id(d, list(payload))
+    e = earliest_per_id(order_messages(order_feed, payload), list(payload))
     return e.select(
         F.col("id").alias("order_id"),
         F.col("arrived_at").alias("order_arrival"),
@@ -44,12 +50,12 @@ def order_heads(order_feed: DataFrame, payload=ORDER_PAYLOAD) -> DataFrame:
     )
 
 
-def order_lines(line_feed: DataFrame, need_order: bool = False) -> DataFrame:
-    """Typed order lines: one per id (earliest message); price and quantity from trimmed text."""
+def line_messages(line_feed: DataFrame, need_order: bool = False) -> DataFrame:
+    """Every typed line message, re-sent copies included; price and quantity from trimmed text."""
     d = decode_feed(line_feed, LINE_FIELDS).where(F.col("is_object") & F.col("id").isNotNull())
     if need_order:
         d = d.where(F.col("order_id").isNotNull())
-    typed = d.select(
+    return d.select(
         "msg_offset",
         "arrived_at",
         "id",
@@ -59,11 +65,12 @@ def order_lines(line_feed: DataFrame, need_order: bool = False) -> DataFrame:
         decimal_text(F.col("order_price")).alias("order_price"),
         int_text(F.col("sku_num")).alias("sku_num"),
     )
-    e = earliest_per_id(typed, ["order_id", "sku_id", "sku_name", "order_price", "sku_num"])
-    return e.select(
-        "id", "order_id", "sku_id", "sku_name", "order_price", "sku_num",
-        F.col("arrived_at").alias("arrival_time"),
-    )
+
+
+def order_lines(line_feed: DataFrame, need_order: bool = False) -> DataFrame:
+    """Typed order lines, one per id (earliest message)."""
+    e = earliest_per_id(line_messages(line_feed, need_order), list(LINE_PAYLOAD))
+    return e.select("id", *LINE_PAYLOAD, F.col("arrived_at").alias("arrival_time"))
 
 
 def line_side(lines: DataFrame) -> DataFrame:
@@ -119,9 +126,8 @@ def order_line_reconciliation(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return j.select("order_id", "order_detail_id", status.alias("status"), "order_arrival", "line_arrival")
 
 
-def timed_reconciliation(orders: DataFrame, lines: DataFrame, seconds: int = MATCH_SECONDS) -> DataFrame:
-    """Lines matched within ``seconds``, lines with no such order, orders with no such line."""
-    pairs = matched_lines(orders, lines, seconds)
+def timed_reconciliation(pairs: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """The matched ``pairs``, plus the lines and orders that are in none of them."""
     matched = pairs.select(
         "order_id", "order_detail_id", F.lit("matched").alias("status"), "order_arrival", "line_arrival"
     )

@@ -56,12 +56,31 @@ def with_batch_column(schema: StructType | str) -> StructType:
 def read_batches(spark: SparkSession, table: str, schema: StructType | str | None = None) -> DataFrame:
     """Every stored row of a keyed table folder, with its batch id.
 
-    With ``schema`` (row columns, partition columns included) a table whose
-    batches stored no rows reads as empty instead of failing schema inference.
+    With ``schema`` (row columns, partition columns included) a table that holds
+    no rows, or that no batch has written yet, reads as empty.
     """
     if schema is None:
         return spark.read.parquet(table)
-    return spark.read.schema(with_batch_column(schema)).parquet(table)
+    schema = with_batch_column(schema)
+    if not stored(spark, table):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(table)
+
+
+def stored(spark: SparkSession, path: str) -> bool:
+    """True once something has been written under ``path``, in whatever store it lies."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(folder)
+
+
+def touched(rows: DataFrame, column: str) -> Column:
+    """Condition that limits a stored table to the partition values of ``column`` in ``rows``.
+
+    The values become literals, so folders are pruned before any file is read. Use it
+    for days and hours, whose number is bounded by the time span of the input.
+    """
+    values = [r[0] for r in rows.select(column).distinct().collect()]
+    return F.col(column).isin(values)
 
 
 def read_upserted(
@@ -77,11 +96,6 @@ def read_upserted(
     return latest_rows(df, keys, [F.col(c) for c in order], earliest)
 
 
-def upsert_batch(df: DataFrame, table: str, keys: Sequence[str], batch_id: int) -> None:
-    """foreachBatch body: keep one row per key of the batch and write it as batch ``batch_id``."""
-    write_batch(df.dropDuplicates(list(keys)), table, batch_id)
-
-
 def compact(spark: SparkSession, table: str, keys: Sequence[str], target: str) -> None:
     """Fold a keyed table folder into a new folder holding one batch of current rows."""
     write_batch(read_upserted(spark, table, keys), target, 0)
@@ -107,8 +121,9 @@ def write_partitioned_batch(
     """
     (
         df.withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("bigint"))
-        # One writer per partition value, so a batch adds one file per folder.
-        .repartition(*[F.col(c) for c in partition_by])
+        # Small partition values are gathered into one file each; adaptive execution
+        # deals a large one to several write tasks.
+        .hint("rebalance", *[F.col(c) for c in partition_by])
         .write.mode("overwrite")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .option("partitionOverwriteMode", "dynamic")
@@ -137,7 +152,3 @@ def publish_to_broker(df: DataFrame, bootstrap_servers: str, topic_column: str =
         .save()
     )
 
-
-def preview(stream: DataFrame, rows: int = 100):
-    """Print the first rows of every micro-batch to the console."""
-    return stream.writeStream.format("console").option("numRows", rows).option("truncate", False)

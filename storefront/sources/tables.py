@@ -51,16 +51,6 @@ def stream_table(
     return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(data_dir)
 
 
-def stream_folder(
-    spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Stream every Parquet file that lands in a folder."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
-
-
 def read_topics(spark: SparkSession, bootstrap_servers: str, topics: list[str]) -> DataFrame:
     """Subscribe to broker topics; yields (topic, value, timestamp) rows.
 

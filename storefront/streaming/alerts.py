@@ -1,15 +1,15 @@
 """The coupon-alert job on the app-log stream.
 
-Window aggregates run in update mode, so a window's state is stored as soon
-as it changes and a click that arrives later can still cancel an alert. Each
-batch upserts the changed windows that hold enough coupon accounts, then re-derives the alert documents of the
-(device, minute) keys it touched from the stored windows; a key that stops
-firing is written with ``fired = false`` so readers drop it.
+The job holds no streaming state. Each batch stores its actions by hour, then
+judges again the (device, minute) keys that its actions can change, from all
+stored actions of those devices around those minutes. A late action therefore
+counts in its windows however late it lands, and a late click cancels an alert:
+a key that no longer fires is written with ``fired = false`` and readers drop it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,26 +18,31 @@ from storefront.operators import logs as L
 from storefront.sources import sinks
 from storefront.streaming.runner import start
 
-LATE_DELAY = "7 hours"  # late rows land up to 6 hours behind; window state grows with this
-WINDOW_KEYS = ("mid", "window_start")
+ACTION_SCHEMA = (
+    "recv_id bigint, received_at timestamp, mid string, uid string, evid string, itemid string, hour bigint"
+)
 ALERT_COLUMNS = ("_id", "mid", "uids", "item_ids", "events", "ts")
 ALERT_SCHEMA = (
     "_id string, mid string, uids array<string>, item_ids array<string>, events array<string>, "
     "ts bigint, fired boolean"
 )
+# All windows that end in the minutes an action can change hold only actions this near to it.
+REACH_SECONDS = 90
 
 
 def alert_paths(out_dir: str) -> dict[str, str]:
-    return {"windows": f"{out_dir}/windows", "alerts": f"{out_dir}/alerts"}
+    return {"actions": f"{out_dir}/actions", "alerts": f"{out_dir}/alerts"}
 
 
-def minute_of(end_col) -> F.Column:
-    return F.floor(F.unix_millis(end_col) / F.lit(60_000))
+def _hour(seconds: Column) -> Column:
+    return F.floor(seconds / F.lit(3600))
 
 
-def window_updates(app_log_stream: DataFrame, late_delay: str = LATE_DELAY) -> DataFrame:
-    actions = AL.action_rows(L.actions(L.decode_logs(app_log_stream)))
-    return AL.stream_window_activity(actions.withWatermark("received_at", late_delay))
+def touched_minutes(actions: DataFrame) -> DataFrame:
+    """The (mid, minute) alert keys whose windows hold one of the actions."""
+    first, last = AL.window_ends(F.col("received_at"))
+    ends = F.array(AL.minute_of(first), AL.minute_of(last))
+    return actions.select("mid", F.explode(F.array_distinct(ends)).alias("minute")).distinct()
 
 
 def start_coupon_alerts(
@@ -45,48 +50,36 @@ def start_coupon_alerts(
     app_log_stream: DataFrame,
     out_dir: str,
     checkpoint: str,
-    late_delay: str = LATE_DELAY,
     min_accounts: int = AL.MIN_ACCOUNTS,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     paths = alert_paths(out_dir)
-    updates = window_updates(app_log_stream, late_delay)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        # Only windows with enough coupon accounts can fire. Accounts and clicks
-        # only grow, so any other window reaches the sink again in the batch
-        # that lifts it over the threshold.
-        batch = (
-            batch.where(F.size("uids") >= min_accounts)
-            .withColumn("window_hour", F.floor(F.unix_seconds("window_end") / F.lit(3600)))
-            .withColumn("minute", minute_of(F.col("window_end")))
+        seconds = F.unix_seconds("received_at")
+        actions = AL.action_rows(L.actions(L.decode_logs(batch))).withColumn("hour", _hour(seconds))
+        sinks.write_partitioned_batch(actions, paths["actions"], batch_id, ["hour"])
+
+        stored = sinks.read_batches(spark, paths["actions"], ACTION_SCHEMA)
+        new = stored.where(F.col(sinks.BATCH_COLUMN) == batch_id)
+        around = new.select(
+            F.explode(F.array(_hour(seconds - REACH_SECONDS), _hour(seconds + REACH_SECONDS))).alias("hour")
+        )
+        near = stored.where(sinks.touched(around, "hour")).join(new.select("mid").distinct(), "mid", "left_semi")
+        # Accounts in a window only grow, so a key that fired before still has a judged window.
+        judged = (
+            AL.judged_windows(near, min_accounts)
+            .withColumn("minute", AL.minute_of(F.col("window_end")))
+            .join(touched_minutes(new), ["mid", "minute"], "left_semi")
             .persist()
         )
-        sinks.write_partitioned_batch(batch, paths["windows"], batch_id, ["window_hour"])
-        lo, hi = batch.agg(F.min("window_hour"), F.max("window_hour")).first()
-        if lo is not None:
-            # Literal hour bounds prune the stored windows to the hours this batch touched.
-            stored = sinks.read_batches(spark, paths["windows"], batch.schema).where(
-                F.col("window_hour").between(F.lit(lo), F.lit(hi))
-            )
-            touched = batch.select("mid", "minute").distinct()
-            current = sinks.latest_rows(stored, list(WINDOW_KEYS)).join(touched, ["mid", "minute"], "left_semi")
-            fired = AL.coupon_alerts(current, min_accounts).withColumn("fired", F.lit(True))
-            keys = touched.select(
-                F.concat_ws("_", F.col("mid"), F.col("minute").cast("string")).alias("_id"), "mid"
-            )
-            cleared = keys.join(fired.select("_id"), "_id", "left_anti").select(
-                "_id", "mid",
-                F.lit(None).cast("array<string>").alias("uids"),
-                F.lit(None).cast("array<string>").alias("item_ids"),
-                F.lit(None).cast("array<string>").alias("events"),
-                F.lit(None).cast("bigint").alias("ts"),
-                F.lit(False).alias("fired"),
-            )
-            sinks.write_batch(fired.unionByName(cleared), paths["alerts"], batch_id)
-        batch.unpersist()
-
-    return start(updates.writeStream.outputMode("update").foreachBatch(sink), checkpoint, trigger)
+        fired = AL.coupon_alerts(judged, min_accounts).withColumn("fired", F.lit(True))
+        keys = judged.select(AL.alert_id(F.col("mid"), F.col("minute")).alias("_id"), "mid").distinct()
+        cleared = keys.join(fired.select("_id"), "_id", "left_anti").withColumn("fired", F.lit(False))
+        sinks.write_batch(fired.unionByName(cleared, allowMissingColumns=True), paths["alerts"], batch_id)
+        judged.unpersist()
+
+    return start(app_log_stream.writeStream.foreachBatch(sink), checkpoint, trigger)
 
 
 def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:

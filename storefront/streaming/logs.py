@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from storefront.functions.time import parse_day, utc_date
+from storefront.functions.time import parse_day
 from storefront.operators import activity as A
 from storefront.operators import logs as L
 from storefront.schemas import DAU_COLUMNS
@@ -20,8 +22,8 @@ DAU_SCHEMA = (
     "mid string, uid string, appid string, area string, os string, ch string, vs string, "
     "ts bigint, log_hour string, recv_id bigint, log_date date"
 )
-LATE_DELAY = "1 day"
-BACKFILL_BATCH = -1  # rebuilt rows rank below any later stream batch
+BACKFILL_BATCH = -1  # never the id of a stream batch
+LOG = logging.getLogger(__name__)
 ARCHIVE_SCHEMA = "recv_id bigint, received_at timestamp, topic string, ts bigint, value string"
 
 
@@ -60,7 +62,8 @@ def start_log_collection(
             batch_id,
         )
         sinks.publish(stamped.select("recv_id", "topic", "dt", "ts", "value"), paths["topics"], batch_id)
-        rejects = decoded.withColumn("reason", L.reject_reason()).where(F.col("reason").isNotNull())
+        # A log without a device is still an object and goes to its topic.
+        rejects = decoded.where(~F.col("is_object")).withColumn("reason", L.reject_reason())
         sinks.write_batch(
             rejects.select("recv_id", "received_at", "reason", "body"), paths["quarantine"], batch_id
         )
@@ -97,46 +100,39 @@ def read_archive(spark: SparkSession, archive: str, first: dt.date, last: dt.dat
 
 # ---- daily active devices -------------------------------------------------
 
-def first_launch_updates(app_log_stream: DataFrame, late_delay: str = LATE_DELAY) -> DataFrame:
-    """Streaming per-(day, device) earliest launch, emitted whenever it changes.
-
-    Days are UTC-aligned event-time windows on received_at, so state of a day
-    is dropped once the watermark passes it; launches later than
-    ``late_delay`` are dropped too. Per-batch input counts are reported under
-    the observed metric ``dau_input``.
-    """
-    launches = L.launches(L.decode_logs(app_log_stream)).observe(
-        "dau_input", F.count(F.lit(1)).alias("launch_rows")
-    )
-    timed = launches.withWatermark("received_at", late_delay)
-    agg = timed.groupBy(F.window("received_at", "1 day").alias("day"), "mid").agg(
-        A.earliest(["ts", "recv_id"], list(A.FIRST_LAUNCH_FIELDS)).alias("f")
-    )
-    return agg.select(
-        utc_date(F.col("day.start")).alias("log_date"),
-        "mid",
-        *[F.col(f"f.{c}").alias(c) for c in DAU_COLUMNS if c not in DAU_KEYS],
-    ).select(*DAU_COLUMNS)
-
-
-def write_dau_batch(batch: DataFrame, table: str, batch_id: int) -> None:
-    sinks.write_partitioned_batch(batch, table, batch_id, ["log_date"])
+def store_first_launches(batch: DataFrame, table: str, batch_id: int) -> dict[str, int]:
+    """Store the earliest launch per day and device of one batch; return its launch and kept counts."""
+    received, kept = Observation(), Observation()
+    launches = L.launches(L.decode_logs(batch)).observe(received, F.count(F.lit(1)).alias("launches"))
+    firsts = A.first_launches(launches).observe(kept, F.count(F.lit(1)).alias("kept"))
+    sinks.write_partitioned_batch(firsts, table, batch_id, ["log_date"])
+    return {"batch_id": batch_id, **received.get, **kept.get}
 
 
 def start_daily_active_devices(
     app_log_stream: DataFrame,
     table: str,
     checkpoint: str,
-    late_delay: str = LATE_DELAY,
     trigger: dict | None = None,
+    report: Callable[[dict[str, int]], None] = LOG.info,
 ) -> StreamingQuery:
-    """Keep the daily-active-device table (folders ``log_date=D/batch_id=N``) up to date."""
-    updates = first_launch_updates(app_log_stream, late_delay)
+    """Keep the daily-active-device table (folders ``log_date=D/batch_id=N``) up to date.
+
+    The job holds no state: every batch stores its own earliest launches and
+    readers take the earliest of all batches, so a launch counts for its day
+    however late it lands. ``report`` gets each batch's launch rows and the
+    rows kept of them.
+    """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_dau_batch(batch, table, batch_id)
+        report(store_first_launches(batch, table, batch_id))
+
+    return start(app_log_stream.writeStream.foreachBatch(sink), checkpoint, trigger)
+
 
-    return start(updates.writeStream.outputMode("update").foreachBatch(sink), checkpoint, trigger)
+def earliest_stored(rows: DataFrame) -> DataFrame:
+    """Per day and device, the earliest launch that any batch stored."""
+    return sinks.latest_rows(rows, list(DAU_KEYS), [F.col("ts"), F.col("recv_id")], earliest=True)
 
 
 def read_daily_active_devices(spark: SparkSession, table: str, first_day=None, last_day=None) -> DataFrame:
@@ -149,7 +145,7 @@ def read_daily_active_devices(spark: SparkSession, table: str, first_day=None, l
         first = parse_day(first_day)
         last = parse_day(last_day) if last_day is not None else first
         stored = stored.where(F.col("log_date").between(F.lit(first), F.lit(last)))
-    return sinks.latest_rows(stored, list(DAU_KEYS)).select(*DAU_COLUMNS)
+    return earliest_stored(stored).select(*DAU_COLUMNS)
 
 
 NEW_DEVICE_SCHEMA = (
@@ -177,41 +173,29 @@ def start_hourly_dau_live(
     dau_table: str,
     hourly_table: str,
     checkpoint: str,
-    late_delay: str = LATE_DELAY,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Keep per-(day, hour) counts of first launches; a device moving to an earlier hour moves its count.
 
-    Each batch upserts the daily-active table, then recounts the days it touched
+    Each batch adds to the daily-active table, then recounts the days it touched
     from that table and replaces those days' partitions of the hourly table.
     """
-    updates = first_launch_updates(app_log_stream, late_delay)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        write_dau_batch(batch, dau_table, batch_id)
-        first, last = batch.agg(F.min("log_date"), F.max("log_date")).first()
-        if first is None:
-            batch.unpersist()
-            return
-        # Literal day bounds prune the stored table to the days this batch touched.
-        days = F.broadcast(batch.select("log_date").distinct())
-        stored = (
-            sinks.read_batches(spark, dau_table, DAU_SCHEMA)
-            .where(F.col("log_date").between(F.lit(first), F.lit(last)))
-            .join(days, "log_date", "left_semi")
+        store_first_launches(batch, dau_table, batch_id)
+        rows = sinks.read_batches(spark, dau_table, DAU_SCHEMA)
+        days = sinks.touched(rows.where(F.col(sinks.BATCH_COLUMN) == batch_id), "log_date")
+        hourly = earliest_stored(rows.where(days)).groupBy("log_date", "log_hour").agg(
+            F.count("*").alias("devices")
         )
-        current = sinks.latest_rows(stored, list(DAU_KEYS))
-        hourly = current.groupBy("log_date", "log_hour").agg(F.count("*").alias("devices"))
         sinks.replace_partitions(hourly, hourly_table, ["log_date"])
-        batch.unpersist()
 
-    return start(updates.writeStream.outputMode("update").foreachBatch(sink), checkpoint, trigger)
+    return start(app_log_stream.writeStream.foreachBatch(sink), checkpoint, trigger)
 
 
 def read_hourly_dau(spark: SparkSession, hourly_table: str) -> DataFrame:
-    schema = "log_hour string, devices bigint, log_date date"
-    return spark.read.schema(schema).parquet(hourly_table).select("log_date", "log_hour", "devices")
+    stored = sinks.read_batches(spark, hourly_table, "log_hour string, devices bigint, log_date date")
+    return stored.select("log_date", "log_hour", "devices")
 
 
 # ---- backfill -------------------------------------------------------------

@@ -24,7 +24,7 @@ def test_day_range_read_prunes_to_those_days(spark, scratch):
     logs = spark.read.parquet(f"{data_dir('sf0.001')}/app_logs.parquet")
     table = A.first_launches(L.launches(L.decode_logs(logs)))
     path = os.path.join(scratch, "dau")
-    SL.write_dau_batch(table, path, 0)
+    sinks.write_partitioned_batch(table, path, 0, ["log_date"])
     got = SL.read_daily_active_devices(spark, path, "2024-03-03", "2024-03-04")
     assert {r.log_date.isoformat() for r in got.select("log_date").distinct().collect()} == {"2024-03-03", "2024-03-04"}
     plan = got._jdf.queryExecution().executedPlan().toString()
@@ -42,3 +42,16 @@ def test_results_do_not_depend_on_input_order(spark):
         lambda df: L.late_arrival_profile(df, block_size=64),
     ):
         assert spark_rows(op(logs)) == spark_rows(op(shuffled))
+
+
+def test_large_partition_value_is_written_by_several_tasks(spark, scratch):
+    rows = spark.range(200_000).select(F.lit("hot").alias("topic"), F.sha2(F.col("id").cast("string"), 256).alias("value"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "1m")
+    try:
+        sinks.publish(rows, os.path.join(scratch, "topics"), 0)
+    finally:
+        spark.conf.set(size, before)
+    files = os.listdir(os.path.join(scratch, "topics", "topic=hot", "batch_id=0"))
+    assert len([f for f in files if f.endswith(".parquet")]) > 1

@@ -7,14 +7,18 @@ from pyspark.sql import functions as F
 from storefront import schemas
 from storefront.operators import activity as A
 from storefront.operators import alerts as AL
+from storefront.operators import lines as LN
 from storefront.operators import logs as L
 from storefront.operators import orders as O
+from storefront.operators import sales as S
+from storefront.operators import users as U
 from storefront.sources import sinks
 from storefront.sources.tables import stream_table
 from storefront.streaming import alerts as SA
 from storefront.streaming import logs as SL
 from storefront.streaming import orders as SO
-from storefront.streaming.runner import batch_report, finish
+from storefront.streaming import sales as SS
+from storefront.streaming.runner import finish
 from tests.compare import data_dir, spark_rows
 from tests.rows import app_logs, body
 
@@ -38,8 +42,7 @@ def split_table(spark, src_dir, name, dest, parts):
 def land(pairs):
     """Move split files into the landing folder in order, with increasing modification times.
 
-    The file source reads files oldest first, so equal times could replay them
-    out of order and push the watermark past rows of a later-read file.
+    The file source reads files oldest first.
     """
     base = 1_700_000_000
     for i, (tmp, final) in enumerate(pairs):
@@ -52,21 +55,57 @@ def small(spark):
     return data_dir("sf0.001")
 
 
-def test_dau_stream_equals_batch_across_batches_and_restart(spark, small, scratch):
+def test_streams_in_any_order_with_a_restart_equal_batch(spark, small, scratch):
+    """Files land shuffled, one per batch, so rows come days late; each job restarts midway."""
     src = os.path.join(scratch, "in")
     os.makedirs(src)
-    parts = split_table(spark, small, "app_logs", src, 3)
-    land(parts[:2])
-    table, ckpt = os.path.join(scratch, "dau"), os.path.join(scratch, "ckpt")
-    q = finish(SL.start_daily_active_devices(stream_table(spark, src, "app_logs", max_files_per_trigger=1), table, ckpt))
-    report = batch_report(q, "dau_input")
-    assert len(report) >= 2 and sum(r["observed"].get("launch_rows", 0) for r in report) > 0
-    # More input lands; the restarted job picks up where it stopped.
-    land(parts)
-    finish(SL.start_daily_active_devices(stream_table(spark, src, "app_logs", max_files_per_trigger=1), table, ckpt))
-    got = spark_rows(SL.read_daily_active_devices(spark, table))
-    want = spark_rows(A.first_launches(L.launches(L.decode_logs(spark.read.parquet(f"{small}/app_logs.parquet")))))
-    assert got == want
+    tables = {n: split_table(spark, small, n, src, 4) for n in ("app_logs", "order_feed", "line_feed")}
+    shuffled = {n: [parts[i] for i in (2, 0, 3, 1)] for n, parts in tables.items()}
+    reports = []
+
+    def run():
+        logs, orders, lines = (stream_table(spark, src, n, 1) for n in ("app_logs", "order_feed", "line_feed"))
+        out = lambda name: os.path.join(scratch, name)
+        for query in (
+            SL.start_daily_active_devices(logs, out("dau"), out("c1"), report=reports.append),
+            SL.start_hourly_dau_live(spark, logs, out("dau2"), out("hourly"), out("c2")),
+            SO.start_hourly_revenue(spark, orders, out("orders"), out("revenue"), out("c3")),
+            SA.start_coupon_alerts(spark, logs, out("alerts"), out("c4")),
+            SS.start_reconciliation(spark, orders, lines, out("matches"), out("c5")),
+            SS.start_sale_detail(
+                spark, orders, lines, lambda: profiles, "2024-03-15", out("sales"), out("c6")
+            ),
+        ):
+            finish(query)
+        return out
+
+    feeds = {n: spark.read.parquet(f"{small}/{n}.parquet") for n in (*tables, "user_feed")}
+    profiles = U.latest_profiles(U.user_versions(feeds["user_feed"]))
+    land([p for parts in shuffled.values() for p in parts[:2]])
+    run()
+    land([p for parts in shuffled.values() for p in parts])
+    out = run()
+
+    decoded = L.decode_logs(feeds["app_logs"])
+    firsts = A.first_launches(L.launches(decoded))
+    heads, lines = LN.order_heads(feeds["order_feed"]), LN.order_lines(feeds["line_feed"], need_order=True)
+    pairs = LN.matched_lines(heads, lines)
+    for got, want in (
+        (SL.read_daily_active_devices(spark, out("dau")), firsts),
+        (SL.read_hourly_dau(spark, out("hourly")), firsts.groupBy("log_date", "log_hour").count()),
+        (SO.read_hourly_revenue(spark, out("revenue")), O.hourly_revenue(O.accepted_orders(feeds["order_feed"]))),
+        (SA.read_alerts(spark, out("alerts")), AL.coupon_alerts(AL.window_activity(AL.action_rows(L.actions(decoded))))),
+        (SS.read_reconciliation(spark, out("matches")), LN.timed_reconciliation(pairs, heads, lines)),
+        (SS.read_sale_detail(spark, out("sales")), S.sale_detail(heads, lines, profiles, "2024-03-15")),
+    ):
+        assert spark_rows(got) == spark_rows(want)
+    assert len(reports) == 4 and sum(r["launches"] for r in reports) == L.launches(decoded).count()
+    assert all(0 < r["kept"] <= r["launches"] for r in reports)
+
+
+def test_tables_without_batches_read_as_empty(spark, scratch):
+    assert SA.read_alerts(spark, scratch + "/none").count() == 0
+    assert SS.read_sale_detail(spark, scratch + "/none").count() == 0
 
 
 def test_earlier_launch_in_later_batch_wins(spark, scratch):
@@ -78,7 +117,7 @@ def test_earlier_launch_in_later_batch_wins(spark, scratch):
     second.coalesce(1).write.parquet(os.path.join(src, "b2"))
     table, ckpt = os.path.join(scratch, "dau"), os.path.join(scratch, "ckpt")
     stream = spark.readStream.schema(schemas.APP_LOGS).option("maxFilesPerTrigger", 1).parquet(os.path.join(src, "*"))
-    finish(SL.start_daily_active_devices(stream, table, ckpt, late_delay="10 minutes"))
+    finish(SL.start_daily_active_devices(stream, table, ckpt))
     rows = SL.read_daily_active_devices(spark, table).collect()
     assert [(r.mid, r.recv_id) for r in rows] == [("m", 3)]
 
@@ -94,39 +133,17 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     assert [(r.key, r.v) for r in rows] == [("k", 2)]
 
 
-def test_alert_and_revenue_streams_equal_batch(spark, small, scratch):
-    src = os.path.join(scratch, "in")
-    os.makedirs(src)
-    land(split_table(spark, small, "app_logs", src, 3) + split_table(spark, small, "order_feed", src, 2))
-    out = os.path.join(scratch, "alerts")
-    finish(SA.start_coupon_alerts(spark, stream_table(spark, src, "app_logs", 1), out, os.path.join(scratch, "c1")))
-    batch_logs = spark.read.parquet(f"{small}/app_logs.parquet")
-    want = AL.coupon_alerts(AL.window_activity(AL.action_rows(L.actions(L.decode_logs(batch_logs)))))
-    assert spark_rows(SA.read_alerts(spark, out)) == spark_rows(want)
-
-    rev = os.path.join(scratch, "rev")
-    finish(SO.start_hourly_revenue(stream_table(spark, src, "order_feed", 1), rev, os.path.join(scratch, "c2")))
-    orders = O.accepted_orders(spark.read.parquet(f"{small}/order_feed.parquet"))
-    assert spark_rows(SO.read_hourly_revenue(spark, rev)) == spark_rows(O.hourly_revenue(orders))
-
-
 def test_sale_rows_stored_before_profiles_are_repaired(spark, small, scratch):
-    from storefront.operators import lines as LN
-    from storefront.operators import sales as S
-    from storefront.operators import users as U
-    from storefront.streaming import sales as SS
-
     src = os.path.join(scratch, "in")
     os.makedirs(src)
     land(split_table(spark, small, "order_feed", src, 2) + split_table(spark, small, "line_feed", src, 2))
     versions = U.user_versions(spark.read.parquet(f"{small}/user_feed.parquet"))
     no_profiles = U.latest_profiles(versions).limit(0)
     out = os.path.join(scratch, "sales")
-    for q in SS.start_sale_detail(
-        stream_table(spark, src, "order_feed", 1), stream_table(spark, src, "line_feed", 1),
+    finish(SS.start_sale_detail(
+        spark, stream_table(spark, src, "order_feed", 1), stream_table(spark, src, "line_feed", 1),
         lambda: no_profiles, "2024-03-15", out, os.path.join(scratch, "ck"),
-    ):
-        finish(q)
+    ))
     stored = SS.read_sale_detail(spark, out)
     assert stored.where("user_gender IS NOT NULL").count() == 0
     heads = LN.order_heads(spark.read.parquet(f"{small}/order_feed.parquet"))
