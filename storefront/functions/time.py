@@ -86,12 +86,14 @@ def day_start(day: dt.date) -> dt.datetime:
     return dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
 
 
+def until_utc_day(ts: Column, last: dt.date) -> Column:
+    """Range predicate on an instant column up to the end of a UTC day."""
+    return ts < F.lit(day_start(last + dt.timedelta(days=1)))
+
+
 def on_utc_days(ts: Column, first: dt.date, last: dt.date | None = None) -> Column:
     """Range predicate on an instant column covering whole UTC days.
 
     Written on the raw column so Parquet row-group statistics can skip data.
     """
-    last = last or first
-    return (ts >= F.lit(day_start(first))) & (
-        ts < F.lit(day_start(last + dt.timedelta(days=1)))
-    )
+    return (ts >= F.lit(day_start(first))) & until_utc_day(ts, last or first)

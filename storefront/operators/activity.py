@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storefront.functions.time import on_utc_days, parse_day
+from storefront.functions.time import day_start, on_utc_days, parse_day, until_utc_day
 from storefront.schemas import DAU_COLUMNS
 
 FIRST_LAUNCH_FIELDS = ("uid", "appid", "area", "os", "ch", "vs", "log_hour")
@@ -179,7 +179,12 @@ def new_device_list(launches: DataFrame) -> DataFrame:
 
 
 def unseen_launches(launches: DataFrame, cutoff) -> DataFrame:
-    """Launches at or after ``cutoff`` whose (day, device) had no launch before it."""
+    """Launches at or after ``cutoff`` whose (day, device) had no launch before it.
+
+    Days are compared with themselves, so only the cutoff's own day can hold
+    earlier launches that matter.
+    """
+    launches = launches.where(F.col("received_at") >= F.lit(day_start(cutoff.date())))
     c = F.lit(cutoff)
     seen = launches.where(F.col("received_at") < c).select("log_date", "mid").distinct()
     fresh = launches.where(F.col("received_at") >= c).select("recv_id", "log_date", "mid", "ts")
@@ -190,7 +195,7 @@ def daily_trends(logs: DataFrame, day) -> DataFrame:
     """New accounts, launches and active accounts for a day and the day before, with change."""
     d = parse_day(day)
     prev = d - dt.timedelta(days=1)
-    acc = with_account(logs)
+    acc = with_account(logs).where(until_utc_day(F.col("received_at"), d))
     firsts = first_days(acc, "uid").where(F.col("first_date").between(F.lit(prev), F.lit(d)))
     new = firsts.groupBy(F.col("first_date").alias("log_date")).agg(F.count("*").alias("v"))
     recent = logs.where(

@@ -9,12 +9,15 @@ and minute survives: the firing window with the latest end.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storefront.operators.graph import connected_components
+
 MIN_ACCOUNTS = 3
 COUPON = "coupon"
 CLICK = "clickItem"
+MAX_TEXT = 2**31 - 1
 
 
 def action_rows(actions: DataFrame) -> DataFrame:
@@ -129,7 +132,18 @@ def window_activity(actions: DataFrame) -> DataFrame:
     return windows_from_panes(pane_summaries(actions))
 
 
-def judged_windows(actions: DataFrame, min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
+def _count_windows(windowed: DataFrame) -> DataFrame:
+    """Accounts, items and clicks per window ``w``, without its list of actions."""
+    coupon = F.col("evid") == F.lit(COUPON)
+    once = windowed.where(F.col("evid").isin(COUPON, CLICK)).distinct()
+    return once.groupBy("mid", "w").agg(
+        F.sort_array(F.collect_set(F.when(coupon, F.col("uid")))).alias("uids"),
+        F.sort_array(F.collect_set(F.when(coupon, F.col("itemid")))).alias("item_ids"),
+        F.count_if(F.col("evid") == F.lit(CLICK)).alias("clicks"),
+    ).select("mid", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "uids", "item_ids", "clicks")
+
+
+def judged_windows(actions: DataFrame, min_accounts: int = MIN_ACCOUNTS, events: bool = True) -> DataFrame:
     """``window_activity`` restricted to windows with at least ``min_accounts`` coupon accounts.
 
     Those are the only windows the alert rule can fire or suppress. The window
@@ -137,6 +151,7 @@ def judged_windows(actions: DataFrame, min_accounts: int = MIN_ACCOUNTS) -> Data
     windows starting at p-9..p. Candidate windows come from distinct (device,
     pane, account) coupon rows; only the actions in panes a candidate covers
     are expanded to their windows, so the full tenfold expansion is never built.
+    Without ``events`` no window holds its actions, only what the rule judges.
     """
     acts = actions.withColumn("pane", _pane(F.col("received_at")))
     coupon_panes = (
@@ -159,7 +174,8 @@ def judged_windows(actions: DataFrame, min_accounts: int = MIN_ACCOUNTS) -> Data
     windowed = relevant.select("*", _window_starts(F.col("pane")).alias("start")).join(
         candidates, ["mid", "start"], "left_semi"
     )
-    return _aggregate_windows(windowed.withColumn("w", _pane_window(F.col("start"))))
+    windowed = windowed.withColumn("w", _pane_window(F.col("start")))
+    return _aggregate_windows(windowed) if events else _count_windows(windowed)
 
 
 def firing(min_accounts: int = MIN_ACCOUNTS):
@@ -207,49 +223,24 @@ def coupon_alerts(activity: DataFrame, min_accounts: int = MIN_ACCOUNTS) -> Data
     return throttle_alerts(activity.where(firing(min_accounts)))
 
 
-def account_device_clusters(spark: SparkSession, logs: DataFrame, checkpoint_every: int = 1) -> DataFrame:
+def account_device_clusters(logs: DataFrame) -> DataFrame:
     """Connected components of accounts linked through shared devices.
 
     Works on the bipartite account-device edge list, so no account pairs are
-    ever built. Labels start as each account's own id; every round a device
-    takes the smallest label of its accounts, an account the smallest label of
-    its devices, and then the label of its label (pointer jumping). Labels only
-    decrease, and the loop ends in the first round that changes none; the final label is the smallest account id (text order)
-    of the component. Each round's labels are checkpointed to the shared
-    checkpoint folder, which keeps the plan short and survives lost executors.
+    ever built. A cluster is named by its smallest account id (text order).
     """
-    edges = logs.where(F.col("uid").isNotNull()).select("uid", "mid").distinct().checkpoint()
-    labels = edges.select("uid").distinct().withColumn("label", F.col("uid"))
-    rounds = 0
-    while True:
-        rounds += 1
-        tagged = edges.join(labels, "uid")
-        device_label = tagged.groupBy("mid").agg(F.min("label").alias("device_label"))
-        # Each account row carries its previous label, so convergence is read
-        # from the new labels alone, without another join.
-        new = tagged.join(device_label, "mid").groupBy("uid").agg(
-            F.min("device_label").alias("label"), F.min("label").alias("previous")
-        )
-        # Pointer jumping: a label is an account of the same component, so an
-        # account may also take its label's own label, halving long chains.
-        hop = new.select(F.col("uid").alias("label"), F.col("label").alias("hop"))
-        new = new.join(hop, "label", "left").select(
-            "uid", F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label"), "previous"
-        )
-        if rounds % checkpoint_every == 0:
-            new = new.checkpoint()
-        changed = new.where(F.col("label") < F.col("previous")).limit(1).count()
-        labels = new.select("uid", "label")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count("*").alias("cluster_size"))
-    devices = (
-        edges.join(labels, "uid")
-        .groupBy("label")
-        .agg(F.count_distinct("mid").alias("devices"))
+    # The prefixes keep accounts and devices apart and sort every account before any device.
+    edges = logs.where(F.col("uid").isNotNull()).select(
+        F.concat(F.lit("a"), F.col("uid")).alias("a"), F.concat(F.lit("d"), F.col("mid")).alias("b")
+    )
+    nodes = connected_components(edges)
+    is_account = F.col("node").startswith("a")
+    sizes = nodes.groupBy("component").agg(
+        F.count_if(is_account).alias("cluster_size"), F.count_if(~is_account).alias("devices")
     )
-    return (
-        labels.join(sizes, "label")
-        .join(devices, "label")
-        .select("uid", F.col("label").alias("cluster_id"), "cluster_size", "devices")
+    return nodes.where(is_account).join(sizes, "component").select(
+        F.substring("node", 2, MAX_TEXT).alias("uid"),
+        F.substring("component", 2, MAX_TEXT).alias("cluster_id"),
+        "cluster_size",
+        "devices",
     )

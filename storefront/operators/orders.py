@@ -9,6 +9,8 @@ every status counts.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -80,11 +82,14 @@ def typed_orders(decoded: DataFrame) -> DataFrame:
     )
 
 
-def accepted_orders(order_feed: DataFrame) -> DataFrame:
-    """The orders table: one typed, de-identified row per accepted id (earliest message)."""
+def accepted_orders(order_feed: DataFrame, columns: Sequence[str] = REVENUE_COLUMNS) -> DataFrame:
+    """The orders table: one typed, de-identified row per accepted id (earliest message).
+
+    Only ``columns`` go through the shuffle that finds the earliest messages.
+    """
     typed = typed_orders(decode_feed(order_feed, ORDER_FIELDS))
-    payload = [c for c in REVENUE_COLUMNS if c not in ("id", "arrived_at")]
-    return earliest_per_id(typed, payload).select(*REVENUE_COLUMNS)
+    payload = [c for c in columns if c not in ("id", "arrived_at")]
+    return earliest_per_id(typed, payload).select(*columns)
 
 
 def gmv_total(orders: DataFrame, day) -> DataFrame:

@@ -19,10 +19,10 @@ def device_window_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return window_activity(spark, data_dir)
 
 
-def judged_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def judged_windows(spark: SparkSession, data_dir: str, events: bool = False) -> DataFrame:
     """Windows with enough coupon accounts to be judged by the alert rule."""
     decoded = L.decode_logs(app_logs(spark, data_dir))
-    return AL.judged_windows(AL.action_rows(L.actions(decoded)))
+    return AL.judged_windows(AL.action_rows(L.actions(decoded)), events=events)
 
 
 def coupon_alert_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,12 +35,12 @@ def suppressed_alert_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coupon_alert_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert documents computed in one batch over all logs."""
-    return AL.coupon_alerts(judged_windows(spark, data_dir))
+    return AL.coupon_alerts(judged_windows(spark, data_dir, events=True))
 
 
 def account_device_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = L.decode_logs(app_logs(spark, data_dir))
-    return AL.account_device_clusters(spark, L.device_logs(decoded))
+    return AL.account_device_clusters(L.device_logs(decoded))
 
 
 WINDOWS_CTE = APP_LOGS_CTE + """,

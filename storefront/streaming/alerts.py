@@ -1,6 +1,6 @@
 """The coupon-alert job on the app-log stream.
 
-The job holds no streaming state. Each batch stores its actions by hour, then
+The job holds no streaming state. Each batch stores its actions by day, then
 judges again the (device, minute) keys that its actions can change, from all
 stored actions of those devices around those minutes. A late action therefore
 counts in its windows however late it lands, and a late click cancels an alert:
@@ -9,17 +9,20 @@ a key that no longer fires is written with ``fired = false`` and readers drop it
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from storefront.functions.time import utc_date
 from storefront.operators import alerts as AL
 from storefront.operators import logs as L
 from storefront.sources import sinks
 from storefront.streaming.runner import start
 
 ACTION_SCHEMA = (
-    "recv_id bigint, received_at timestamp, mid string, uid string, evid string, itemid string, hour bigint"
+    "recv_id bigint, received_at timestamp, mid string, uid string, evid string, itemid string, day date"
 )
 ALERT_COLUMNS = ("_id", "mid", "uids", "item_ids", "events", "ts")
 ALERT_SCHEMA = (
@@ -27,17 +30,13 @@ ALERT_SCHEMA = (
     "ts bigint, fired boolean"
 )
 # All windows that end in the minutes an action can change hold only actions this near to it.
-REACH_SECONDS = 90
+REACH = dt.timedelta(seconds=90)
 
 
 def alert_paths(out_dir: str) -> dict[str, str]:
     return {"actions": f"{out_dir}/actions", "alerts": f"{out_dir}/alerts"}
 
 
-def _hour(seconds: Column) -> Column:
-    return F.floor(seconds / F.lit(3600))
-
-
 def touched_minutes(actions: DataFrame) -> DataFrame:
     """The (mid, minute) alert keys whose windows hold one of the actions."""
     first, last = AL.window_ends(F.col("received_at"))
@@ -56,16 +55,14 @@ def start_coupon_alerts(
     paths = alert_paths(out_dir)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        seconds = F.unix_seconds("received_at")
-        actions = AL.action_rows(L.actions(L.decode_logs(batch))).withColumn("hour", _hour(seconds))
-        sinks.write_partitioned_batch(actions, paths["actions"], batch_id, ["hour"])
+        at = F.col("received_at")
+        actions = AL.action_rows(L.actions(L.decode_logs(batch))).withColumn("day", utc_date(at))
+        sinks.write_partitioned_batch(actions, paths["actions"], batch_id, ["day"])
 
         stored = sinks.read_batches(spark, paths["actions"], ACTION_SCHEMA)
         new = stored.where(F.col(sinks.BATCH_COLUMN) == batch_id)
-        around = new.select(
-            F.explode(F.array(_hour(seconds - REACH_SECONDS), _hour(seconds + REACH_SECONDS))).alias("hour")
-        )
-        near = stored.where(sinks.touched(around, "hour")).join(new.select("mid").distinct(), "mid", "left_semi")
+        around = new.select(F.explode(F.array(utc_date(at - REACH), utc_date(at + REACH))).alias("day"))
+        near = stored.where(sinks.touched(around, "day")).join(new.select("mid").distinct(), "mid", "left_semi")
         # Accounts in a window only grow, so a key that fired before still has a judged window.
         judged = (
             AL.judged_windows(near, min_accounts)

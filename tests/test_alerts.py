@@ -1,5 +1,7 @@
 import random
 
+from pyspark.sql import functions as F
+from tests.compare import spark_rows
 from storefront.operators import alerts as AL
 from storefront.operators import logs as L
 from tests.rows import app_logs, body
@@ -44,7 +46,7 @@ def test_clusters_match_union_find(spark):
     pairs = [(f"u{rnd.randrange(40)}", f"d{rnd.randrange(25)}") for _ in range(60)]
     rows = [(i, i, body(type="event", mid=m, uid=u)) for i, (u, m) in enumerate(pairs)]
     logs = L.device_logs(L.decode_logs(app_logs(spark, rows)))
-    got = {r.uid: (r.cluster_id, r.cluster_size, r.devices) for r in AL.account_device_clusters(spark, logs).collect()}
+    got = {r.uid: (r.cluster_id, r.cluster_size, r.devices) for r in AL.account_device_clusters(logs).collect()}
     parent = {}
 
     def find(x):
@@ -81,3 +83,20 @@ def test_judged_windows_equal_filtered_full_activity(spark):
     got = sorted(tuple(r) for r in AL.judged_windows(acts).collect())
     want = sorted(tuple(r) for r in full.collect())
     assert got == want and len(want) > 0
+
+
+def test_a_long_chain_of_accounts_is_one_cluster(spark):
+    # Made up: account i shares a device with account i + 1.
+    links = spark.range(3000).select(
+        F.explode(F.array(F.col("id").cast("string"), (F.col("id") + 1).cast("string"))).alias("uid"),
+        F.concat(F.lit("m"), F.col("id").cast("string")).alias("mid"),
+    )
+    rows = AL.account_device_clusters(links)
+    assert [tuple(r) for r in rows.select("cluster_id", "cluster_size", "devices").distinct().collect()] == [("0", 3001, 3000)]
+
+
+def test_judging_windows_without_events_gives_the_same_verdicts(spark, sf001):
+    actions = AL.action_rows(L.actions(L.decode_logs(spark.read.parquet(f"{sf001}/app_logs.parquet"))))
+    full, light = AL.judged_windows(actions), AL.judged_windows(actions, events=False)
+    assert spark_rows(full.select(light.columns)) == spark_rows(light)
+    assert "received_at" not in light.columns and "events" not in light.columns

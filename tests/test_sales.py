@@ -50,3 +50,26 @@ def test_sale_rows_unknown_buyer_and_repair(spark):
     # The profile arrived after the sale was stored, so the stored row needs repair.
     repaired = [(r.order_detail_id, r.user_gender) for r in S.user_enrichment_repair(heads, ls, versions, "2024-03-15").collect()]
     assert repaired == [("l1", "F")]
+
+
+def test_province_and_buyer_sums_by_hand(spark):
+    """Made-up orders: o1 (two lines, one of them re-sent later with another price) and o2 (its line is 301 s late)."""
+    order = lambda i, user, province: body(id=i, user_id=user, province_id=province, create_time="2024-03-01 08:00:00")
+    line = lambda i, o, sku, price, n: body(id=i, order_id=o, sku_id=sku, order_price=price, sku_num=n)
+    heads = LN.order_heads(feed(spark, [(1, 0, order("o1", "u", "1")), (2, 0, order("o2", "u", "2"))]))
+    lines = LN.order_lines(feed(spark, [
+        (1, 300, line("l1", "o1", "s", "10.00", "2")),
+        (2, 5, line("l2", "o1", "s", "1.50", "1")),
+        (3, 9, line("l2", "o1", "s", "99.00", "9")),
+        (4, 301, line("l3", "o2", "s", "7.00", "1")),
+    ]), need_order=True)
+    provinces = spark.createDataFrame([("1", "north"), ("2", "south")], "id string, name string")
+    got = {r.province_id: (r.units, float(r.amount), r.band) for r in S.province_sales(heads, lines, provinces).collect()}
+    assert got == {"1": (3, 21.5, 0), "2": (0, 0.0, 0)}
+    catalog = spark.createDataFrame(
+        [("s", "t", "c", "pen")], "sku_id string, tm_id string, category3_id string, sku_name string"
+    )
+    [row] = S.user_sku_summary(heads, lines, catalog).collect()
+    assert (row.user_id, row.units, row.orders, float(row.amount), row.catalog_name) == ("u", 3, 1, 21.5, "pen")
+    statuses = sorted((r.order_id, r.order_detail_id, r.status) for r in LN.order_line_reconciliation(heads, lines).collect())
+    assert statuses == [("o1", "l1", "matched"), ("o1", "l2", "matched"), ("o2", "l3", "matched")]
