@@ -143,15 +143,14 @@ def _count_windows(windowed: DataFrame) -> DataFrame:
     ).select("mid", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "uids", "item_ids", "clicks")
 
 
-def judged_windows(actions: DataFrame, min_accounts: int = MIN_ACCOUNTS, events: bool = True) -> DataFrame:
-    """``window_activity`` restricted to windows with at least ``min_accounts`` coupon accounts.
+def candidate_actions(actions: DataFrame, min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
+    """Actions tagged with each window ``w`` that has at least ``min_accounts`` coupon accounts.
 
     Those are the only windows the alert rule can fire or suppress. The window
     starting at pane s covers panes s..s+9, so an action in pane p lies in the
     windows starting at p-9..p. Candidate windows come from distinct (device,
     pane, account) coupon rows; only the actions in panes a candidate covers
     are expanded to their windows, so the full tenfold expansion is never built.
-    Without ``events`` no window holds its actions, only what the rule judges.
     """
     acts = actions.withColumn("pane", _pane(F.col("received_at")))
     coupon_panes = (
@@ -174,10 +173,38 @@ def judged_windows(actions: DataFrame, min_accounts: int = MIN_ACCOUNTS, events:
     windowed = relevant.select("*", _window_starts(F.col("pane")).alias("start")).join(
         candidates, ["mid", "start"], "left_semi"
     )
-    windowed = windowed.withColumn("w", _pane_window(F.col("start")))
+    return windowed.withColumn("w", _pane_window(F.col("start")))
+
+
+def judged_windows(actions: DataFrame, min_accounts: int = MIN_ACCOUNTS, events: bool = True) -> DataFrame:
+    """``window_activity`` restricted to windows with at least ``min_accounts`` coupon accounts.
+
+    Without ``events`` no window holds its actions, only what the rule judges.
+    """
+    windowed = candidate_actions(actions, min_accounts)
     return _aggregate_windows(windowed) if events else _count_windows(windowed)
 
 
+def alert_minute_history(actions: DataFrame, min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
+    """Per device and minute: windows whose alert fired, and how many of them a later click cancelled.
+
+    An alert fires when the window's ``min_accounts``-th account takes its first
+    coupon, unless somebody has clicked an item by then.
+    """
+    at = F.col("received_at")
+    accounts = candidate_actions(actions, min_accounts).groupBy("mid", "w", "uid").agg(
+        F.min(F.when(F.col("uid").isNotNull() & (F.col("evid") == F.lit(COUPON)), at)).alias("coupon"),
+        F.min(F.when(F.col("evid") == F.lit(CLICK), at)).alias("click"),
+    )
+    windows = accounts.groupBy("mid", "w").agg(
+        F.sort_array(F.collect_list("coupon"))[min_accounts - 1].alias("fires"), F.min("click").alias("click")
+    )
+    fired = windows.where(F.col("click").isNull() | (F.col("click") > F.col("fires")))
+    return fired.groupBy("mid", minute_of(F.col("w.end")).alias("minute")).agg(
+        F.count(F.lit(1)).alias("fired"), F.count("click").alias("cancelled")
+    )
+
+
 def firing(min_accounts: int = MIN_ACCOUNTS):
     return (F.size("uids") >= min_accounts) & (F.col("clicks") == 0)
 

@@ -33,6 +33,11 @@ def suppressed_alert_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return AL.suppressed_alert_windows(judged_windows(spark, data_dir))
 
 
+def alert_minute_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    decoded = L.decode_logs(app_logs(spark, data_dir))
+    return AL.alert_minute_history(AL.action_rows(L.actions(decoded)))
+
+
 def coupon_alert_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert documents computed in one batch over all logs."""
     return AL.coupon_alerts(judged_windows(spark, data_dir, events=True))

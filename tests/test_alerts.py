@@ -100,3 +100,16 @@ def test_judging_windows_without_events_gives_the_same_verdicts(spark, sf001):
     full, light = AL.judged_windows(actions), AL.judged_windows(actions, events=False)
     assert spark_rows(full.select(light.columns)) == spark_rows(light)
     assert "received_at" not in light.columns and "events" not in light.columns
+
+
+def test_alert_history_counts_later_clicks_as_cancelled(spark, sf001):
+    # Coupons at 0, 1 and 2 s: ten windows fire; the click at 10 s lies in those that end after it.
+    rows = [coupon(1, 0, "a"), coupon(2, 1, "b"), coupon(3, 2, "c"), coupon(4, 10, "d", evid="clickItem")]
+    [row] = AL.alert_minute_history(actions(spark, rows)).collect()
+    assert (row.mid, row.fired, row.cancelled) == ("m", 10, 7)
+    early = [*rows, coupon(5, 2, "e", evid="clickItem")]
+    assert AL.alert_minute_history(actions(spark, early)).count() == 0
+    # Fired alerts that stay are exactly the kept alerts.
+    acts = AL.action_rows(L.actions(L.decode_logs(spark.read.parquet(f"{sf001}/app_logs.parquet"))))
+    kept = AL.alert_minute_history(acts).where("fired > cancelled").select(AL.alert_id(F.col("mid"), F.col("minute")))
+    assert spark_rows(kept) == spark_rows(AL.coupon_alerts(AL.judged_windows(acts)).select("_id"))
