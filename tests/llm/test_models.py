@@ -31,6 +31,20 @@ def test_base_score_and_trie(odd_documents, no_documents):
     assert score_texts(no_documents, training).count() == 0
 
 
+def test_contexts_beyond_the_shared_ones_count(odd_documents):
+    """Scores are the same whether few or all contexts are sent to the tasks, for texts seen in training and others."""
+    training = F.coalesce(F.col("doc_id") != 3, F.lit(True))
+
+    def scores(max_nodes):
+        found = score_texts(odd_documents, training, max_nodes=max_nodes).collect()
+        return sorted((str(r["doc_id"]), r["score"]) for r in found)
+
+    whole = scores(1_000_000)
+    for few in (1, 60):
+        for (doc, score), (same, expected) in zip(scores(few), whole, strict=True):
+            assert doc == same and score == pytest.approx(expected, rel=1e-5)
+
+
 def test_languages_of_held_out_documents(spark):
     data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     truth = spark.read.parquet(f"{data}/documents.parquet").select("doc_id", "lang")
