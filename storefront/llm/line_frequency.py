@@ -1,7 +1,7 @@
 """Quality rules on words and lines, with line frequencies across documents.
 
 Lines that many different texts of one host share, such as notices and menus, are no
-content of their own. A document that little else remains of is rejected, as are
+content of their own. Near copies of a text share its lines too, so they count as one text. A document that little else remains of is rejected, as are
 documents that are too short or repeat themselves. Everything is built from DataFrame functions.
 """
 
@@ -10,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storefront.llm.jaccard_join import similar_sets
 from storefront.llm.key_joins import join_keys
 
 WHITE = " \t\n\x0b\f\r"
 SPACES = "[ \\x09-\\x0D]+"
+# Near copies are told by the smallest hashes of their word windows, which small edits mostly leave alone.
+SKETCH_HASHES, SKETCH_WORDS, SKETCH_PERCENT = 64, 5, 75
 
 
 def word_list(text: Column) -> Column:
@@ -51,6 +54,38 @@ def with_repeated_words(rows: DataFrame, words: str, name: str) -> DataFrame:
     return marked.withColumn(name, total).drop("_bits", "_windows", "_places")
 
 
+def sketch(text: Column) -> Column:
+    """The smallest distinct hashes of a text's word windows; a text of fewer words is one window."""
+    words = word_list(F.lower(text))
+
+    def window(own: Column, i: Column) -> Column:
+        return F.xxhash64(*[F.get(own, i + k) for k in range(SKETCH_WORDS)])
+
+    # A one-element array names the words, so that they are split once and not per window.
+    hashes = F.flatten(F.transform(F.array(words), lambda own: F.transform(
+        F.sequence(F.lit(0), F.greatest(F.size(own) - SKETCH_WORDS, F.lit(0))), lambda i: window(own, i)
+    )))
+    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, SKETCH_HASHES)
+
+
+def common_lines(lines: DataFrame, texts: DataFrame, max_documents: float) -> DataFrame:
+    """The rows of `lines` whose line stands in more than `max_documents` texts, near copies counted as one.
+
+    Only texts with a line that passes the limit before near copies are found need to be compared.
+    """
+    spread = lines.select("line", "content").distinct().groupBy("line").count().where(F.col("count") > max_documents)
+    possible = join_keys(lines, spread.select("line").checkpoint(), "line").checkpoint()
+    if possible.isEmpty():
+        return possible
+    holders = join_keys(texts, possible.select("content").distinct().checkpoint(), "content")
+    sketches = holders.select(F.col("content").alias("mark"), sketch(F.col("text")).alias("shingles")).dropDuplicates(["mark"])
+    sets = sketches.select("mark", F.size("shingles").cast("long").alias("n"), "shingles").checkpoint()
+    groups = similar_sets(sets, SKETCH_PERCENT).withColumnRenamed("node", "content")
+    grouped = possible.select("line", "content").distinct().join(groups, "content", "left")
+    counted = grouped.select("line", F.coalesce("component", "content").alias("document")).distinct().groupBy("line").count()
+    return join_keys(possible, counted.where(F.col("count") > max_documents).select("line").checkpoint(), "line")
+
+
 def judge_documents(
     documents: DataFrame,
     max_documents: int = 50,
@@ -66,8 +101,8 @@ def judge_documents(
     own_words (words outside common lines), base_failed (under 50 words, or more than half of
     them in repeated 3-word windows) and kept, one row per input row. A common line has at most
     `max_line_words` words and stands, up to case, digits and punctuation, in more than
-    `max_documents` different texts of one host; copies of a text count once and longer lines are
-    prose, so copied documents aren't rejected here. A document fails with less than
+    `max_documents` different texts of one host. Copies and near copies of a text count once, so copied
+    documents aren't rejected here, and longer lines are prose. A document fails with less than
     `min_own_share` of its words outside common lines. A null text has no words, and a null host is a
     host of its own. Other columns are ignored.
     """
@@ -107,23 +142,17 @@ def _judge(
         F.col(id_col).cast("long").alias("id"),
         F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"),
         text.alias("text"),
+        F.xxhash64(text).alias("content"),
     )
     plain = F.btrim(F.regexp_replace(F.lower("line"), "[\\s\\p{Punct}\\p{N}]+", " "))
     lines = (
-        rows.select("key", "host", F.xxhash64("text").alias("content"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
+        rows.select("key", "host", "content", F.posexplode(F.split("text", "\n")).alias("at", "line"))
         .where(F.col("line").rlike("[^ \\x09-\\x0D]"))
-        .select("key", "host", "content", F.size(word_list(F.col("line"))).alias("words"), F.xxhash64(plain).alias("hash"))
+        .select("key", "content", F.size(word_list(F.col("line"))).alias("words"), F.xxhash64("host", plain).alias("line"))
         .where(F.col("words") <= max_line_words)
     )
-    common = (
-        lines.select("host", "hash", "content")
-        .distinct()
-        .groupBy("host", "hash")
-        .count()
-        .where(F.col("count") > max_documents)
-        .select("host", "hash")
-    )
-    removed = lines.join(common, ["host", "hash"], "left_semi").groupBy("key").agg(F.sum("words").alias("common_words"))
+    common = common_lines(lines, rows.select("content", "text"), max_documents)
+    removed = common.groupBy("key").agg(F.sum("words").alias("common_words"))
     own_lines = F.filter(F.split("text", "\n"), lambda line: line.rlike("[^ \\x09-\\x0D]"))
     figures = with_repeated_words(rows.withColumn("words", word_list(F.col("text"))), "words", "n_repeat_words").select(
         "key",
