@@ -89,7 +89,6 @@ def common_lines(lines: DataFrame, texts: DataFrame, max_documents: float) -> Da
 def judge_documents(
     documents: DataFrame,
     max_documents: int = 50,
-    max_line_words: int = 30,
     min_own_share: float = 0.5,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -99,14 +98,13 @@ def judge_documents(
 
     Returns id, n_words, word_chars, n_symbols (of #*$%&|<>), n_dup_lines, n_repeat_words,
     own_words (words outside common lines), base_failed (under 50 words, or more than half of
-    them in repeated 3-word windows) and kept, one row per input row. A common line has at most
-    `max_line_words` words and stands, up to case, digits and punctuation, in more than
-    `max_documents` different texts of one host. Copies and near copies of a text count once, so copied
-    documents aren't rejected here, and longer lines are prose. A document fails with less than
+    them in repeated 3-word windows) and kept, one row per input row. A common line, of any
+    length, stands, up to case, digits and punctuation, in more than `max_documents` different texts of
+    one host. Copies and near copies of a text count once, so copied documents aren't rejected here. A document fails with less than
     `min_own_share` of its words outside common lines. A null text has no words, and a null host is a
     host of its own. Other columns are ignored.
     """
-    judged = _judge(documents, max_documents, max_line_words, min_own_share, id_col, text_col, host_col)
+    judged = _judge(documents, max_documents, min_own_share, id_col, text_col, host_col)
     copy = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")
     return judged.select("*", copy).drop("key", "copies", "copy").withColumnRenamed("id", id_col)
 
@@ -115,7 +113,7 @@ def good_documents(
     documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source", **limits: float
 ) -> DataFrame:
     """The documents that `judge_documents` keeps, with all their columns and whole texts."""
-    limits = {"max_documents": 50, "max_line_words": 30, "min_own_share": 0.5} | limits
+    limits = {"max_documents": 50, "min_own_share": 0.5} | limits
     kept = _judge(documents, **limits, id_col=id_col, text_col=text_col, host_col=host_col).where("kept")
     rows = documents.withColumn("_key", _row_key(id_col, text_col, host_col))
     return join_keys(rows, kept.select(F.col("key").alias("_key")).checkpoint(), "_key").drop("_key")
@@ -129,7 +127,6 @@ def _row_key(id_col: str, text_col: str, host_col: str) -> Column:
 def _judge(
     documents: DataFrame,
     max_documents: float,
-    max_line_words: float,
     min_own_share: float,
     id_col: str,
     text_col: str,
@@ -149,7 +146,6 @@ def _judge(
         rows.select("key", "host", "content", F.posexplode(F.split("text", "\n")).alias("at", "line"))
         .where(F.col("line").rlike("[^ \\x09-\\x0D]"))
         .select("key", "content", F.size(word_list(F.col("line"))).alias("words"), F.xxhash64("host", plain).alias("line"))
-        .where(F.col("words") <= max_line_words)
     )
     common = common_lines(lines, rows.select("content", "text"), max_documents)
     removed = common.groupBy("key").agg(F.sum("words").alias("common_words"))
