@@ -106,17 +106,31 @@ def judge_documents(
     """
     judged = _judge(documents, max_documents, min_own_share, id_col, text_col, host_col)
     copy = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")
-    return judged.select("*", copy).drop("key", "copies", "copy").withColumnRenamed("id", id_col)
+    return judged.select("*", copy).drop("key", "copies", "cut", "copy").withColumnRenamed("id", id_col)
 
 
 def good_documents(
     documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source", **limits: float
 ) -> DataFrame:
-    """The documents that `judge_documents` keeps, with all their columns and whole texts."""
+    """The documents that `judge_documents` keeps, with all their columns; common lines are cut from the texts."""
     limits = {"max_documents": 50, "min_own_share": 0.5} | limits
     kept = _judge(documents, **limits, id_col=id_col, text_col=text_col, host_col=host_col).where("kept")
     rows = documents.withColumn("_key", _row_key(id_col, text_col, host_col))
-    return join_keys(rows, kept.select(F.col("key").alias("_key")).checkpoint(), "_key").drop("_key")
+    found = join_keys(rows, kept.select(F.col("key").alias("_key"), F.col("cut").alias("_cut")).checkpoint(), "_key", "inner")
+    host = _host(host_col)
+    own = F.filter(F.split(text_col, "\n"), lambda line: ~F.array_contains("_cut", _line_key(host, line)))
+    text = F.when(F.col("_cut").isNull(), F.col(text_col)).otherwise(F.array_join(own, "\n"))
+    return found.withColumn(text_col, text).drop("_key", "_cut")
+
+
+def _host(host_col: str) -> Column:
+    return F.coalesce(F.col(host_col).cast("string"), F.lit(""))
+
+
+def _line_key(host: Column, line: Column) -> Column:
+    """Equal for lines of a host that differ in case, digits and punctuation alone; lines of nothing else count as they are."""
+    plain = F.btrim(F.regexp_replace(F.lower(line), "[\\s\\p{Punct}\\p{N}]+", " "))
+    return F.xxhash64(host, F.when(plain == "", F.btrim(line, F.lit(WHITE))).otherwise(plain))
 
 
 def _row_key(id_col: str, text_col: str, host_col: str) -> Column:
@@ -137,18 +151,17 @@ def _judge(
     rows = documents.select(
         _row_key(id_col, text_col, host_col).alias("key"),
         F.col(id_col).cast("long").alias("id"),
-        F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"),
+        _host(host_col).alias("host"),
         text.alias("text"),
         F.xxhash64(text).alias("content"),
     )
-    plain = F.btrim(F.regexp_replace(F.lower("line"), "[\\s\\p{Punct}\\p{N}]+", " "))
     lines = (
         rows.select("key", "host", "content", F.posexplode(F.split("text", "\n")).alias("at", "line"))
         .where(F.col("line").rlike("[^ \\x09-\\x0D]"))
-        .select("key", "content", F.size(word_list(F.col("line"))).alias("words"), F.xxhash64("host", plain).alias("line"))
+        .select("key", "content", F.size(word_list(F.col("line"))).alias("words"), _line_key(F.col("host"), F.col("line")).alias("line"))
     )
     common = common_lines(lines, rows.select("content", "text"), max_documents)
-    removed = common.groupBy("key").agg(F.sum("words").alias("common_words"))
+    removed = common.groupBy("key").agg(F.sum("words").alias("common_words"), F.collect_set("line").alias("cut"))
     own_lines = F.filter(F.split("text", "\n"), lambda line: line.rlike("[^ \\x09-\\x0D]"))
     figures = with_repeated_words(rows.withColumn("words", word_list(F.col("text"))), "words", "n_repeat_words").select(
         "key",
@@ -173,4 +186,5 @@ def _judge(
         failed.alias("base_failed"),
         (~failed & (F.col("own_words") >= min_own_share * F.col("n_words"))).alias("kept"),
         "copies",
+        "cut",
     )
