@@ -21,7 +21,7 @@ from storefront.llm.fragments import slices, tokenizer_file
 from storefront.llm.token_counts import SPACE
 
 UNKNOWN = "und"
-SAMPLE_ROWS = 20_000
+SAMPLE_ROWS, LANGUAGE_ROWS = 20_000, 100
 # Longer words are scored in blocks of this length, which keeps the forward pass short and in range.
 BLOCK = 32
 _LETTER = re.compile(r"[^\W\d_]")
@@ -110,13 +110,15 @@ def fit(
 ) -> LanguageModel:
     """Learns piece probabilities from rows with a text and a language.
 
-    At most about `sample_rows` rows are read, chosen by a hash of the text; they only fit the
-    classifier. Counts come back as one row per language and piece.
+    About `sample_rows` rows are read, chosen by a hash of the text, but at least about LANGUAGE_ROWS of
+    each language, or all it has; they only fit the classifier. Counts come back as one row per language and piece.
     """
     content = tokenizer_file(model_path)
-    usable = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
-    share = min(1.0, sample_rows / max(1, usable.select(lang_col).count()))
-    sample = usable.where(F.pmod(F.xxhash64(text_col), F.lit(1_000_000)) < int(share * 1_000_000))
+    usable = labelled.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text")).dropna()
+    sizes = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("rows")).checkpoint()
+    share = sample_rows / max(1, sizes.agg(F.sum("rows")).first()[0] or 0)
+    part = F.pmod(F.xxhash64("text"), F.lit(10**12)) / 10**12
+    sampled = usable.join(F.broadcast(sizes), "lang").where(part < F.greatest(F.lit(share), LANGUAGE_ROWS / F.col("rows")))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor = sentencepiece.SentencePieceProcessor(model_proto=content)
@@ -131,9 +133,8 @@ def fit(
             columns = [pa.array([lang] * len(used)), pa.array(used), pa.array(own[used])]
             yield pa.RecordBatch.from_arrays(columns, names=["lang", "piece", "n"])
 
-    counted = sample.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"))
     found = (
-        counted.mapInArrow(count, "lang string, piece long, n long").groupBy("lang", "piece").agg(F.sum("n").alias("n"))
+        sampled.select("lang", "text").mapInArrow(count, "lang string, piece long, n long").groupBy("lang", "piece").agg(F.sum("n").alias("n"))
     ).toPandas()
     return language_model(found, sentencepiece.SentencePieceProcessor(model_proto=content), smoothing)
 

@@ -52,6 +52,12 @@ def test_languages_of_held_out_documents(spark):
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
 
 
+def test_rare_languages_are_learnt(spark, tokenizer_dir):
+    rows = [(f"the cat sat on mat {i}", "en") for i in range(2000)] + [("le chat était là", "fr")]
+    model = fit(spark.createDataFrame(rows, "text string, lang string"), f"{tokenizer_dir}/piece_bpe_32k.model", sample_rows=2)
+    assert model.languages == ["en", "fr"]
+
+
 @pytest.mark.parametrize("labelled", [True, False])
 def test_texts_without_a_language(odd_documents, no_documents, tokenizer_dir, labelled):
     model = fit(odd_documents if labelled else no_documents, f"{tokenizer_dir}/piece_bpe_32k.model")
