@@ -270,9 +270,10 @@ def one_of_each(
     key = F.xxhash64(id_col, text_col)
     texts = documents.select(key.alias("key"), F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     chosen = _group(texts, percent, width).where("key = chosen")
-    kept = chosen.groupBy(F.col("key").alias("_key")).agg(F.count(F.lit(1)).alias("_copies")).checkpoint()
-    found = join_keys(documents.withColumn("_key", key), kept, "_key", "inner")
-    result = found.where("_copies = 1")
-    if not kept.where("_copies > 1").isEmpty():
-        result = result.unionByName(found.where("_copies > 1").dropDuplicates(["_key"]))
-    return result.drop("_key", "_copies")
+    kept = chosen.groupBy("key").agg(F.count(F.lit(1)).alias("copies")).checkpoint()
+    # The rows travel as one value, so that their names can't clash.
+    found = join_keys(documents.select(key.alias("key"), F.struct("*").alias("row")), kept, "key", "inner")
+    result = found.where("copies = 1")
+    if not kept.where("copies > 1").isEmpty():
+        result = result.unionByName(found.where("copies > 1").dropDuplicates(["key"]))
+    return result.select("row.*")

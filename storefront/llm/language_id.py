@@ -22,81 +22,92 @@ from storefront.llm.token_counts import SPACE
 
 UNKNOWN = "und"
 SAMPLE_ROWS, LANGUAGE_ROWS = 20_000, 100
-# Longer words are scored in blocks of this length, which keeps the forward pass short and in range.
-BLOCK = 32
 _LETTER = re.compile(r"[^\W\d_]")
 
 
-# The one model whose word scores this process holds.
-_holding: list[LanguageModel] = []
-
-
 @dataclass(eq=False)
 class LanguageModel:
-    """Piece probabilities by language; row 0 is the probability of any single other character."""
+    """Piece probabilities by language; row 0 is the probability of any single other character.
+
+    `usual` is the log probability per character that texts of each language have when cut into the tokenizer's pieces.
+    """
 
     languages: list[str]
     priors: np.ndarray
     pieces: dict[str, int]
     probabilities: np.ndarray
+    usual: np.ndarray
     longest: int
     index: dict[str, int] = field(default_factory=dict)
     scores: np.ndarray = field(default_factory=lambda: np.zeros((0, 0)))
-    limit: int = 400_000
+    held: int = 0
+    limit: int = 4_000_000
 
     def forget(self) -> None:
-        self.index, self.scores = {}, np.zeros((0, len(self.languages)))
+        """Drops the word scores."""
+        self.index, self.scores, self.held = {}, np.zeros((0, len(self.languages))), 0
 
     def forward(self, words: list[str]) -> np.ndarray:
-        """Log probability of words of one length, by word and language."""
-        length = len(words[0])
-        sums = np.zeros((length + 1, len(words), len(self.languages)))
+        """Log probability of each word in each language, summed over every way to cut it into pieces."""
+        order = sorted(range(len(words)), key=lambda i: -len(words[i]))
+        own = [words[i] for i in order]
+        lengths = np.array([len(word) for word in own])
+        logs = np.zeros((len(own), len(self.languages)))
+        # Probabilities of the word's starts up to each of the last places, in turn; the logs hold what was divided out.
+        room = self.longest + 1
+        sums = np.zeros((room, len(own), len(self.languages)))
         sums[0] = 1
-        for end in range(1, length + 1):
-            for start in range(max(0, end - self.longest), end):
-                other = 0 if start == end - 1 else -1
-                found = np.array([self.pieces.get(word[start:end], other) for word in words])
-                # The last row is zero: no such piece.
-                sums[end] += sums[start] * self.probabilities[found]
-        return np.log(sums[length])
+        alive = len(own)
+        for end in range(1, lengths[0] + 1):
+            starts = range(max(0, end - self.longest), end)
+            going, piece = own[:alive], self.pieces.get
+            # The last row of the probabilities is zero: no such piece.
+            found = np.array([piece(word[start:end], -1) for start in starts for word in going]).reshape(-1, alive)
+            found[-1][found[-1] < 0] = 0
+            total = self.probabilities[found[0]] * sums[starts[0] % room, :alive]
+            for start, row in zip(starts[1:], found[1:]):
+                total += self.probabilities[row] * sums[start % room, :alive]
+            sums[end % room, :alive] = total
+            still = int(np.searchsorted(-lengths, -end, "left"))
+            logs[still:alive] += np.log(total[still:])
+            if end % self.longest == 0:
+                logs[:still] += np.log(total[:still])
+                sums[:, :still] /= total[:still]
+            alive = still
+        result = np.empty_like(logs)
+        result[order] = logs
+        return result
 
     def learn_words(self, words: set[str]) -> None:
-        """Scores words that aren't held yet; starts again when too many are."""
-        if self not in _holding:
-            for other in _holding:
-                other.forget()
-            _holding[:] = [self]
+        """Scores words that aren't held yet; starts again when those held have over `limit` characters."""
         new = [w for w in words if w not in self.index]
-        if not self.index or len(self.index) + len(new) > self.limit:
+        if not self.index or self.held + sum(map(len, new)) > self.limit:
             self.forget()
             new = [*words]
-        blocks: dict[int, list[tuple[int, str]]] = {}
-        for number, word in enumerate(new):
-            marked = SPACE + word
-            for start in range(0, len(marked), BLOCK):
-                block = marked[start : start + BLOCK]
-                blocks.setdefault(len(block), []).append((number, block))
-        scores = np.zeros((len(new), len(self.languages)))
-        for same in blocks.values():
-            for start in range(0, len(same), 20_000):
-                numbers, texts = zip(*same[start : start + 20_000])
-                np.add.at(scores, np.array(numbers), self.forward([*texts]))
+        new.sort(key=len)
+        parts = [self.forward([SPACE + word for word in new[i : i + 5000]]) for i in range(0, len(new), 5000)]
         self.index.update(zip(new, range(len(self.scores), len(self.scores) + len(new))))
-        self.scores = np.concatenate([self.scores, scores])
+        self.scores = np.concatenate([self.scores, *parts])
+        self.held += sum(map(len, new))
+
+    def predict(self, texts: list[str | None]) -> list[tuple[str, float, float]]:
+        """For each text: the most likely language, its posterior probability, and the text's cost.
 
-    def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
-        """Most likely language and its posterior probability for each text."""
+        The cost is the negative log probability per character in that language, over what is usual for it.
+        """
         words = [(text or "").lower().split() for text in texts]
         if self.languages:
             self.learn_words(set().union(*words))
         result = []
         for text, own in zip(texts, words):
             if not self.languages or not text or not _LETTER.search(text):
-                result.append((UNKNOWN, 0.0))
+                result.append((UNKNOWN, 0.0, 0.0))
                 continue
-            total = self.priors + self.scores[[*map(self.index.__getitem__, own)]].sum(axis=0)
+            logs = self.scores[[*map(self.index.__getitem__, own)]].sum(axis=0)
+            total = self.priors + logs
             best = int(total.argmax())
-            result.append((self.languages[best], float(1 / np.exp(total - total[best]).sum())))
+            cost = logs[best] / (len(own) + sum(map(len, own))) / self.usual[best]
+            result.append((self.languages[best], float(1 / np.exp(total - total[best]).sum()), float(cost)))
         return result
 
 
@@ -151,14 +162,21 @@ def language_model(counts, processor: sentencepiece.SentencePieceProcessor, smoo
     probabilities = np.zeros((len(normal) + 2, len(languages)))
     probabilities[1:-1] = (table[normal] + smoothing) / total
     probabilities[0] = smoothing / total.max() if languages else 0
+    lengths = np.array([len(processor.id_to_piece(i)) for i in normal])
+    others = table.sum(axis=0) - table[normal].sum(axis=0)
+    logs = (table[normal] * np.log(probabilities[1:-1])).sum(axis=0) + others * np.log(probabilities[0])
+    usual = logs / (lengths @ table[normal] + others)
     pieces = {processor.id_to_piece(i): n for n, i in enumerate(normal, 1)}
-    return LanguageModel(languages, np.log(total / total.sum()), pieces, probabilities, max(map(len, pieces)))
+    return LanguageModel(languages, np.log(total / total.sum()), pieces, probabilities, usual, max(map(len, pieces)))
 
 
 def identify_languages(
     texts: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Language of every text: id, lang_pred and score (posterior probability, 0 to 1).
+    """Language of every text: id, lang_pred, score (posterior probability, 0 to 1) and cost.
+
+    The cost compares the text's probability per character with what is usual for the language: about 1, and
+    about 2 for a text in a language that wasn't taught.
 
     One row per input row. A text that is null or has no letter is `und` with score 0, as is
     every text when no language was learnt. Other columns take no part.
@@ -166,23 +184,37 @@ def identify_languages(
     shared = texts.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            languages, scores = zip(*shared.value.predict(part.column(1).to_pylist()))
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array(languages), pa.array(scores)], names=["id", "lang_pred", "score"]
-            )
+        try:
+            for part in slices(batches):
+                languages, scores, costs = zip(*shared.value.predict(part.column(1).to_pylist()))
+                columns = [part.column(0), pa.array(languages), pa.array(scores), pa.array(costs)]
+                yield pa.RecordBatch.from_arrays(columns, names=["id", "lang_pred", "score", "cost"])
+        finally:
+            # Workers go on to other stages.
+            shared.value.forget()
 
     rows = texts.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(predict, "id long, lang_pred string, score double").withColumnRenamed("id", id_col)
+    found = rows.mapInArrow(predict, "id long, lang_pred string, score double, cost double")
+    return found.withColumnRenamed("id", id_col)
+
 
+def with_known_language(
+    texts: DataFrame, model: LanguageModel, min_score: float = 0.5, max_cost: float = 1.5, text_col: str = "text"
+) -> DataFrame:
+    """The rows, with all their columns, whose language the model tells with at least `min_score`.
 
-def with_known_language(texts: DataFrame, model: LanguageModel, min_score: float = 0.5, text_col: str = "text") -> DataFrame:
-    """The rows, with all their columns, whose language the model tells with at least `min_score`."""
+    A text that costs over `max_cost` times as much as usual is in a language that wasn't taught, or in none,
+    and goes. So do null and empty texts and those without a letter. Repeated rows are judged alike.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            found = shared.value.predict(part.column(part.schema.get_field_index(text_col)).to_pylist())
-            yield part.filter(pa.array([lang != UNKNOWN and score >= min_score for lang, score in found]))
+        try:
+            for part in slices(batches):
+                found = shared.value.predict(part.column(part.schema.get_field_index(text_col)).to_pylist())
+                known = [lang != UNKNOWN and score >= min_score and cost <= max_cost for lang, score, cost in found]
+                yield part.filter(pa.array(known))
+        finally:
+            shared.value.forget()
 
     return texts.mapInArrow(keep, texts.schema)

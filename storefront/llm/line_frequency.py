@@ -1,8 +1,8 @@
 """Quality rules on words and lines, with line frequencies across documents.
 
 Lines that many different texts of one host share, such as notices and menus, are no
-content of their own. Near copies of a text share its lines too, so they count as one text. A document that little else remains of is rejected, as are
-documents that are too short or repeat themselves. Everything is built from DataFrame functions.
+content of their own. A document that little else remains of is rejected, as are documents
+that are too short or repeat themselves. Everything is built from DataFrame functions.
 """
 
 from __future__ import annotations
@@ -10,13 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storefront.llm.jaccard_join import similar_sets
 from storefront.llm.key_joins import join_keys
 
 WHITE = " \t\n\x0b\f\r"
 SPACES = "[ \\x09-\\x0D]+"
-# Near copies are told by the smallest hashes of their word windows, which small edits mostly leave alone.
-SKETCH_HASHES, SKETCH_WORDS, SKETCH_PERCENT = 64, 5, 75
 
 
 def word_list(text: Column) -> Column:
@@ -28,7 +25,8 @@ def word_list(text: Column) -> Column:
 def with_repeated_words(rows: DataFrame, words: str, name: str) -> DataFrame:
     """Adds the number of words inside 3-word windows that occur twice or more in the array `words`.
 
-    Each window's hash and position share one number; sorted, equal windows are neighbours.
+    Each window's hash and position share one number; sorted, equal windows are neighbours. Where the
+    hashes of two neighbours agree, their words are compared.
     """
     n = F.size(words)
     place_bits = F.ceil(F.log2(n + 1)).cast("int")
@@ -37,59 +35,45 @@ def with_repeated_words(rows: DataFrame, words: str, name: str) -> DataFrame:
         own = F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))
         return F.call_function("shiftleft", own, F.col("_bits")).bitwiseOR(i.cast("long"))
 
+    def place(x: Column) -> Column:
+        return x.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("_bits")) - 1).cast("int")
+
     def same(x: Column, i: Column) -> Column:
-        return F.call_function("shiftright", x.bitwiseXOR(F.get("_windows", i)), F.col("_bits")) == 0
+        other = F.get("_windows", i)
+        equal = F.call_function("shiftright", x.bitwiseXOR(other), F.col("_bits")) == 0
+        for k in range(3):
+            equal = equal & (F.get(words, place(x) + k) == F.get(words, place(other) + k))
+        return F.coalesce(equal, F.lit(False))
 
     none = F.array().cast("array<long>")
     marked = rows.withColumn("_bits", place_bits).withColumn(
         "_windows", F.when(n < 3, none).otherwise(F.sort_array(F.transform(F.sequence(F.lit(0), n - 3), keyed)))
     )
-    repeated = F.filter("_windows", lambda x, i: F.coalesce(same(x, i + 1), F.lit(False)) | F.coalesce(same(x, i - 1), F.lit(False)))
-    places = F.sort_array(
-        F.transform(repeated, lambda x: x.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("_bits")) - 1))
-    )
-    marked = marked.withColumn("_places", places)
-    covered = F.transform("_places", lambda p, i: F.least(F.lit(3).cast("long"), F.coalesce(F.get("_places", i + 1) - p, F.lit(3))))
+    repeated = F.filter("_windows", lambda x, i: same(x, i + 1) | same(x, i - 1))
+    marked = marked.withColumn("_places", F.sort_array(F.transform(repeated, place)))
+    covered = F.transform("_places", lambda p, i: F.least(F.lit(3), F.coalesce(F.get("_places", i + 1) - p, F.lit(3))))
     total = F.aggregate(covered, F.lit(0).cast("long"), lambda a, x: a + x)
     return marked.withColumn(name, total).drop("_bits", "_windows", "_places")
 
 
-def sketch(text: Column) -> Column:
-    """The smallest distinct hashes of a text's word windows; a text of fewer words is one window."""
-    words = word_list(F.lower(text))
-
-    def window(own: Column, i: Column) -> Column:
-        return F.xxhash64(*[F.get(own, i + k) for k in range(SKETCH_WORDS)])
-
-    # A one-element array names the words, so that they are split once and not per window.
-    hashes = F.flatten(F.transform(F.array(words), lambda own: F.transform(
-        F.sequence(F.lit(0), F.greatest(F.size(own) - SKETCH_WORDS, F.lit(0))), lambda i: window(own, i)
-    )))
-    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, SKETCH_HASHES)
+def common_lines(lines: DataFrame, max_documents: float, keep_first: bool) -> DataFrame:
+    """The rows of `lines` whose line stands in more than `max_documents` different texts.
 
-
-def common_lines(lines: DataFrame, texts: DataFrame, max_documents: float) -> DataFrame:
-    """The rows of `lines` whose line stands in more than `max_documents` texts, near copies counted as one.
-
-    Only texts with a line that passes the limit before near copies are found need to be compared.
+    With `keep_first`, one text keeps a common line: the one whose content hash is least. It is the same
+    text for all lines that it shares with its near copies.
     """
-    spread = lines.select("line", "content").distinct().groupBy("line").count().where(F.col("count") > max_documents)
-    possible = join_keys(lines, spread.select("line").checkpoint(), "line").checkpoint()
-    if possible.isEmpty():
-        return possible
-    holders = join_keys(texts, possible.select("content").distinct().checkpoint(), "content")
-    sketches = holders.select(F.col("content").alias("mark"), sketch(F.col("text")).alias("shingles")).dropDuplicates(["mark"])
-    sets = sketches.select("mark", F.size("shingles").cast("long").alias("n"), "shingles").checkpoint()
-    groups = similar_sets(sets, SKETCH_PERCENT).withColumnRenamed("node", "content")
-    grouped = possible.select("line", "content").distinct().join(groups, "content", "left")
-    counted = grouped.select("line", F.coalesce("component", "content").alias("document")).distinct().groupBy("line").count()
-    return join_keys(possible, counted.where(F.col("count") > max_documents).select("line").checkpoint(), "line")
+    by_text = lines.select("line", "content").distinct()
+    spread = by_text.groupBy("line").agg(F.count(F.lit(1)).alias("texts"), F.min("content").alias("first"))
+    common = spread.where(F.col("texts") > max_documents).select("line", "first").checkpoint()
+    found = join_keys(lines, common, "line", "inner")
+    return (found.where("content <> first") if keep_first else found).drop("first")
 
 
 def judge_documents(
     documents: DataFrame,
     max_documents: int = 50,
     min_own_share: float = 0.5,
+    keep_first: bool = False,
     id_col: str = "doc_id",
     text_col: str = "text",
     host_col: str = "source",
@@ -100,31 +84,43 @@ def judge_documents(
     own_words (words outside common lines), base_failed (under 50 words, or more than half of
     them in repeated 3-word windows) and kept, one row per input row. A common line, of any
     length, stands, up to case, digits and punctuation, in more than `max_documents` different texts of
-    one host. Copies and near copies of a text count once, so copied documents aren't rejected here. A document fails with less than
+    one host. Exact copies of a text count once, near copies separately: a text with more than
+    `max_documents` near copies on its host is made of common lines. With `keep_first`, one text of such
+    a group still counts its lines as its own. A document fails with less than
     `min_own_share` of its words outside common lines. A null text has no words, and a null host is a
     host of its own. Other columns are ignored.
     """
-    judged = _judge(documents, max_documents, min_own_share, id_col, text_col, host_col)
+    judged = _judge(documents, max_documents, min_own_share, keep_first, id_col, text_col, host_col)
     copy = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")
     return judged.select("*", copy).drop("key", "copies", "cut", "copy").withColumnRenamed("id", id_col)
 
 
 def good_documents(
-    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source", **limits: float
+    documents: DataFrame,
+    max_documents: int = 50,
+    min_own_share: float = 0.5,
+    keep_first: bool = True,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    host_col: str = "source",
 ) -> DataFrame:
-    """The documents that `judge_documents` keeps, with all their columns; common lines are cut from the texts."""
-    limits = {"max_documents": 50, "min_own_share": 0.5} | limits
-    kept = _judge(documents, **limits, id_col=id_col, text_col=text_col, host_col=host_col).where("kept")
-    rows = documents.withColumn("_key", _row_key(id_col, text_col, host_col))
-    found = join_keys(rows, kept.select(F.col("key").alias("_key"), F.col("cut").alias("_cut")).checkpoint(), "_key", "inner")
-    host = _host(host_col)
-    own = F.filter(F.split(text_col, "\n"), lambda line: ~F.array_contains("_cut", _line_key(host, line)))
-    text = F.when(F.col("_cut").isNull(), F.col(text_col)).otherwise(F.array_join(own, "\n"))
-    return found.withColumn(text_col, text).drop("_key", "_cut")
+    """The documents that `judge_documents` keeps, with all their columns; common lines are cut from the texts.
+
+    Repeated rows are kept as often as they occur. Null, empty and short texts fail. By default, one text
+    keeps the lines of a large group of near copies, so that the group isn't lost.
+    """
+    kept = _judge(documents, max_documents, min_own_share, keep_first, id_col, text_col, host_col).where("kept")
+    # The rows travel as one value, so that their names can't clash.
+    rows = documents.select(_row_key(id_col, text_col, host_col).alias("key"), F.struct("*").alias("row"))
+    found = join_keys(rows, kept.select("key", "cut").checkpoint(), "key", "inner")
+    text, host = F.col("row").getField(text_col), F.col("row").getField(host_col)
+    own = F.filter(F.split(text, "\n"), lambda line: ~F.array_contains("cut", _line_key(_host(host), line)))
+    cleaned = F.when(F.col("cut").isNull(), text).otherwise(F.array_join(own, "\n"))
+    return found.select(*[cleaned.alias(c) if c == text_col else F.col("row").getField(c).alias(c) for c in documents.columns])
 
 
-def _host(host_col: str) -> Column:
-    return F.coalesce(F.col(host_col).cast("string"), F.lit(""))
+def _host(host: Column) -> Column:
+    return F.coalesce(host.cast("string"), F.lit(""))
 
 
 def _line_key(host: Column, line: Column) -> Column:
@@ -142,6 +138,7 @@ def _judge(
     documents: DataFrame,
     max_documents: float,
     min_own_share: float,
+    keep_first: bool,
     id_col: str,
     text_col: str,
     host_col: str,
@@ -151,7 +148,7 @@ def _judge(
     rows = documents.select(
         _row_key(id_col, text_col, host_col).alias("key"),
         F.col(id_col).cast("long").alias("id"),
-        _host(host_col).alias("host"),
+        _host(F.col(host_col)).alias("host"),
         text.alias("text"),
         F.xxhash64(text).alias("content"),
     )
@@ -160,7 +157,7 @@ def _judge(
         .where(F.col("line").rlike("[^ \\x09-\\x0D]"))
         .select("key", "content", F.size(word_list(F.col("line"))).alias("words"), _line_key(F.col("host"), F.col("line")).alias("line"))
     )
-    common = common_lines(lines, rows.select("content", "text"), max_documents)
+    common = common_lines(lines, max_documents, keep_first)
     removed = common.groupBy("key").agg(F.sum("words").alias("common_words"), F.collect_set("line").alias("cut"))
     own_lines = F.filter(F.split("text", "\n"), lambda line: line.rlike("[^ \\x09-\\x0D]"))
     figures = with_repeated_words(rows.withColumn("words", word_list(F.col("text"))), "words", "n_repeat_words").select(

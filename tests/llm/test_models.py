@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from storefront.llm import queries
-from storefront.llm.language_id import fit, identify_languages
+from storefront.llm.language_id import LanguageModel, fit, identify_languages, with_known_language
 from storefront.llm.ppm import score_texts, words
 from tests.llm.conftest import ROWS
 
@@ -58,6 +58,35 @@ def test_rare_languages_are_learnt(spark, tokenizer_dir):
     assert model.languages == ["en", "fr"]
 
 
+def test_words_sum_over_all_segmentations():
+    """Against every way to cut the words; long words and mixed lengths score as they do alone."""
+    pieces = {"▁": 1, "a": 2, "b": 3, "ab": 4, "▁a": 5, "aba": 6}
+    table = np.random.default_rng(1).uniform(0.001, 0.2, (len(pieces) + 2, 2))
+    table[-1] = 0
+    model = LanguageModel(["x", "y"], np.zeros(2), pieces, table, np.full(2, -1.0), 3)
+
+    def listed(word):
+        if not word:
+            return np.ones(2)
+        cuts = [(word[:n], word[n:]) for n in range(1, len(word) + 1)]
+        return sum(table[pieces.get(head, 0)] * listed(rest) for head, rest in cuts if head in pieces or len(head) == 1)
+
+    words = ["▁abab", "▁", "▁aba", "▁azba", "▁ababababab", "▁b"]
+    assert np.allclose(model.forward(words), [np.log(listed(w)) for w in words])
+    # One character repeated has the same ratio at each step in the end.
+    long = model.forward(["c" * 20000, "c" * 80, "ab"])
+    assert np.allclose(long[0], 250 * long[1]) and np.allclose(long[2], np.log(listed("ab")))
+
+
+def test_untaught_languages_go(spark, tokenizer_dir):
+    rows = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")).where("n_chars > 500")
+    model = fit(rows.where("lang <> 'de'"), f"{tokenizer_dir}/piece_bpe_32k.model")
+    kept = with_known_language(rows, model)
+    shares = kept.groupBy("lang").count().join(rows.groupBy("lang").agg(F.count("*").alias("n")), "lang", "right").collect()
+    share = {r["lang"]: (r["count"] or 0) / r["n"] for r in shares}
+    assert share["de"] < 0.05 and min(share[x] for x in ("en", "fr", "es")) > 0.97
+
+
 @pytest.mark.parametrize("labelled", [True, False])
 def test_texts_without_a_language(odd_documents, no_documents, tokenizer_dir, labelled):
     model = fit(odd_documents if labelled else no_documents, f"{tokenizer_dir}/piece_bpe_32k.model")
