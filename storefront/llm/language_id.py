@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from storefront.llm.fragments import slices, tokenizer_file
 from storefront.llm.token_counts import SPACE
 
 UNKNOWN = "und"
-SAMPLE_ROWS, LANGUAGE_ROWS = 20_000, 100
+SAMPLE_ROWS, LANGUAGE_ROWS = 20_000, 200
 _LETTER = re.compile(r"[^\W\d_]")
 
 
@@ -29,7 +29,7 @@ _LETTER = re.compile(r"[^\W\d_]")
 class LanguageModel:
     """Piece probabilities by language; row 0 is the probability of any single other character.
 
-    `usual` is the log probability per character that texts of each language have when cut into the tokenizer's pieces.
+    `usual` is the log probability per character of a typical text in each language.
     """
 
     languages: list[str]
@@ -90,24 +90,29 @@ class LanguageModel:
         self.scores = np.concatenate([self.scores, *parts])
         self.held += sum(map(len, new))
 
+    def log_probabilities(self, texts: list[str]) -> Iterator[tuple[np.ndarray, int]]:
+        """For each text: its log probability in every language, and the characters that it covers."""
+        words = [text.lower().split() for text in texts]
+        self.learn_words(set().union(*words))
+        for own in words:
+            yield self.scores[[*map(self.index.__getitem__, own)]].sum(axis=0), len(own) + sum(map(len, own))
+
     def predict(self, texts: list[str | None]) -> list[tuple[str, float, float]]:
         """For each text: the most likely language, its posterior probability, and the text's cost.
 
         The cost is the negative log probability per character in that language, over what is usual for it.
         """
-        words = [(text or "").lower().split() for text in texts]
-        if self.languages:
-            self.learn_words(set().union(*words))
+        if not self.languages:
+            return [(UNKNOWN, 0.0, 0.0)] * len(texts)
         result = []
-        for text, own in zip(texts, words):
-            if not self.languages or not text or not _LETTER.search(text):
-                result.append((UNKNOWN, 0.0, 0.0))
-                continue
-            logs = self.scores[[*map(self.index.__getitem__, own)]].sum(axis=0)
+        for text, (logs, length) in zip(texts, self.log_probabilities([text or "" for text in texts])):
             total = self.priors + logs
             best = int(total.argmax())
-            cost = logs[best] / (len(own) + sum(map(len, own))) / self.usual[best]
-            result.append((self.languages[best], float(1 / np.exp(total - total[best]).sum()), float(cost)))
+            if text and _LETTER.search(text):
+                score = float(1 / np.exp(total - total[best]).sum())
+                result.append((self.languages[best], score, float(logs[best] / length / self.usual[best])))
+            else:
+                result.append((UNKNOWN, 0.0, 0.0))
         return result
 
 
@@ -123,6 +128,7 @@ def fit(
 
     About `sample_rows` rows are read, chosen by a hash of the text, but at least about LANGUAGE_ROWS of
     each language, or all it has; they only fit the classifier. Counts come back as one row per language and piece.
+    The typical log probability per character is the median over about LANGUAGE_ROWS of each language.
     """
     content = tokenizer_file(model_path)
     usable = labelled.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text")).dropna()
@@ -147,7 +153,22 @@ def fit(
     found = (
         sampled.select("lang", "text").mapInArrow(count, "lang string, piece long, n long").groupBy("lang", "piece").agg(F.sum("n").alias("n"))
     ).toPandas()
-    return language_model(found, sentencepiece.SentencePieceProcessor(model_proto=content), smoothing)
+    model = language_model(found, sentencepiece.SentencePieceProcessor(model_proto=content), smoothing)
+    shared = labelled.sparkSession.sparkContext.broadcast(model)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
+        for part in slices(batches):
+            found = zip(part.column(0).to_pylist(), model.log_probabilities(part.column(1).to_pylist()))
+            rows = [(lang, logs[model.languages.index(lang)] / length) for lang, (logs, length) in found if length]
+            yield pa.RecordBatch.from_pylist([{"lang": lang, "level": level} for lang, level in rows], level)
+        model.forget()
+
+    level = pa.schema([("lang", pa.string()), ("level", pa.float64())])
+    few = usable.join(F.broadcast(sizes), "lang").where(part < LANGUAGE_ROWS / F.col("rows")).select("lang", "text")
+    levels = few.mapInArrow(measure, "lang string, level double").groupBy("lang").agg(F.median("level")).collect()
+    usual = dict(map(tuple, levels))
+    return replace(model, usual=np.array([usual.get(lang, -1.0) for lang in model.languages]))
 
 
 def language_model(counts, processor: sentencepiece.SentencePieceProcessor, smoothing: float) -> LanguageModel:
@@ -162,12 +183,8 @@ def language_model(counts, processor: sentencepiece.SentencePieceProcessor, smoo
     probabilities = np.zeros((len(normal) + 2, len(languages)))
     probabilities[1:-1] = (table[normal] + smoothing) / total
     probabilities[0] = smoothing / total.max() if languages else 0
-    lengths = np.array([len(processor.id_to_piece(i)) for i in normal])
-    others = table.sum(axis=0) - table[normal].sum(axis=0)
-    logs = (table[normal] * np.log(probabilities[1:-1])).sum(axis=0) + others * np.log(probabilities[0])
-    usual = logs / (lengths @ table[normal] + others)
     pieces = {processor.id_to_piece(i): n for n, i in enumerate(normal, 1)}
-    return LanguageModel(languages, np.log(total / total.sum()), pieces, probabilities, usual, max(map(len, pieces)))
+    return LanguageModel(languages, np.log(total / total.sum()), pieces, probabilities, -np.ones(len(languages)), max(map(len, pieces)))
 
 
 def identify_languages(

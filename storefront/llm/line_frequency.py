@@ -38,22 +38,25 @@ def with_repeated_words(rows: DataFrame, words: str, name: str) -> DataFrame:
     def place(x: Column) -> Column:
         return x.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("_bits")) - 1).cast("int")
 
-    def same(x: Column, i: Column) -> Column:
-        other = F.get("_windows", i)
-        equal = F.call_function("shiftright", x.bitwiseXOR(other), F.col("_bits")) == 0
-        for k in range(3):
-            equal = equal & (F.get(words, place(x) + k) == F.get(words, place(other) + k))
-        return F.coalesce(equal, F.lit(False))
+    def agrees(windows: str, x: Column, i: Column) -> Column:
+        return F.coalesce(F.call_function("shiftright", x.bitwiseXOR(F.get(windows, i)), F.col("_bits")) == 0, F.lit(False))
+
+    def equal(x: Column, i: Column) -> Column:
+        other = F.get("_near", i)
+        pairs = [F.get(words, place(x) + k) == F.get(words, place(other) + k) for k in range(3)]
+        return agrees("_near", x, i) & F.coalesce(pairs[0] & pairs[1] & pairs[2], F.lit(False))
 
     none = F.array().cast("array<long>")
     marked = rows.withColumn("_bits", place_bits).withColumn(
         "_windows", F.when(n < 3, none).otherwise(F.sort_array(F.transform(F.sequence(F.lit(0), n - 3), keyed)))
     )
-    repeated = F.filter("_windows", lambda x, i: same(x, i + 1) | same(x, i - 1))
+    near = F.filter("_windows", lambda x, i: agrees("_windows", x, i + 1) | agrees("_windows", x, i - 1))
+    marked = marked.withColumn("_near", near)
+    repeated = F.filter("_near", lambda x, i: equal(x, i + 1) | equal(x, i - 1))
     marked = marked.withColumn("_places", F.sort_array(F.transform(repeated, place)))
     covered = F.transform("_places", lambda p, i: F.least(F.lit(3), F.coalesce(F.get("_places", i + 1) - p, F.lit(3))))
     total = F.aggregate(covered, F.lit(0).cast("long"), lambda a, x: a + x)
-    return marked.withColumn(name, total).drop("_bits", "_windows", "_places")
+    return marked.withColumn(name, total).drop("_bits", "_windows", "_near", "_places")
 
 
 def common_lines(lines: DataFrame, max_documents: float, keep_first: bool) -> DataFrame:
