@@ -29,6 +29,11 @@ class FragmentIds(dict):
         self.tokenizer, self.prefix, self.limit = tokenizer, prefix, limit
         self.older: dict[str, bytes] = {}
 
+    def forget(self) -> None:
+        """Drops all ids held."""
+        self.clear()
+        self.older = {}
+
     def encode(self, fragment: str) -> bytes:
         ids = self.tokenizer.encode(self.prefix + fragment, add_special_tokens=False).ids
         return pack(f"<{len(ids)}I", *ids)

@@ -41,7 +41,7 @@ class LanguageModel:
     index: dict[str, int] = field(default_factory=dict)
     scores: np.ndarray = field(default_factory=lambda: np.zeros((0, 0)))
     held: int = 0
-    limit: int = 4_000_000
+    limit: int = 2_000_000
 
     def forget(self) -> None:
         """Drops the word scores."""

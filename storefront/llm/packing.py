@@ -141,6 +141,8 @@ def token_pieces(
                 [pa.array(values, kind) for values, kind in zip(zip(*rows), kinds)],
                 names=["id", "piece", "start", "length", "ids_crc32"],
             )
+        # Workers go on to other stages.
+        known.forget()
 
     rows = texts.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     return rows.mapInArrow(cut, PIECE_SCHEMA)

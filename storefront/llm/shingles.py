@@ -8,6 +8,8 @@ import numpy as np
 _VALUES = np.random.default_rng(7).integers(0, 2**63, 256, np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
+# Texts are hashed together up to this length, which bounds the arrays held at once.
+GROUP_LENGTH = 500_000
 
 
 def _powers(base: int, count: int) -> np.ndarray:
@@ -29,7 +31,19 @@ def shingle_sets(texts: list[str | None], width: int = 5) -> list[np.ndarray]:
     Words are lower-cased (A-Z) and split at ASCII white space. A shingle is `width` words in a row,
     or the whole text where it has fewer; a text without words has none.
     """
-    split = [(text or "").encode().lower().split() for text in texts]
+    sets: list[np.ndarray] = []
+    group: list[list[bytes]] = []
+    held = 0
+    for text in texts:
+        group.append((text or "").encode().lower().split())
+        held += len(text or "")
+        if held > GROUP_LENGTH:
+            sets += _sets(group, width)
+            group, held = [], 0
+    return sets + (_sets(group, width) if group else [])
+
+
+def _sets(split: list[list[bytes]], width: int) -> list[np.ndarray]:
     data = np.frombuffer(b"".join(b" ".join(words) + b" " for words in split), np.uint8)
     # Hash of bytes s to e: the difference of running sums, shifted back to the start.
     sums = np.concatenate([[np.uint64(0)], np.cumsum(_VALUES[data] * _powers(_BASE, len(data)), dtype=np.uint64)])
