@@ -11,11 +11,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storefront.llm.bisector_clusters import cluster_vectors
 from storefront.llm.byte_bpe import round_trip
 from storefront.llm.html_text import extract_main_text
 from storefront.llm.jaccard_join import join_similar
 from storefront.llm.language_id import fit, identify_languages
 from storefront.llm.line_frequency import judge_documents
+from storefront.llm.minhash_groups import group_near_copies
 from storefront.llm.packing import pack_documents
 from storefront.llm.permutation_index import nearest_vectors
 from storefront.llm.ppm import score_texts
@@ -82,3 +84,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose five-word shingles agree to 75% or more."""
     return join_similar(table(spark, data_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's cluster and its distance to the centroid."""
+    return cluster_vectors(table(spark, data_dir, "embeddings"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose three-word shingles agree to 85% or more, and which one is kept."""
+    return group_near_copies(table(spark, data_dir, "documents"))
