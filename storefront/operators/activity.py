@@ -225,3 +225,41 @@ def daily_trends(logs: DataFrame, day) -> DataFrame:
         .cast("double")
         .alias("change"),
     )
+
+
+def device_retention(launches: DataFrame) -> DataFrame:
+    """Per first day of devices and day since then: how many of them launch the app again.
+
+    Every device is reduced to the set of its active days, from which all distances are counted in one pass.
+    """
+    active = launches.groupBy("mid").agg(F.collect_set("log_date").alias("days"))
+    each = active.select(F.array_min("days").alias("first_date"), F.explode("days").alias("day"))
+    counts = each.groupBy("first_date", "day").agg(F.count(F.lit(1)).alias("retained"))
+    latest = counts.agg(F.max("day")).scalar()
+    devices = counts.where(F.col("day") == F.col("first_date")).select("first_date", F.col("retained").alias("devices"))
+    grid = devices.select("*", F.explode(F.sequence(F.col("first_date"), latest)).alias("day"))
+    retained = F.coalesce("retained", F.lit(0).cast("long"))
+    return grid.join(counts, ["first_date", "day"], "left").select(
+        "first_date",
+        F.datediff("day", "first_date").alias("day_number"),
+        "devices",
+        retained.alias("retained"),
+        (retained / F.col("devices")).alias("retention"),
+    )
+
+
+def daily_device_sketches(launches: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """One small summary per day from which distinct devices of any set of days can be estimated."""
+    return launches.groupBy("log_date").agg(F.hll_sketch_agg("mid", lg_k).alias("devices"))
+
+
+def active_device_ranges(sketches: DataFrame, lengths: tuple[int, ...] = (1, 7, 14)) -> DataFrame:
+    """Per day with launches and number of days that end with it: estimated distinct devices."""
+    ends = sketches.select(
+        "devices",
+        F.explode(F.array(*[F.lit(n) for n in lengths])).alias("days"),
+        "log_date",
+    ).select("devices", "days", F.explode(F.sequence("log_date", F.date_add("log_date", F.col("days") - 1))).alias("last_day"))
+    active = ends.join(sketches.select(F.col("log_date").alias("last_day")), "last_day", "left_semi")
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("devices")).cast("double")
+    return active.groupBy("last_day", "days").agg(estimate.alias("approx_devices"))

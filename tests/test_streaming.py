@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from storefront import schemas
 from storefront.operators import activity as A
 from storefront.operators import alerts as AL
+from storefront.operators import changes as C
 from storefront.operators import lines as LN
 from storefront.operators import logs as L
 from storefront.operators import orders as O
@@ -15,6 +16,7 @@ from storefront.operators import users as U
 from storefront.sources import sinks
 from storefront.sources.tables import stream_table
 from storefront.streaming import alerts as SA
+from storefront.streaming import changes as SC
 from storefront.streaming import logs as SL
 from storefront.streaming import orders as SO
 from storefront.streaming import sales as SS
@@ -26,7 +28,7 @@ from tests.rows import app_logs, body
 def split_table(spark, src_dir, name, dest, parts):
     """Write a table as ``parts`` files in landing order, so a stream reads it in several batches."""
     df = spark.read.parquet(os.path.join(src_dir, f"{name}.parquet"))
-    key = "recv_id" if "recv_id" in df.columns else "msg_offset"
+    key = next(c for c in ("recv_id", "msg_offset", "seq") if c in df.columns)
     lo, hi = df.agg(F.min(key), F.max(key)).first()
     step = (hi - lo) // parts + 1
     paths = []
@@ -223,3 +225,41 @@ def test_tables_stored_as_folders_stream_like_files(spark, sf001, scratch):
         query.awaitTermination()
         counts.append(sum(rows))
     assert counts[0] == counts[1] > 0
+
+
+def test_mirrored_tables_in_any_order_with_a_restart(spark, small, scratch):
+    """Shuffled files and a stop midway give the rows that all changes together leave; so does a compacted copy."""
+    src, mirror = os.path.join(scratch, "in"), os.path.join(scratch, "mirror")
+    os.makedirs(src)
+    split = split_table(spark, small, "change_records", src, 4)
+    parts = [split[i] for i in (2, 0, 3, 1)]
+    for ready in (parts[:2], parts):
+        land(ready)
+        finish(SC.start_table_mirror(stream_table(spark, src, "change_records", 1), mirror, os.path.join(scratch, "c")))
+    want = C.current_rows(C.row_changes(spark.read.parquet(f"{small}/change_records.parquet")))
+    assert spark_rows(SC.read_table_mirror(spark, mirror)) == spark_rows(want)
+    SC.compact_table_mirror(spark, mirror, f"{mirror}-compact")
+    assert spark_rows(SC.read_table_mirror(spark, f"{mirror}-compact")) == spark_rows(want)
+    assert sinks.read_batches(spark, f"{mirror}-compact").groupBy("table_name", "row_id").count().where("count > 1").isEmpty()
+    orders = spark_rows(SC.read_table_mirror(spark, mirror, "order_info"))
+    assert orders == spark_rows(want.where("table_name = 'order_info'")) and orders
+
+
+def test_older_changes_do_not_bring_deleted_rows_back(spark, scratch):
+    """An insert that is read after its row's delete, also in a table without a name and after compaction."""
+
+    def store(folder, batch_id, *entries):
+        rows = [(seq, "shop", table, "ROWDATA", op, None, [[{"name": "id", "value": i}] for i in ids]) for seq, table, op, ids in entries]
+        changes = C.row_changes(spark.createDataFrame(rows, schemas.CHANGE_RECORDS))
+        SC._store_changes(C.newest_changes(changes), folder, batch_id)
+
+    def ids(folder):
+        return sorted((r["table_name"], r["row_id"]) for r in SC.read_table_mirror(spark, folder).collect())
+
+    first, second = f"{scratch}/first", f"{scratch}/second"
+    store(first, 0, (5, "a", "DELETE", ["1"]), (6, "", "DELETE", ["1"]), (7, "a", "UPDATE", ["2", "2", None]))
+    store(first, 1, (1, "a", "INSERT", ["1", "3"]), (2, "", "INSERT", ["1", "4"]))
+    assert ids(first) == [("", "4"), ("a", "2"), ("a", "3")]
+    SC.compact_table_mirror(spark, first, second)
+    store(second, 2, (3, "a", "UPDATE", ["1"]), (8, "", "INSERT", ["1"]))
+    assert ids(second) == [("", "1"), ("", "4"), ("a", "2"), ("a", "3")]
