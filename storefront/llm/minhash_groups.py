@@ -2,8 +2,8 @@
 
 Every distinct set of word shingles gets the minima of many universal hash functions. The minima are
 cut into bands; sets that agree on a whole band share a bucket. In each bucket, all sets are first held
-against two of them. That joins most near copies to one group, so that only pairs still in different
-groups remain to be looked at. Pairs are judged by their signatures and then confirmed on the full sets.
+against two of them. That joins most near copies to one group. Where a bucket still has several groups, their
+signatures are compared in blocks. Pairs whose signatures agree are confirmed on the full sets.
 Groups are the connected components of confirmed pairs, found by alternating large and small stars.
 """
 
@@ -25,13 +25,14 @@ from storefront.operators.graph import connected_components
 
 # Two sets with a similarity of 85% miss each other in every band once in four million times.
 BANDS, BAND_ROWS = 26, 5
-HASHES = BANDS * BAND_ROWS
+# More hash functions than the bands need tell similar sets from almost similar ones.
+HASHES = 512
 _RANDOM = np.random.default_rng(11)
 _FACTORS = _RANDOM.integers(0, 2**63, (HASHES, 1), np.uint64) * np.uint64(2) + np.uint64(1)
 _OFFSETS = _RANDOM.integers(0, 2**63, (HASHES, 1), np.uint64)
 _BAND_FACTORS = _RANDOM.integers(0, 2**63, (BANDS, BAND_ROWS), np.uint64) * np.uint64(2) + np.uint64(1)
-# Shingles hashed at a time.
-STEP = 4096
+# Shingles hashed at a time, sets of a bucket compared with one another in one task, and rows in a task.
+STEP, SETS_PER_PART, ROWS_PER_TASK = 1024, 1024, 50_000
 
 
 def minima(shingles: np.ndarray) -> np.ndarray:
@@ -58,7 +59,7 @@ def signatures(texts: DataFrame, width: int) -> DataFrame:
                 if len(sets[i]):
                     least = minima(sets[i])
                     # The upper bits of a product depend on all bits of its factors.
-                    mixed = (least.reshape(BANDS, BAND_ROWS) >> np.uint64(7)) * _BAND_FACTORS
+                    mixed = (least[: BANDS * BAND_ROWS].reshape(BANDS, BAND_ROWS) >> np.uint64(7)) * _BAND_FACTORS
                     bands[i] = mixed.sum(axis=1, dtype=np.uint64).view(np.int64)
                     sketches[i] = (least >> np.uint64(20)).astype(np.uint8).tobytes()
             yield pa.RecordBatch.from_arrays(
@@ -72,18 +73,20 @@ def signatures(texts: DataFrame, width: int) -> DataFrame:
     return texts.mapInArrow(sign, "key long, id long, n long, mark long, bands array<long>, sketch binary")
 
 
-def look_alike(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """The pairs a, b whose sizes and signatures allow the similarity, with their sizes a_n and b_n.
-
-    Signatures may agree on six standard deviations fewer places than expected, so that none is lost by chance.
-    """
+def least_agreement(percent: int) -> int:
+    """Hash functions on which similar sets agree: six standard deviations fewer than expected, so that none is lost by chance."""
     share = percent / 100
-    least = math.floor(HASHES * share - 6 * math.sqrt(HASHES * share * (1 - share)))
+    return math.floor(HASHES * share - 6 * math.sqrt(HASHES * share * (1 - share)))
+
+
+def look_alike(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs a, b whose sizes and signatures allow the similarity, with their sizes a_n and b_n."""
+    least = least_agreement(percent)
     sides = [sketches.select(F.col("mark").alias(x), F.col("n").alias(f"{x}_n"), F.col("sketch").alias(f"{x}_sketch")) for x in "ab"]
     both = pairs.join(sides[0], "a").join(sides[1], "b").where(similar(F.least("a_n", "b_n"), F.col("a_n"), F.col("b_n"), percent))
 
     def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, 10_000):
+        for part in slices(batches, 2000):
             x, y = (np.frombuffer(b"".join(part.column(i).to_pylist()), np.uint8).reshape(-1, HASHES) for i in (4, 5))
             yield part.select(["a", "b", "a_n", "b_n"]).filter(pa.array((x == y).sum(axis=1) >= least))
 
@@ -91,6 +94,45 @@ def look_alike(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame
     return rows.mapInArrow(agree, "a long, b long, a_n long, b_n long")
 
 
+def pairs_between_groups(entries: DataFrame, percent: int) -> DataFrame:
+    """The pairs a, b of look-alikes that share a bucket but no group yet.
+
+    `entries` has bucket, sets (in the bucket), mark, n, component, apart (not in the group of the bucket's first
+    set) and sketch. Only look-alikes become rows. A large bucket is cut into parts, and every two parts meet in a
+    group of their own, so no task holds more than two parts of it at once.
+    """
+    least = least_agreement(percent)
+    parts = F.ceil(F.col("sets") / SETS_PER_PART)
+    own = F.pmod(F.xxhash64("mark"), parts).alias("own")
+    dealt = entries.select("*", own, F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("other"))
+    dealt = dealt.withColumn("meeting", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")))
+
+    def meet(table: pa.Table) -> pa.Table:
+        # A part meets itself in a meeting where all rows are its own.
+        table = table.sort_by("meeting")
+        meeting, marks, sizes, group, own = (table.column(c).to_numpy() for c in ("meeting", "mark", "n", "component", "own"))
+        apart = np.array(table.column("apart").to_pylist(), bool)
+        sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(-1, HASHES)
+        borders = [0, *(np.flatnonzero(np.diff(meeting)) + 1).tolist(), len(meeting)]
+        found = []
+        for first, last in zip(borders, borders[1:]):
+            here = slice(first, last)
+            two = own[here].min() != own[here].max()
+            for at in (np.flatnonzero(apart[here]) + first).tolist():
+                small, large = np.minimum(sizes[here], sizes[at]), np.maximum(sizes[here], sizes[at])
+                able = (group[here] != group[at]) & (100 * small >= percent * large)
+                near = np.flatnonzero(able & (own[here] != own[at]) if two else able) + first
+                near = near[np.count_nonzero(sketches[near] == sketches[at], axis=1) >= least]
+                found += [(min(marks[at], marks[i]), max(marks[at], marks[i])) for i in near.tolist()]
+        pairs = np.array(sorted(set(found)), np.int64).reshape(-1, 2)
+        return pa.table([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+
+    dealt = dealt.drop("bucket", "sets", "other")
+    tasks = max(1, math.ceil(entries.count() / ROWS_PER_TASK))
+    spread = dealt.withColumn("task", F.pmod("meeting", F.lit(tasks)))
+    return spread.groupBy("task").applyInArrow(meet, "a long, b long").distinct()
+
+
 def group_near_copies(
     documents: DataFrame, percent: int = 85, width: int = 3, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -131,20 +173,16 @@ def group_near_copies(
     links = confirmed(tried).checkpoint()
     groups = connected_components(links)
 
-    # In larger buckets, sets outside the first one's group meet all sets of other groups.
+    # Buckets of up to three sets have no other pairs than those tried.
     named = shared.where("sets > 3").join(groups.withColumnRenamed("node", "mark"), "mark", "left")
-    named = named.withColumn("component", F.coalesce("component", "mark"))
     main = groups.select(F.col("node").alias("low"), F.col("component").alias("main"))
-    apart = named.join(main, "low", "left").where(F.col("component") != F.coalesce("main", "low"))
-    x, y = apart.alias("x"), named.alias("y")
-    met = x.join(
-        y,
-        (F.col("x.band") == F.col("y.band"))
-        & (F.col("x.value") == F.col("y.value"))
-        & (F.col("x.component") != F.col("y.component"))
-        & similar(F.least("x.n", "y.n"), F.col("x.n"), F.col("y.n"), percent),
-    )
-    left = met.select(*ordered("x.mark", "y.mark")).distinct().join(tried, ["a", "b"], "left_anti").checkpoint()
+    named = named.join(main, "low", "left").select(
+        F.xxhash64("band", "value").alias("bucket"), "sets", "mark", "n", F.coalesce("component", "mark").alias("component"),
+        (F.coalesce("component", "mark") != F.coalesce("main", "low")).alias("apart"),
+    ).checkpoint()
+    mixed = named.where("apart").select("bucket").distinct()
+    entries = named.join(mixed, "bucket", "left_semi").join(signed.select("mark", "sketch"), "mark")
+    left = pairs_between_groups(entries, percent).join(tried, ["a", "b"], "left_anti").checkpoint()
     if not left.isEmpty():
         groups = connected_components(links.unionByName(confirmed(left)))
 

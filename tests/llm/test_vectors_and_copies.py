@@ -5,6 +5,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from storefront.llm.bisector_clusters import Tournament, cluster_vectors
@@ -111,8 +112,10 @@ def brute_groups(rows):
     return sorted((i, len(s), g, i == g) for (i, _), s, g in zip(rows, sets, group))
 
 
-def test_near_copies_equal_brute_force(spark):
+@pytest.mark.parametrize("part", [1024, 7])
+def test_near_copies_equal_brute_force(spark, monkeypatch, part):
     """Groups with edits around the limit, also chains of them, a shared passage, copies and short texts."""
+    monkeypatch.setattr("storefront.llm.minhash_groups.SETS_PER_PART", part)
     rng = random.Random(5)
     vocabulary = [f"w{i}" for i in range(400)]
     passage = rng.choices(vocabulary, k=60)
