@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storefront.llm.fragments import slices
@@ -94,43 +94,89 @@ def look_alike(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame
     return rows.mapInArrow(agree, "a long, b long, a_n long, b_n long")
 
 
-def pairs_between_groups(entries: DataFrame, percent: int) -> DataFrame:
-    """The pairs a, b of look-alikes that share a bucket but no group yet.
+def _meetings(entries: DataFrame) -> DataFrame:
+    """Deals the sets of each bucket to meetings, and meetings to tasks.
 
-    `entries` has bucket, sets (in the bucket), mark, n, component, apart (not in the group of the bucket's first
-    set) and sketch. Only look-alikes become rows. A large bucket is cut into parts, and every two parts meet in a
-    group of their own, so no task holds more than two parts of it at once.
+    A large bucket is cut into parts, and every two parts have a meeting of their own, so that no task holds more
+    than two parts of it at once.
     """
-    least = least_agreement(percent)
     parts = F.ceil(F.col("sets") / SETS_PER_PART)
     own = F.pmod(F.xxhash64("mark"), parts).alias("own")
     dealt = entries.select("*", own, F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("other"))
-    dealt = dealt.withColumn("meeting", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")))
+    meeting = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other"))
+    tasks = max(1, math.ceil(entries.count() / ROWS_PER_TASK))
+    return dealt.withColumn("meeting", meeting).withColumn("task", F.pmod("meeting", F.lit(tasks))).drop("other")
 
-    def meet(table: pa.Table) -> pa.Table:
-        # A part meets itself in a meeting where all rows are its own.
+
+class Meeting:
+    """Sets of one bucket: those outside the group of its first set are held against all of other groups."""
+
+    def __init__(self, table: pa.Table, percent: int):
+        columns = ("mark", "n", "component", "own", "apart")
+        self.marks, self.sizes, self.groups, self.own, self.apart = (table.column(c).to_numpy() for c in columns)
+        self.groups = self.groups.copy()
+        self.percent = percent
+        self.two_parts = self.own.min() != self.own.max()
+
+    def able(self, at: int) -> np.ndarray:
+        """Sets of other groups whose size allows the similarity; a part meets itself in a meeting of its own."""
+        small, large = np.minimum(self.sizes, self.sizes[at]), np.maximum(self.sizes, self.sizes[at])
+        able = (self.groups != self.groups[at]) & (100 * small >= self.percent * large)
+        return np.flatnonzero(able & (self.own != self.own[at]) if self.two_parts else able)
+
+    @staticmethod
+    def all(table: pa.Table, percent: int) -> Iterator[tuple[pa.Table, Meeting]]:
         table = table.sort_by("meeting")
-        meeting, marks, sizes, group, own = (table.column(c).to_numpy() for c in ("meeting", "mark", "n", "component", "own"))
-        apart = np.array(table.column("apart").to_pylist(), bool)
-        sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(-1, HASHES)
-        borders = [0, *(np.flatnonzero(np.diff(meeting)) + 1).tolist(), len(meeting)]
+        borders = np.flatnonzero(np.diff(table.column("meeting").to_numpy())) + 1
+        for first, last in zip([0, *borders.tolist()], [*borders.tolist(), table.num_rows]):
+            part = table.slice(first, last - first)
+            yield part, Meeting(part, percent)
+
+
+def with_look_alikes(entries: DataFrame, percent: int) -> DataFrame:
+    """The bucket and mark of every set whose signature agrees with one of another group in its bucket."""
+    least = least_agreement(percent)
+
+    def meet(table: pa.Table) -> pa.Table:
         found = []
-        for first, last in zip(borders, borders[1:]):
-            here = slice(first, last)
-            two = own[here].min() != own[here].max()
-            for at in (np.flatnonzero(apart[here]) + first).tolist():
-                small, large = np.minimum(sizes[here], sizes[at]), np.maximum(sizes[here], sizes[at])
-                able = (group[here] != group[at]) & (100 * small >= percent * large)
-                near = np.flatnonzero(able & (own[here] != own[at]) if two else able) + first
+        for part, meeting in Meeting.all(table, percent):
+            sketches = np.frombuffer(b"".join(part.column("sketch").to_pylist()), np.uint8).reshape(-1, HASHES)
+            alike = np.zeros(len(sketches), bool)
+            for at in np.flatnonzero(meeting.apart).tolist():
+                near = meeting.able(at)
                 near = near[np.count_nonzero(sketches[near] == sketches[at], axis=1) >= least]
-                found += [(min(marks[at], marks[i]), max(marks[at], marks[i])) for i in near.tolist()]
-        pairs = np.array(sorted(set(found)), np.int64).reshape(-1, 2)
+                alike[near] = True
+                alike[at] |= len(near) > 0
+            found.append(part.filter(pa.array(alike)).select(["bucket", "mark"]))
+        return pa.concat_tables(found)
+
+    return _meetings(entries).groupBy("task").applyInArrow(meet, "bucket long, mark long").distinct()
+
+
+def links_between_groups(entries: DataFrame, percent: int) -> DataFrame:
+    """Similar sets a, b of different groups, by their full sets (`shingles`); one link joins two groups of a bucket."""
+
+    def meet(table: pa.Table) -> pa.Table:
+        found = []
+        for part, meeting in Meeting.all(table, percent):
+            sets = [np.sort(s) for s in part.column("shingles").to_numpy()]
+            for at in np.flatnonzero(meeting.apart).tolist():
+                near = meeting.able(at)
+                if not len(near):
+                    continue
+                others = np.concatenate([sets[i] for i in near])
+                place = np.minimum(np.searchsorted(sets[at], others), len(sets[at]) - 1)
+                starts = np.cumsum([0, *(len(sets[i]) for i in near[:-1])])
+                common = np.add.reduceat((sets[at][place] == others).astype(np.int64), starts)
+                sizes = meeting.sizes[near] + meeting.sizes[at]
+                for i in near[100 * common >= percent * (sizes - common)].tolist():
+                    if meeting.groups[i] != meeting.groups[at]:
+                        found.append((meeting.marks[at], meeting.marks[i]))
+                        meeting.groups[meeting.groups == meeting.groups[i]] = meeting.groups[at]
+        pairs = np.array(found, np.int64).reshape(-1, 2)
         return pa.table([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
-    dealt = dealt.drop("bucket", "sets", "other")
-    tasks = max(1, math.ceil(entries.count() / ROWS_PER_TASK))
-    spread = dealt.withColumn("task", F.pmod("meeting", F.lit(tasks)))
-    return spread.groupBy("task").applyInArrow(meet, "a long, b long").distinct()
+    return _meetings(entries).groupBy("task").applyInArrow(meet, "a long, b long")
 
 
 def group_near_copies(
@@ -157,20 +203,14 @@ def group_near_copies(
     )
     shared = entries.join(buckets.where("low < high"), ["band", "value"]).checkpoint()
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        near = look_alike(pairs, signed, percent).checkpoint()
-        marks = near.select(F.explode(F.array("a", "b")).alias("mark")).distinct()
-        keys = by_set.join(marks, "mark").select(F.col("choice.key").alias("key")).checkpoint()
-        sets = full_sets(join_keys(texts, keys, "key"), width).dropDuplicates(["mark"]).checkpoint()
-        links = compare(near, sets).where(similar(F.col("common"), F.col("a_n"), F.col("b_n"), percent))
-        return links.select("a", "b")
-
-    def ordered(a: str, b: str) -> tuple[Column, Column]:
-        return F.least(a, b).alias("a"), F.greatest(a, b).alias("b")
+    def sets_of(marks: DataFrame) -> DataFrame:
+        keys = by_set.join(marks.distinct(), "mark").select(F.col("choice.key").alias("key")).checkpoint()
+        return full_sets(join_keys(texts, keys, "key"), width).dropDuplicates(["mark"]).checkpoint()
 
     stars = shared.select("mark", F.explode(F.array("low", "high")).alias("lead")).where("mark <> lead")
-    tried = stars.select(*ordered("mark", "lead")).distinct().checkpoint()
-    links = confirmed(tried).checkpoint()
+    near = look_alike(stars.select(F.col("mark").alias("a"), F.col("lead").alias("b")).distinct(), signed, percent).checkpoint()
+    compared = compare(near, sets_of(near.select(F.explode(F.array("a", "b")).alias("mark"))))
+    links = compared.where(similar(F.col("common"), F.col("a_n"), F.col("b_n"), percent)).select("a", "b").checkpoint()
     groups = connected_components(links)
 
     # Buckets of up to three sets have no other pairs than those tried.
@@ -182,9 +222,11 @@ def group_near_copies(
     ).checkpoint()
     mixed = named.where("apart").select("bucket").distinct()
     entries = named.join(mixed, "bucket", "left_semi").join(signed.select("mark", "sketch"), "mark")
-    left = pairs_between_groups(entries, percent).join(tried, ["a", "b"], "left_anti").checkpoint()
-    if not left.isEmpty():
-        groups = connected_components(links.unionByName(confirmed(left)))
+    alike = with_look_alikes(entries, percent).checkpoint()
+    if not alike.isEmpty():
+        sets = sets_of(alike.select("mark")).select("mark", "shingles")
+        more = links_between_groups(named.join(alike, ["bucket", "mark"]).join(sets, "mark"), percent)
+        groups = connected_components(links.unionByName(more))
 
     member = by_set.join(groups.withColumnRenamed("node", "mark"), "mark", "left").withColumn("component", F.coalesce("component", "mark"))
     best = member.groupBy("component").agg(F.min("choice.id").alias("least_id"))
