@@ -4,6 +4,9 @@ The standard library's parser streams a page's events, which are folded into lin
 per block of the page, with its text and the number of tags around it. Lines of an article
 have much text for few tags. The ratios are smoothed with a Gaussian, and runs of lines
 above a threshold mark the regions with content.
+
+Class names such as "has-sidebar" can stand on an addition to the article or on what holds it.
+There too the ratios decide: see `open_wrappers`.
 """
 
 from __future__ import annotations
@@ -28,7 +31,7 @@ BLOCKS = frozenset(
 )
 # Elements that never hold an article's text.
 SKIPPED = frozenset(
-    "aside audio button canvas datalist dialog footer form head iframe menu nav noscript object script select style svg "
+    "aside audio button canvas datalist dialog footer head iframe menu nav noscript object script select style svg "
     "template textarea title video".split()
 )
 SECTIONS = frozenset(["article", "main"])
@@ -41,17 +44,23 @@ MARKS = frozenset(
 ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split()
 )
+# A doubtful element holds the article if no other text is a quarter as dense as its own.
+WRAPPER_SHARE = 0.25
 _WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
 @dataclass
 class Line:
-    """One block of a page: its text, tags, the element that holds it, and whether it may be content."""
+    """One block of a page: its text, tags, the element that holds it, and whether it may be content.
+
+    `doubtful` numbers the elements around it that may be additions or hold the article.
+    """
 
     holder: int
     section: int
     surrounding: bool
+    doubtful: tuple[int, ...] = ()
     parts: list[str] = field(default_factory=list)
     tags: int = 1
 
@@ -71,6 +80,7 @@ class _Element:
     number: int
     section: int
     surrounding: bool
+    doubtful: tuple[int, ...] = ()
 
 
 class LineParser(HTMLParser):
@@ -85,7 +95,22 @@ class LineParser(HTMLParser):
 
     def open_line(self) -> None:
         holder = next(e for e in reversed(self.elements) if e.tag not in ("p", "li") or e.surrounding)
-        self.lines.append(Line(holder.number, self.elements[-1].section, self.elements[-1].surrounding))
+        inner = self.elements[-1]
+        self.lines.append(Line(holder.number, inner.section, inner.surrounding, inner.doubtful))
+
+    def leaves_line(self) -> bool:
+        """Whether the innermost element differs from the open line's in what it may be."""
+        inner, line = self.elements[-1], self.lines[-1]
+        return (inner.surrounding, inner.doubtful) != (line.surrounding, line.doubtful)
+
+    @staticmethod
+    def marks(attrs: list[tuple[str, str | None]]) -> Iterator[bool]:
+        """Per class name or id with a mark in it: whether it has no other words."""
+        for name, value in attrs:
+            if name in ("class", "id"):
+                for words in ({w.lower() for w in _WORDS.findall(token)} for token in (value or "").split()):
+                    if not MARKS.isdisjoint(words):
+                        yield words <= MARKS
 
     def surrounds(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         parent = self.elements[-1]
@@ -93,10 +118,10 @@ class LineParser(HTMLParser):
             return True
         if tag in ("html", "body", "main"):
             return False
+        if any(self.marks(attrs)):
+            return True
         for name, value in attrs:
             value = value or ""
-            if name in ("class", "id") and not MARKS.isdisjoint(w.lower() for w in _WORDS.findall(value)):
-                return True
             if name == "hidden" or name == "role" and value.lower() in ROLES:
                 return True
             if name == "aria-hidden" and value.lower() == "true" or name == "style" and _HIDDEN.search(value):
@@ -134,8 +159,11 @@ class LineParser(HTMLParser):
         self.count += 1
         surrounding = self.surrounds(tag, attrs)
         section = self.count if tag in SECTIONS and not surrounding else self.elements[-1].section
-        self.elements.append(_Element(tag, self.count, section, surrounding))
-        if tag in BLOCKS or surrounding != self.lines[-1].surrounding:
+        doubtful = self.elements[-1].doubtful
+        if tag == "form" or tag not in ("html", "body", "main") and any(True for _ in self.marks(attrs)):
+            doubtful += (self.count,)
+        self.elements.append(_Element(tag, self.count, section, surrounding, doubtful))
+        if tag in BLOCKS or self.leaves_line():
             self.open_line()
         self.lines[-1].tags += 1
 
@@ -147,13 +175,33 @@ class LineParser(HTMLParser):
             return
         self.lines[-1].tags += 1
         self.end(tag)
-        if tag in BLOCKS or self.elements[-1].surrounding != self.lines[-1].surrounding:
+        if tag in BLOCKS or self.leaves_line():
             self.open_line()
 
     def handle_data(self, data: str) -> None:
         self.lines[-1].parts.append(data)
 
 
+def open_wrappers(lines: list[Line]) -> None:
+    """Tells doubtful elements that hold the article from additions, whose lines become surroundings.
+
+    As long as the text outside all doubtful elements is thin, the one with the densest text is taken for a wrapper.
+    """
+    best: dict[tuple[int, ...], float] = {}
+    for line in lines:
+        if not line.surrounding:
+            best[line.doubtful] = max(best.get(line.doubtful, 0.0), len(line.text) / line.tags)
+    wrappers: set[int] = set()
+    while closed := {inside: ratio for inside, ratio in best.items() if not wrappers.issuperset(inside)}:
+        outside = max((ratio for inside, ratio in best.items() if inside not in closed), default=0.0)
+        densest = max(closed, key=closed.__getitem__)
+        if outside >= WRAPPER_SHARE * closed[densest]:
+            break
+        wrappers.update(densest)
+    for line in lines:
+        line.surrounding = line.surrounding or not wrappers.issuperset(line.doubtful)
+
+
 def smooth(ratios: np.ndarray, sigma: float) -> np.ndarray:
     """The ratios under a Gaussian of `sigma` lines, cut off at three of them."""
     reach = max(1, round(3 * sigma))
@@ -173,6 +221,7 @@ def main_text(html: str | None, sigma: float = 1.0, threshold: float = 0.5) -> s
     parser = LineParser()
     parser.feed(html)
     parser.close()
+    open_wrappers(parser.lines)
     lines = [(line, text) for line in parser.lines if (text := line.text)]
     ratios = np.array([0.0 if line.surrounding else len(text) / line.tags for line, text in lines])
     if not ratios.any():

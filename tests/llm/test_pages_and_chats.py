@@ -1,5 +1,7 @@
 import hashlib
 
+import pytest
+
 from storefront.llm.chat_tree import build_trees, escape, read_back, unescape
 from storefront.llm.html_text import extract_main_text, main_text
 
@@ -17,6 +19,20 @@ def test_main_text_is_the_article_alone():
     assert main_text(plain) == "A paragraph that has quite some text in it.\nb"
 
 
+@pytest.mark.parametrize("start, end", [
+    ('<div class="post has-sidebar">', "</div>"),
+    ('<article class="post comments-open">', "</article>"),
+    ('<div class="layout-with-nav"><div class="post has-sidebar">', "</div></div>"),
+    ('<form action="/page">', "</form>"),
+])
+def test_an_article_in_a_marked_wrapper_stays(start, end):
+    """Made-up page whose article lies in an element that is named after its additions; those still go."""
+    article = "<h1>A title</h1><p>A paragraph that has quite some text in it, so that it counts.</p><p>Short.</p>"
+    additions = '<div class="related-posts"><p>Another article that readers of this one also liked</p></div><nav>Menu</nav>'
+    page = f"<body><div>Home</div>{start}{article}{additions}{end}<div class='comment-list'><p>A reader says a lot about it here.</p></div>"
+    assert main_text(page) == "A title\nA paragraph that has quite some text in it, so that it counts.\nShort."
+
+
 def test_pages_without_text(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "<nav>x</nav>"), (None, "u", "&#xD800; <p>x"), (4, "u", PAGE), (4, "u", PAGE)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").selectExpr("*", "1 AS id", "'t' AS text")
