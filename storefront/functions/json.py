@@ -39,9 +39,20 @@ def parsed_once(text: Column, fields: Iterable[str]) -> Column:
     return F.explode(F.array(parse_object(text, fields)))
 
 
+def nothing_follows(text: Column) -> Column:
+    """Whether a text that starts with a JSON object holds nothing else.
+
+    The parser stops after the first value. Only a single value fits both into an array and into
+    an object's field. That check is skipped where the first closing brace ends the text.
+    """
+    both = F.concat(F.lit("["), text, F.lit(',{"x":'), text, F.lit("},0]"))
+    alone = F.coalesce(F.json_array_length(both) == 3, F.lit(False))
+    return (F.instr(text, "}") == F.length(text)) | alone
+
+
 def is_object(text: Column, parsed: Column) -> Column:
-    """True when the text parsed as a JSON object."""
-    return text.isNotNull() & parsed.isNotNull() & parsed[CORRUPT].isNull()
+    """True when the text parsed as a JSON object with nothing after it."""
+    return text.isNotNull() & parsed.isNotNull() & parsed[CORRUPT].isNull() & nothing_follows(text)
 
 
 def non_empty(c: Column) -> Column:

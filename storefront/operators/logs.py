@@ -112,16 +112,30 @@ def route(type_col: Column) -> Column:
 def stamp(body: Column, ts_millis: Column) -> Column:
     """The JSON object with ``ts`` set to the receive time; every other field is kept as is.
 
-    Of a field that the object repeats, the last value counts.
+    Of a field that the object repeats, the last value counts. Whole numbers too long for a
+    variant are taken from a second parse that reads values as text.
     """
-    fields = F.map_entries(F.from_json(body, "map<string,variant>"))
-    kept = F.filter(
-        fields,
-        lambda x, i: (x["key"] != F.lit("ts"))
-        & ~F.exists(F.slice(fields, i + 2, F.size(fields)), lambda y: y["key"] == x["key"]),
-    )
-    ts_entry = F.struct(F.lit("ts").alias("key"), F.parse_json(ts_millis.cast("string")).alias("value"))
-    return F.to_json(F.map_from_entries(F.concat(kept, F.array(ts_entry))))
+    texts = F.map_entries(F.from_json(body, "map<string,string>"))
+    has_long_number = body.rlike("[0-9]{39}")
+
+    def entry(field: Column) -> Column:
+        key, value = field["key"], field["value"]
+        name = F.to_json(F.array(key))
+        long_text = F.element_at(F.filter(texts, lambda x: x["key"] == key), -1)["value"]
+        text = F.when(has_long_number & (F.schema_of_variant(value) != "STRING"), long_text).otherwise(F.to_json(value))
+        return F.concat(F.substring(name, F.lit(2), F.length(name) - 2), F.lit(":"), F.coalesce(text, F.lit("null")))
+
+    def stamped(fields: Column) -> Column:
+        kept = F.filter(
+            fields,
+            lambda x, i: (x["key"] != F.lit("ts"))
+            & ~F.exists(F.slice(fields, i + 2, F.size(fields)), lambda y: y["key"] == x["key"]),
+        )
+        entries = F.concat(F.transform(kept, entry), F.array(F.concat(F.lit('"ts":'), ts_millis.cast("string"))))
+        return F.concat(F.lit("{"), F.array_join(entries, ","), F.lit("}"))
+
+    # A lambda's argument is computed once, however often the lambda uses it.
+    return F.transform(F.array(F.map_entries(F.from_json(body, "map<string,variant>"))), stamped)[0]
 
 
 def stamp_and_route(decoded: DataFrame) -> DataFrame:

@@ -70,11 +70,24 @@ def test_route_counts_sum_to_receipts(spark):
 
 
 def test_stamp_keeps_the_last_value_of_a_repeated_field(spark):
-    from pyspark.sql import functions as F
-
     from storefront.operators.logs import stamp
 
     # Made-up log body that repeats two fields.
     rows = spark.createDataFrame([('{"mid":"a","ts":1,"os":"x","mid":"b","ts":2}', 7)], "body string, at long")
     value = rows.select(stamp(F.col("body"), F.col("at")).alias("v")).first()["v"]
     assert json.loads(value) == {"mid": "b", "os": "x", "ts": 7}
+
+
+def test_numbers_of_any_length_come_back_as_they_came(spark):
+    """Made-up bodies with whole numbers beyond any numeric type, quotes in names, and repeated fields."""
+    long = "1234567890" * 5
+    raw = f'{{"mid":"m","a \\"b\\"":{long},"t":"{long}","o":{{"n":[-{long},null]}},"r":1,"r":{long}9,"z":null,"é":"\\n"}}'
+    value = L.collect_logs(app_logs(spark, [(1, 0, raw)])).first()["value"]
+    assert json.loads(value) == json.loads(raw) | {"ts": 1709251200000}
+
+
+def test_text_after_the_object_is_rejected(spark):
+    bodies = ['{"mid":"a"} x', '{"mid":"a"}{"mid":"b"}', '{"mid":"a"},{"mid":"b"}', '{"mid":"a"}}', '{"mid":"a"}]',
+              '{"mid":"}"}', ' {"mid":"a","o":{"x":{}}} \n', '{"mid":"a"}']
+    rows = L.decode_logs(app_logs(spark, [(i, 0, text) for i, text in enumerate(bodies)]))
+    assert {r["recv_id"] for r in rows.where("is_object").collect()} == {5, 6, 7}
