@@ -14,25 +14,30 @@ def basket_products(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("sku_id").isNotNull()).select("order_id", "sku_id").distinct()
 
 
-def products_bought_together(lines: DataFrame, part_size: int = PRODUCTS_PER_PART) -> DataFrame:
-    """Per pair of products in a basket: baskets holding both, and lift, how much more than by chance.
+def shared_baskets(baskets: DataFrame, basket: str, part_size: int = PRODUCTS_PER_PART) -> DataFrame:
+    """Per pair of products, sku_a before sku_b as text: how many baskets hold both (`orders`).
 
-    Each pair comes once, with sku_a before sku_b as text. A basket of more than `part_size` products is cut
-    into parts. Each part is a join key of its own, so that several tasks share the pairs of one order.
+    `baskets` has distinct pairs of the column `basket` and sku_id. A basket of more than `part_size` products is
+    cut into parts. Each part is a join key of its own, so that several tasks share the pairs of one basket.
     """
-    baskets = basket_products(lines)
-    sizes = baskets.groupBy("order_id").agg(F.ceil(F.count(F.lit(1)) / part_size).alias("parts"))
-    sized = baskets.join(sizes, "order_id")
-    own = sized.select("order_id", F.col("sku_id").alias("sku_a"), F.pmod(F.xxhash64("sku_id"), "parts").alias("part"))
+    sizes = baskets.groupBy(basket).agg(F.ceil(F.count(F.lit(1)) / part_size).alias("parts"))
+    sized = baskets.join(sizes, basket)
+    own = sized.select(basket, F.col("sku_id").alias("sku_a"), F.pmod(F.xxhash64("sku_id"), "parts").alias("part"))
     others = sized.select(
-        "order_id", F.col("sku_id").alias("sku_b"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")
+        basket, F.col("sku_id").alias("sku_b"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")
     )
-    together = own.join(others, ["order_id", "part"]).where("sku_a < sku_b")
-    pairs = together.groupBy("sku_a", "sku_b").agg(F.count(F.lit(1)).alias("orders"))
+    together = own.join(others, [basket, "part"]).where("sku_a < sku_b")
+    return together.groupBy("sku_a", "sku_b").agg(F.count(F.lit(1)).alias("orders"))
+
+
+def products_bought_together(lines: DataFrame, part_size: int = PRODUCTS_PER_PART) -> DataFrame:
+    """Per pair of products in a basket: baskets holding both, and lift, how much more than by chance."""
+    baskets = basket_products(lines)
+    pairs = shared_baskets(baskets, "order_id", part_size)
     single = baskets.groupBy("sku_id").agg(F.count(F.lit(1)).alias("baskets"))
     a = single.select(F.col("sku_id").alias("sku_a"), F.col("baskets").alias("with_a"))
     b = single.select(F.col("sku_id").alias("sku_b"), F.col("baskets").alias("with_b"))
-    total = sizes.agg(F.count(F.lit(1))).scalar()
+    total = baskets.agg(F.count_distinct("order_id")).scalar()
     lift = F.col("orders") * total / (F.col("with_a") * F.col("with_b"))
     return pairs.join(a, "sku_a").join(b, "sku_b").select("sku_a", "sku_b", "orders", lift.cast("double").alias("lift"))
 

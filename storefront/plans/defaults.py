@@ -25,3 +25,5 @@ PAGE_SIZE = 2
 SALE_KEYWORD = "red notebook"
 SALE_OFFSET = 0
 SALE_PAGE_SIZE = 20
+
+RECOMMENDATIONS = 10

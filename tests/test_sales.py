@@ -1,8 +1,12 @@
 import datetime as dt
 
+import pytest
+
 from storefront.operators import lines as LN
 from storefront.operators import sales as S
 from storefront.operators import users as U
+from storefront.plans import sales
+from tests.compare import assert_same, data_dir, duck
 from tests.rows import body, feed
 
 
@@ -73,3 +77,8 @@ def test_province_and_buyer_sums_by_hand(spark):
     assert (row.user_id, row.units, row.orders, float(row.amount), row.catalog_name) == ("u", 3, 1, 21.5, "pen")
     statuses = sorted((r.order_id, r.order_detail_id, r.status) for r in LN.order_line_reconciliation(heads, lines).collect())
     assert statuses == [("o1", "l1", "matched"), ("o1", "l2", "matched"), ("o2", "l3", "matched")]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_repair_rewrites_the_rows_that_changed(spark, scale):
+    assert_same(sales.user_enrichment_repair(spark, data_dir(scale)), duck(data_dir(scale)), sales.USER_ENRICHMENT_REPAIR_SQL)
