@@ -14,8 +14,10 @@ from storefront.operators import users as U
 from storefront.plans.decoding_sql import APP_LOGS_CTE
 from storefront.plans.logs import app_logs
 from storefront.plans.sales import SALES_CTE
-from storefront.session import use_utc
-from storefront.sources.tables import read_table
+from storefront.session import new_run_dir, use_utc
+from storefront.sources.tables import read_table, stream_table
+from storefront.streaming.carts import read_open_carts, start_open_carts
+from storefront.streaming.runner import finish
 
 
 def _feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,6 +47,15 @@ def order_buyer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.profiles_at(orders, U.user_versions(_feed(spark, data_dir, "user_feed")))
 
 
+def open_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account's products in the cart that it hasn't ordered since, kept by a stream of three feeds."""
+    use_utc(spark)
+    run = new_run_dir(spark, "open_carts")
+    feeds = [stream_table(spark, data_dir, name) for name in ("app_logs", "order_feed", "line_feed")]
+    finish(start_open_carts(spark, *feeds, run, f"{run}/_checkpoint"))
+    return read_open_carts(spark, run)
+
+
 _LINES = """
 basket_lines AS (
   SELECT order_id, sku_id FROM l_msgs WHERE is_object AND id IS NOT NULL AND order_id IS NOT NULL {more}
@@ -97,3 +108,15 @@ SELECT o.id AS order_id, o.user_id, o.at AS create_time, gender AS user_gender,
 FROM placed o LEFT JOIN profile p ON p.id = o.user_id AND (since IS NULL OR since <= o.at)
 QUALIFY row_number() OVER (PARTITION BY o.id ORDER BY since DESC NULLS LAST, msg_offset DESC) = 1
 """
+
+OPEN_CARTS_SQL = f"""
+WITH {APP_LOGS_CTE}, {SALES_CTE}, {_LINES.format(more="")},
+adds AS (
+  SELECT DISTINCT recv_id, uid AS user_id, itemid AS sku_id, received_at FROM actions
+  WHERE evid = 'addCart' AND uid IS NOT NULL AND itemid IS NOT NULL
+),
+ordered AS (SELECT user_id, sku_id, max(order_arrival) AS at FROM items JOIN heads USING (order_id) GROUP BY ALL)
+SELECT a.user_id, a.sku_id, count(*)::BIGINT AS adds, min(received_at) AS first_added, max(received_at) AS last_added
+FROM adds a LEFT JOIN ordered o ON o.user_id = a.user_id AND o.sku_id = a.sku_id
+WHERE o.at IS NULL OR received_at > o.at GROUP BY ALL
+"""

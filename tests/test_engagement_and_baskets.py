@@ -26,6 +26,7 @@ STATEMENTS = {
     baskets.products_bought_together: baskets.PRODUCTS_BOUGHT_TOGETHER_SQL,
     baskets.coupon_conversion: baskets.COUPON_CONVERSION_SQL,
     baskets.order_buyer_profiles: baskets.ORDER_BUYER_PROFILES_SQL,
+    baskets.open_carts: baskets.OPEN_CARTS_SQL,
 }
 
 

@@ -13,15 +13,17 @@ from storefront.operators import logs as L
 from storefront.operators import orders as O
 from storefront.operators import sales as S
 from storefront.operators import users as U
+from storefront.plans import baskets
 from storefront.sources import sinks
 from storefront.sources.tables import stream_table
 from storefront.streaming import alerts as SA
+from storefront.streaming import carts as SB
 from storefront.streaming import changes as SC
 from storefront.streaming import logs as SL
 from storefront.streaming import orders as SO
 from storefront.streaming import sales as SS
 from storefront.streaming.runner import finish
-from tests.compare import data_dir, spark_rows
+from tests.compare import assert_same, data_dir, duck, spark_rows
 from tests.rows import app_logs, body
 
 
@@ -263,3 +265,16 @@ def test_older_changes_do_not_bring_deleted_rows_back(spark, scratch):
     SC.compact_table_mirror(spark, first, second)
     store(second, 2, (3, "a", "UPDATE", ["1"]), (8, "", "INSERT", ["1"]))
     assert ids(second) == [("", "1"), ("", "4"), ("a", "2"), ("a", "3")]
+
+
+def test_open_carts_of_shuffled_batches_with_a_restart(spark, small, scratch):
+    """Late adds, orders and lines change carts that earlier batches stored."""
+    src, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    os.makedirs(src)
+    names = ("app_logs", "order_feed", "line_feed")
+    parts = {n: split_table(spark, small, n, src, 3) for n in names}
+    for order in ((2, 0), (1,)):
+        land([parts[n][i] for i in order for n in names])
+        feeds = [stream_table(spark, src, n, 1) for n in names]
+        finish(SB.start_open_carts(spark, *feeds, out, os.path.join(scratch, "checkpoint")))
+    assert_same(SB.read_open_carts(spark, out), duck(small), baskets.OPEN_CARTS_SQL)
