@@ -25,6 +25,8 @@ from storefront.operators.graph import connected_components
 
 SHINGLES_PER_BUCKET = 2_000_000
 HALF = np.uint64(1 << 63)
+# Stands for the number of shingles shared with a leader that a set wasn't compared with.
+UNKNOWN = -1
 
 
 def _signed(values: np.ndarray) -> pa.Array:
@@ -154,6 +156,30 @@ def index_lists(sets: DataFrame, percent: int) -> DataFrame:
     ).select("mark", "n", "held", (F.col("n") - F.col("held") + F.col("place")).alias("at"), F.col("entry.shingle").alias("shingle"))
 
 
+def kinds_within_reach(entries: DataFrame, percent: int) -> DataFrame:
+    """Which kinds of entries in a list may hold similar sets: shingle, x and y.
+
+    Entries with equal figures are one kind. What two sets can have in common follows from their figures
+    alone, so thousands of sets around one passage are ruled out by comparing a few kinds.
+    """
+    kinds = entries.groupBy("shingle", "kind").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    x = kinds.where("kind.apart").withColumn("band", F.explode(F.expr("sequence(kind.band - 1, kind.band + 1)"))).alias("x")
+    y = kinds.withColumn("band", F.col("kind.band")).alias("y")
+    a, b = F.col("x.kind"), F.col("y.kind")
+    most = F.least(a["n"] - a["at"], b["n"] - b["at"], a["held"], b["held"])
+    outside = F.least(a["held"] - a["common"], b["held"] - b["common"])
+    by_leader = F.least(most, F.least(a["common"], b["common"]) + outside)
+    known = (a["common"] != UNKNOWN) & (b["common"] != UNKNOWN)
+    one_group = (F.col("x.low") == F.col("y.high")) & (F.col("x.high") == F.col("y.low"))
+    return x.join(
+        y,
+        (F.col("x.shingle") == F.col("y.shingle"))
+        & (F.col("x.band") == F.col("y.band"))
+        & ~one_group
+        & similar(F.when(known, by_leader).otherwise(most), a["n"], b["n"], percent),
+    ).select("x.shingle", a.alias("x"), b.alias("y"))
+
+
 def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
     """Groups of sets connected by similar pairs: node (mark) and component, for sets with a partner."""
     lists = index_lists(sets, percent).checkpoint()
@@ -177,38 +203,28 @@ def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
     # most one band apart, so other blocks of the list are never read.
     band = F.floor(F.log("n") / math.log(100 / percent)).cast("int")
     known = answers.select(F.col("a").alias("leader"), F.col("b").alias("mark"), "common")
+    main = groups.select(F.col("node").alias("leader"), F.col("component").alias("main"))
+    common = F.when(F.col("mark") == F.col("leader"), F.col("n")).otherwise(F.coalesce("common", F.lit(UNKNOWN)))
     entries = (
         led.drop("lead", "m", "lead_held")
         .join(groups.withColumnRenamed("node", "mark"), "mark", "left")
         .join(known, ["leader", "mark"], "left")
+        .join(main, "leader", "left")
+        .withColumn("component", F.coalesce("component", "mark"))
         .select(
-            "shingle", "mark", "leader", "n", "held", "at", band.alias("band"),
-            F.coalesce("component", "mark").alias("component"),
-            F.when(F.col("mark") == F.col("leader"), F.col("n")).otherwise(F.col("common")).alias("common"),
+            "shingle", "mark", "component",
+            F.struct(
+                "n", "held", "at", band.alias("band"), common.alias("common"),
+                (F.col("component") != F.coalesce("main", "leader")).alias("apart"),
+            ).alias("kind"),
         )
+        .checkpoint()
     )
-    main = groups.select(F.col("node").alias("leader"), F.col("component").alias("main"))
-    apart = (
-        entries.join(main, "leader", "left")
-        .where(F.col("component") != F.coalesce("main", "leader"))
-        .drop("main", "leader")
-        .withColumn("band", F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)))
-    )
-    x, y = apart.alias("x"), entries.drop("leader").alias("y")
-    rest = F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at"))
-    outside = F.least(F.col("x.held") - F.col("x.common"), F.col("y.held") - F.col("y.common"))
-    most = F.least(
-        rest, F.col("x.held"), F.col("y.held"), F.least(F.col("x.common"), F.col("y.common")) + outside
-    )
-    either = F.when(F.col("x.common").isNull() | F.col("y.common").isNull(), F.least(rest, "x.held", "y.held")).otherwise(most)
-    left = x.join(
-        y,
-        (F.col("x.shingle") == F.col("y.shingle"))
-        & (F.col("x.band") == F.col("y.band"))
-        & (F.col("x.component") != F.col("y.component"))
-        & similar(either, F.col("x.n"), F.col("y.n"), percent),
-    ).select(
-        F.least("x.mark", "y.mark").alias("a"), F.greatest("x.mark", "y.mark").alias("b"), (F.col("x.n") + F.col("y.n")).alias("sizes")
+    open_kinds = kinds_within_reach(entries, percent).checkpoint()
+    x = entries.select("shingle", F.col("kind").alias("x"), F.col("mark").alias("a"), F.col("component").alias("a_in"))
+    y = entries.select("shingle", F.col("kind").alias("y"), F.col("mark").alias("b"), F.col("component").alias("b_in"))
+    left = open_kinds.join(x, ["shingle", "x"]).join(y, ["shingle", "y"]).where("a_in <> b_in").select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), (F.col("x.n") + F.col("y.n")).alias("sizes")
     )
     more = compare(left.distinct(), sets).where(100 * F.col("common") >= percent * (F.col("sizes") - F.col("common")))
     stars_again = groups.where("node <> component").select(F.col("node").alias("a"), F.col("component").alias("b"))

@@ -51,6 +51,22 @@ def test_components_equal_brute_force(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted({c for _, _, c in expected})
 
 
+def test_links_beside_a_shared_passage(spark):
+    """Most texts only share a passage; some are also similar to each other, though not to the longest ones."""
+    rng = random.Random(8)
+    passage = [f"p{i}" for i in range(40)]
+    endings = [[f"e{i}_{j}" for j in range(14)] for i in range(8)]
+    texts = [passage + [f"u{i}_{j}" for j in range(rng.randint(9, 30))] for i in range(120)]
+    texts += [passage + rng.choice(endings)[: rng.randint(6, 14)] + [f"v{i}_{j}" for j in range(rng.randint(0, 6))] for i in range(80)]
+    texts += [passage[5:] + passage[: rng.randint(0, 9)] for _ in range(10)]
+    rng.shuffle(texts)
+    rows = [(i, " ".join(words)) for i, words in enumerate(texts)]
+    found = sorted(tuple(r) for r in join_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    expected = brute_components(rows)
+    assert found == expected
+    assert 100 < len({c for _, _, c in expected}) < len(rows) - 20
+
+
 def test_odd_documents_join(odd_documents, no_documents):
     found = join_similar(odd_documents).collect()
     assert len(found) == 11
