@@ -9,6 +9,8 @@ history into a new folder when it grows.
 
 from __future__ import annotations
 
+import datetime as dt
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -83,6 +85,28 @@ def touched(rows: DataFrame, column: str) -> Column:
     return F.col(column).isin(values)
 
 
+def near_in_time(rows: DataFrame, at: str, reach: dt.timedelta, day: str = "day") -> Column:
+    """Condition that limits a table stored by ``day`` to the hours within ``reach`` of one of ``rows``.
+
+    Days prune folders. Hours become bounds on ``at``: every batch has files of its own, so those of other
+    hours are skipped by their statistics. Hours in a row are one span, however long the batch.
+    """
+    first, last = (F.floor(F.unix_seconds(t) / 3600) for t in (F.col(at) - reach, F.col(at) + reach))
+    spans: list[list[int]] = []
+    for (hour,) in sorted(rows.select(F.explode(F.sequence(first, last))).distinct().collect()):
+        if spans and spans[-1][1] == hour:
+            spans[-1][1] += 1
+        else:
+            spans.append([hour, hour + 1])
+
+    def instant(hour: int) -> dt.datetime:
+        return dt.datetime.fromtimestamp(hour * 3600, dt.timezone.utc)
+
+    days = {instant(hour).date() for span in spans for hour in range(*span)}
+    within = [(F.col(at) >= instant(a)) & (F.col(at) < instant(b)) for a, b in spans]
+    return F.col(day).isin([*days]) & functools.reduce(Column.__or__, within, F.lit(False))
+
+
 def read_upserted(
     spark: SparkSession,
     table: str,

@@ -55,14 +55,14 @@ def start_coupon_alerts(
     paths = alert_paths(out_dir)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        at = F.col("received_at")
-        actions = AL.action_rows(L.actions(L.decode_logs(batch))).withColumn("day", utc_date(at))
+        actions = AL.action_rows(L.actions(L.decode_logs(batch))).withColumn("day", utc_date(F.col("received_at")))
         sinks.write_partitioned_batch(actions, paths["actions"], batch_id, ["day"])
 
         stored = sinks.read_batches(spark, paths["actions"], ACTION_SCHEMA)
         new = stored.where(F.col(sinks.BATCH_COLUMN) == batch_id)
-        around = new.select(F.explode(F.array(utc_date(at - REACH), utc_date(at + REACH))).alias("day"))
-        near = stored.where(sinks.touched(around, "day")).join(new.select("mid").distinct(), "mid", "left_semi")
+        near = stored.where(sinks.near_in_time(new, "received_at", REACH)).join(
+            new.select("mid").distinct(), "mid", "left_semi"
+        )
         # Accounts in a window only grow, so a key that fired before still has a judged window.
         judged = (
             AL.judged_windows(near, min_accounts)
