@@ -7,6 +7,7 @@ DAY = "2024-03-05"
 CUTOFF = "2024-03-05 12:00:00"
 BACKFILL_FIRST_DAY = "2024-03-03"
 BACKFILL_LAST_DAY = "2024-03-04"
+RETURN_CUTOFF = "2024-03-12 00:00:00"
 RANGE_FIRST_DAY = "2024-03-04"
 RANGE_LAST_DAY = "2024-03-10"
 AS_OF = "2024-03-15"

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storefront.operators import activity as A
+from storefront.operators import returns as R
 from storefront.operators import sessions as V
+from storefront.plans import defaults
 from storefront.plans.activity import device_log_rows, launch_rows
 from storefront.plans.decoding_sql import APP_LOGS_CTE
 from storefront.session import new_run_dir
@@ -31,6 +33,11 @@ def active_device_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.active_device_ranges(sinks.read_upserted(spark, table, ["log_date"], schema=SKETCH_SCHEMA))
 
 
+def device_return_scores(spark: SparkSession, data_dir: str, cutoff: str = defaults.RETURN_CUTOFF) -> DataFrame:
+    """How likely each device is to launch the app within three days of the cutoff."""
+    return R.return_scores(launch_rows(spark, data_dir), cutoff)
+
+
 APP_SESSIONS_SQL = f"""
 WITH {APP_LOGS_CTE},
 once AS (SELECT DISTINCT recv_id, mid, uid, received_at, coalesce(type = 'startup', false) AS launch FROM device_logs),
