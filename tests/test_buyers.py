@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,3 +54,31 @@ def test_greatest_so_far_equals_brute_force(spark):
     order = lambda v: (v[0] is not None, v[0] or 0, v[1])
     want = {i: max(((x, y) for h, s, x, y in history if k is not None and h == k and s <= t), key=order, default=None) for k, t, i in rows}
     assert {r["i"]: r["best"] and tuple(r["best"]) for r in found} == want and len(found) == len(rows)
+
+
+@pytest.mark.parametrize("per_task", [10, 10**6])
+def test_recommendations_equal_brute_force_in_blocks_of_any_size(spark, per_task):
+    """Many scores are equal, so that the order of ids decides; one buyer has ordered every product."""
+    rng = random.Random(5)
+    own = {f"u{i}": {str(rng.randint(0, 30)) for _ in range(rng.randint(1, 4))} for i in range(40)}
+    own |= {"all": {str(i) for i in range(31)}, "alone": {"rare"}}
+    rows = [(user, sku) for user, skus in own.items() for sku in skus]
+    found = B.product_recommendations(spark.createDataFrame(rows, "user_id string, sku_id string"), 3, per_task, per_task).collect()
+    buyers = {sku: {user for user, skus in own.items() if sku in skus} for _, sku in rows}
+    like = lambda a, b: len(buyers[a] & buyers[b]) / (len(buyers[a]) * len(buyers[b])) ** 0.5
+    want = set()
+    for user, skus in own.items():
+        scores = [(-round(sum(like(a, b) for a in skus), 9), b) for b in buyers if b not in skus]
+        want |= {(user, i, b, -s) for i, (s, b) in enumerate(sorted(x for x in scores if x[0] < 0)[:3], 1)}
+    assert {tuple(r) for r in found} == want and len(found) == len(want)
+
+
+def test_recommendations_make_no_row_per_buyer_and_product():
+    """Each of 300 buyers has a score for each of 40 products; only the best of each leave a task."""
+    bought = [{"own": [str(i % 40)], "user_id": str(i)} for i in range(300)]
+    skus = [str(i) for i in range(40)]
+    alike = [{"own": a, "other": [b for b in skus if b != a], "likeness": [0.5] * 39} for a in skus]
+    best = B.best_new_products(pa.Table.from_pylist(bought), pa.Table.from_pylist(alike), 2)
+    assert best.num_rows == 600 and best.slice(0, 2).to_pylist() == [
+        {"user_id": "0", "sku_id": "1", "score": 0.5}, {"user_id": "0", "sku_id": "10", "score": 0.5}
+    ]
