@@ -143,29 +143,61 @@ def _count_windows(windowed: DataFrame) -> DataFrame:
     ).select("mid", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "uids", "item_ids", "clicks")
 
 
+def judged_starts(actions: DataFrame, min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
+    """Windows with at least ``min_accounts`` coupon accounts: mid, start (pane number) and whether they hold a click.
+
+    Ten windows that start one after another form a span, and a number has a bit for each of them. An action lies in
+    windows of two spans at most, so it becomes two rows instead of ten, and no list of accounts is kept.
+    """
+    coupon = (F.col("evid") == F.lit(COUPON)) & F.col("uid").isNotNull()
+    pane = _pane(F.col("received_at"))
+    span, place = F.floor(pane / F.lit(PANES)), F.pmod(pane, F.lit(PANES)).cast("int")
+    own = F.call_function("shiftleft", F.lit(2), place) - F.lit(1)
+    spans = F.array(
+        F.struct(span.alias("span"), own.alias("windows")),
+        F.struct((span - F.lit(1)).alias("span"), (F.lit(2**PANES - 1) - own).alias("windows")),
+    )
+    # Rows without an account are the clicks.
+    marked = actions.where(coupon | (F.col("evid") == F.lit(CLICK))).select("mid", F.when(coupon, F.col("uid")).alias("uid"), F.inline(spans))
+    accounts = marked.where("windows > 0").groupBy("mid", "span", "uid").agg(F.bit_or("windows").alias("windows"))
+    within = [F.count_if(F.col("uid").isNotNull() & (F.getbit("windows", F.lit(i)) == 1)).alias(f"n{i}") for i in range(PANES)]
+    clicks = F.coalesce(F.bit_or(F.when(F.col("uid").isNull(), F.col("windows"))), F.lit(0)).alias("clicks")
+    windows = F.array(*[
+        F.struct(
+            (F.col("span") * F.lit(PANES) + F.lit(i)).alias("start"), (F.getbit("clicks", F.lit(i)) == 1).alias("clicked"),
+            F.col(f"n{i}").alias("accounts"),
+        )
+        for i in range(PANES)
+    ])
+    judged = F.filter(windows, lambda w: w["accounts"] >= min_accounts)
+    return accounts.groupBy("mid", "span").agg(*within, clicks).select("mid", F.inline(judged)).drop("accounts")
+
+
+def latest_firing(judged: DataFrame) -> DataFrame:
+    """Per device and minute with judged windows: the start of the latest one that fires, null if none does."""
+    minute = minute_of(_pane_window(F.col("start"))["end"]).alias("minute")
+    return judged.groupBy("mid", minute).agg(F.max(F.when(~F.col("clicked"), F.col("start"))).alias("start"))
+
+
+def alerts_of(actions: DataFrame, windows: DataFrame, min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
+    """Alert documents of chosen windows (mid, start); only their own actions are gathered."""
+    panes = windows.where(F.col("start").isNotNull()).select(
+        "mid", "start", F.explode(F.sequence(F.col("start"), F.col("start") + F.lit(PANES - 1))).alias("pane")
+    )
+    held = actions.withColumn("pane", _pane(F.col("received_at"))).join(panes, ["mid", "pane"])
+    return coupon_alerts(_aggregate_windows(held.withColumn("w", _pane_window(F.col("start")))), min_accounts)
+
+
 def candidate_actions(actions: DataFrame, min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
     """Actions tagged with each window ``w`` that has at least ``min_accounts`` coupon accounts.
 
     Those are the only windows the alert rule can fire or suppress. The window
     starting at pane s covers panes s..s+9, so an action in pane p lies in the
-    windows starting at p-9..p. Candidate windows come from distinct (device,
-    pane, account) coupon rows; only the actions in panes a candidate covers
+    windows starting at p-9..p. Only the actions in panes a candidate covers
     are expanded to their windows, so the full tenfold expansion is never built.
     """
     acts = actions.withColumn("pane", _pane(F.col("received_at")))
-    coupon_panes = (
-        acts.where((F.col("evid") == F.lit(COUPON)) & F.col("uid").isNotNull())
-        .select("mid", "pane", "uid")
-        .distinct()
-    )
-    candidates = (
-        coupon_panes.select("mid", _window_starts(F.col("pane")).alias("start"), "uid")
-        .distinct()
-        .groupBy("mid", "start")
-        .count()
-        .where(F.col("count") >= min_accounts)
-        .select("mid", "start")
-    )
+    candidates = judged_starts(actions, min_accounts).select("mid", "start")
     covered = candidates.select(
         "mid", F.explode(F.sequence(F.col("start"), F.col("start") + F.lit(PANES - 1))).alias("pane")
     ).distinct()

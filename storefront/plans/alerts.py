@@ -40,7 +40,8 @@ def alert_minute_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coupon_alert_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert documents computed in one batch over all logs."""
-    return AL.coupon_alerts(judged_windows(spark, data_dir, events=True))
+    actions = AL.action_rows(L.actions(L.decode_logs(app_logs(spark, data_dir))))
+    return AL.alerts_of(actions, AL.latest_firing(AL.judged_starts(actions)))
 
 
 def account_device_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

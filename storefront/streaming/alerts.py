@@ -60,21 +60,23 @@ def start_coupon_alerts(
 
         stored = sinks.read_batches(spark, paths["actions"], ACTION_SCHEMA)
         new = stored.where(F.col(sinks.BATCH_COLUMN) == batch_id)
-        near = stored.where(sinks.near_in_time(new, "received_at", REACH)).join(
-            new.select("mid").distinct(), "mid", "left_semi"
+        touched = touched_minutes(new)
+        # The windows that end in a minute hold actions of that minute and the one before.
+        around = touched.select("mid", F.explode(F.array(F.col("minute") - 1, F.col("minute"))).alias("minute")).distinct()
+        near = (
+            stored.where(sinks.near_in_time(new, "received_at", REACH))
+            .withColumn("minute", AL.minute_of(F.col("received_at")))
+            .join(around, ["mid", "minute"], "left_semi")
+            .drop("minute")
         )
         # Accounts in a window only grow, so a key that fired before still has a judged window.
-        judged = (
-            AL.judged_windows(near, min_accounts)
-            .withColumn("minute", AL.minute_of(F.col("window_end")))
-            .join(touched_minutes(new), ["mid", "minute"], "left_semi")
-            .persist()
+        latest = AL.latest_firing(AL.judged_starts(near, min_accounts)).join(touched, ["mid", "minute"], "left_semi").persist()
+        fired = AL.alerts_of(near, latest, min_accounts).withColumn("fired", F.lit(True))
+        cleared = latest.where(F.col("start").isNull()).select(
+            AL.alert_id(F.col("mid"), F.col("minute")).alias("_id"), "mid", F.lit(False).alias("fired")
         )
-        fired = AL.coupon_alerts(judged, min_accounts).withColumn("fired", F.lit(True))
-        keys = judged.select(AL.alert_id(F.col("mid"), F.col("minute")).alias("_id"), "mid").distinct()
-        cleared = keys.join(fired.select("_id"), "_id", "left_anti").withColumn("fired", F.lit(False))
         sinks.write_batch(fired.unionByName(cleared, allowMissingColumns=True), paths["alerts"], batch_id)
-        judged.unpersist()
+        latest.unpersist()
 
     return start(app_log_stream.writeStream.foreachBatch(sink), checkpoint, trigger)
 

@@ -1,5 +1,6 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 from tests.compare import spark_rows
 from storefront.operators import alerts as AL
@@ -113,3 +114,22 @@ def test_alert_history_counts_later_clicks_as_cancelled(spark, sf001):
     acts = AL.action_rows(L.actions(L.decode_logs(spark.read.parquet(f"{sf001}/app_logs.parquet"))))
     kept = AL.alert_minute_history(acts).where("fired > cancelled").select(AL.alert_id(F.col("mid"), F.col("minute")))
     assert spark_rows(kept) == spark_rows(AL.coupon_alerts(AL.judged_windows(acts)).select("_id"))
+
+
+@pytest.mark.parametrize("min_accounts", [1, 3])
+def test_alerts_from_judged_starts_equal_those_of_all_windows(spark, min_accounts):
+    # Made-up bursts of few accounts, so that windows with and without clicks lie in the same minutes; some before 1970.
+    rnd = random.Random(13)
+    rows = []
+    for i in range(500):
+        evid = rnd.choice(["coupon"] * 8 + ["addCart", "clickItem", None])
+        uid = rnd.choice([None, *"abcdef"])
+        rows.append((i, rnd.choice([0, 2.999, 3, 29.999]) + rnd.randrange(0, 900), body(type="event", mid=f"m{rnd.randrange(3)}", uid=uid, evid=evid, itemid=i % 5)))
+    recent = actions(spark, rows + rows[:20])
+    for acts in (recent, recent.withColumn("received_at", F.col("received_at") - F.expr("INTERVAL 60 YEARS"))):
+        full = AL.window_activity(acts)
+        judged = AL.judged_starts(acts, min_accounts)
+        windows = full.where(F.size("uids") >= min_accounts).select("mid", F.unix_seconds("window_start") / 3, F.col("clicks") > 0)
+        assert spark_rows(judged) == spark_rows(windows)
+        want = spark_rows(AL.coupon_alerts(full, min_accounts))
+        assert spark_rows(AL.alerts_of(acts, AL.latest_firing(judged), min_accounts)) == want and want
