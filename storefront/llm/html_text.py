@@ -186,6 +186,7 @@ def open_wrappers(lines: list[Line]) -> None:
     """Tells doubtful elements that hold the article from additions, whose lines become surroundings.
 
     As long as the text outside all doubtful elements is thin, the one with the densest text is taken for a wrapper.
+    The thin text outside then surrounds the article.
     """
     best: dict[tuple[int, ...], float] = {}
     for line in lines:
@@ -199,7 +200,8 @@ def open_wrappers(lines: list[Line]) -> None:
             break
         wrappers.update(densest)
     for line in lines:
-        line.surrounding = line.surrounding or not wrappers.issuperset(line.doubtful)
+        thin = bool(wrappers) and not line.doubtful
+        line.surrounding = line.surrounding or thin or not wrappers.issuperset(line.doubtful)
 
 
 def smooth(ratios: np.ndarray, sigma: float) -> np.ndarray:
